@@ -143,3 +143,77 @@ def partition_skew_report(
         (F.col("records") / topic_records).alias("share"),
         (F.col("_top") / F.col("records")).alias("top_key_share"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for
+# the jobs above; the tests compare each job with it.
+
+_ALL_ARCHIVES_SQL = " UNION ALL ".join(f"SELECT * FROM {n}" for n in ARCHIVES)
+_FEEDS_SQL = " UNION ALL ".join(f"SELECT * FROM {n}" for n in FEEDS)
+
+SCAN_FEED_RECORDS_SQL = f"""
+SELECT DISTINCT topic, "partition", "offset", "key", "value", "timestamp" AS record_time
+FROM ({_ALL_ARCHIVES_SQL})
+"""
+
+RESUME_POSITIONS_SQL = f"""
+SELECT topic, "partition", MAX("offset") + 1 AS next_offset
+FROM ({_FEEDS_SQL})
+GROUP BY topic, "partition"
+"""
+
+ARCHIVE_DUPLICATE_RECORDS_SQL = f"""
+SELECT topic, "partition", "offset", COUNT(*) AS "rows",
+       COUNT(DISTINCT {{'k': "key", 'v': "value", 't': "timestamp", 'tt': "timestampType"}}) > 1 AS conflicting
+FROM ({_ALL_ARCHIVES_SQL})
+GROUP BY topic, "partition", "offset"
+HAVING COUNT(*) > 1
+"""
+
+DUPLICATE_PAYLOAD_AUDIT_SQL = f"""
+WITH records AS (
+  SELECT DISTINCT topic, "partition", "offset", "value" FROM ({_FEEDS_SQL}) WHERE "value" IS NOT NULL
+)
+SELECT topic, "value", COUNT(*) AS copies,
+       MIN({{'p': "partition", 'o': "offset"}}).p AS first_offset_partition,
+       MIN({{'p': "partition", 'o': "offset"}}).o AS first_offset
+FROM records
+GROUP BY topic, "value"
+HAVING COUNT(*) > 1
+"""
+
+LATE_RECORD_AUDIT_SQL = f"""
+WITH records AS (
+  SELECT DISTINCT topic, "partition", "offset", epoch_us("timestamp") // 1000 AS ms,
+         CAST(timezone('UTC', "timestamp") AS DATE) AS day
+  FROM ({_FEEDS_SQL})
+), late AS (
+  SELECT topic, day,
+         GREATEST(COALESCE(MAX(ms) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - ms, 0), 0) AS lateness
+  FROM records
+)
+SELECT topic, day, COUNT(*) AS records,
+       COUNT(*) FILTER (WHERE lateness > 0) AS late_records,
+       COUNT(*) FILTER (WHERE lateness > 3600000) AS late_over_1h,
+       MAX(lateness) AS max_lateness_ms
+FROM late
+GROUP BY topic, day
+"""
+
+PARTITION_SKEW_REPORT_SQL = """
+WITH records AS (
+  SELECT DISTINCT topic, "partition", "offset", "key"
+  FROM (SELECT * FROM transactions_feed UNION ALL SELECT * FROM customer_map_log)
+), per_key AS (
+  SELECT topic, "partition", "key", COUNT(*) AS n FROM records GROUP BY topic, "partition", "key"
+), per_part AS (
+  SELECT topic, "partition", SUM(n) AS records, COUNT("key") AS distinct_keys,
+         COALESCE(SUM(n) FILTER (WHERE "key" IS NULL), 0) AS null_keys,
+         MAX(n) FILTER (WHERE "key" IS NOT NULL) AS top
+  FROM per_key GROUP BY topic, "partition"
+)
+SELECT topic, "partition", CAST(records AS BIGINT) AS records, distinct_keys, CAST(null_keys AS BIGINT) AS null_keys,
+       records / SUM(records) OVER (PARTITION BY topic) AS share, top / records AS top_key_share
+FROM per_part
+"""

@@ -129,3 +129,74 @@ def publish_mapping_tables(
         one = rows.where(F.col("table_name") == table)
         parts.append(lookups.mapping_records(one, TOPIC_PREFIX + table).select("topic", "key", "value"))
     return parts[0].unionByName(parts[1])
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for
+# the jobs above; the tests compare each job with it.
+
+_KEY_INT32_SQL = """CASE WHEN octet_length("key") = 4 THEN
+  CAST(CASE WHEN ('0x' || hex("key"))::BIGINT >= 2147483648 THEN ('0x' || hex("key"))::BIGINT - 4294967296
+            ELSE ('0x' || hex("key"))::BIGINT END AS INTEGER) END"""
+
+_CHANGES_SQL = f"""
+SELECT DISTINCT mapping, "partition", "offset", "timestamp" AS record_time, {_KEY_INT32_SQL} AS csp2_id,
+       CASE WHEN "value" IS NULL THEN NULL ELSE decode("value") END AS our_id, "value" IS NULL AS is_delete
+FROM (SELECT 'customer' AS mapping, * FROM customer_map_log UNION ALL SELECT 'station' AS mapping, * FROM station_map_log)
+"""
+
+DECODE_MAPPING_LOG_SQL = _CHANGES_SQL
+
+LATEST_MAPPING_BY_KEY_SQL = f"""
+WITH changes AS ({_CHANGES_SQL}), ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY mapping, csp2_id ORDER BY "offset" DESC, "partition" DESC) AS rn
+  FROM changes WHERE csp2_id IS NOT NULL
+)
+SELECT mapping, csp2_id, our_id FROM ranked WHERE rn = 1 AND NOT is_delete
+"""
+
+MAPPING_TABLE_SIZE_SQL = f"""
+WITH live AS ({LATEST_MAPPING_BY_KEY_SQL})
+SELECT m.mapping, CAST(COUNT(l.csp2_id) AS BIGINT) AS entries
+FROM (VALUES ('customer'), ('station')) AS m(mapping) LEFT JOIN live l ON l.mapping = m.mapping
+GROUP BY m.mapping
+"""
+
+MAPPING_CHANGE_HISTORY_SQL = f"""
+WITH changes AS ({_CHANGES_SQL}), ordered AS (
+  SELECT *, ROW_NUMBER() OVER w AS rn, LAG(our_id) OVER w AS prev
+  FROM changes WHERE csp2_id IS NOT NULL
+  WINDOW w AS (PARTITION BY mapping, csp2_id ORDER BY "offset", "partition")
+)
+SELECT mapping, csp2_id, COUNT(*) AS records, COUNT(*) FILTER (WHERE is_delete) AS deletes,
+       COUNT(DISTINCT our_id) AS distinct_values,
+       COUNT(*) FILTER (WHERE rn > 1 AND our_id IS DISTINCT FROM prev) AS value_changes,
+       MIN(record_time) AS first_time, MAX(record_time) AS last_time
+FROM ordered GROUP BY mapping, csp2_id
+"""
+
+MAPPING_LOG_DRIFT_SQL = f"""
+WITH log AS ({LATEST_MAPPING_BY_KEY_SQL}), tbl AS (
+  SELECT 'customer' AS mapping, csp2_id, our_id FROM customer_id_mapping WHERE our_id IS NOT NULL
+  UNION ALL
+  SELECT 'station' AS mapping, csp2_id, our_id FROM chargingstation_id_mapping WHERE our_id IS NOT NULL
+), both_sides AS (
+  SELECT COALESCE(t.mapping, l.mapping) AS mapping, COALESCE(t.csp2_id, l.csp2_id) AS csp2_id,
+         t.our_id AS table_our_id, l.our_id AS log_our_id
+  FROM tbl t FULL OUTER JOIN log l ON t.mapping = l.mapping AND t.csp2_id = l.csp2_id
+)
+SELECT mapping, CAST(csp2_id AS BIGINT) AS csp2_id,
+       CASE WHEN log_our_id IS NULL THEN 'missing_in_log' WHEN table_our_id IS NULL THEN 'missing_in_table'
+            ELSE 'value_differs' END AS status,
+       table_our_id, log_our_id
+FROM both_sides
+WHERE table_our_id IS DISTINCT FROM log_our_id
+"""
+
+INCREMENTAL_MAPPING_INGEST_SQL = """
+SELECT table_name, csp2_id, our_id, MAX(csp2_id) OVER (PARTITION BY table_name) AS next_mark
+FROM (
+  SELECT 'customer_id_mapping' AS table_name, csp2_id, our_id FROM customer_id_mapping
+  UNION ALL
+  SELECT 'chargingstation_id_mapping' AS table_name, csp2_id, our_id FROM chargingstation_id_mapping
+)
+"""
