@@ -138,36 +138,44 @@ TRANSACTION_COLUMNS = [
 def _decode_distinct(envelope: DataFrame, spec: PayloadSpec, columns: list[str], with_raw: bool) -> DataFrame:
     """Decode, keep the wanted columns, then collapse archive copies.
 
-    Collapsing happens before any filter on ``reject_reason``: the
-    aggregation keeps the optimizer from pushing such a filter below the JSON
-    parse, which would evaluate the parse again inside the filter.
+    Only the wanted columns (plus the record id and ``reject_reason``) take
+    part in the collapse, so its shuffle carries what the job needs.
+    Collapsing happens before any filter on decoded fields: the aggregation
+    keeps the optimizer from pushing such a filter below the JSON parse.
     """
     decoded = decode_payloads(envelope, spec)
     if spec is CANONICAL_PAYLOAD:
         decoded = decoded.withColumn("key", wire.utf8_text(F.col("key")))
-    keep = ["topic", *[c for c in columns if c != "topic"]]
-    if with_raw:
-        keep += [c for c in ("value",) if c not in keep]
+    keep: list[str] = []
+    for c in ["topic", "partition", "offset", *columns, "reject_reason", *(["value"] if with_raw else [])]:
+        if c not in keep:
+            keep.append(c)
     return distinct_records(decoded.select(*keep))
 
 
-def decode_csp1(envelope: DataFrame, with_raw: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
-    """CSP1 archive to typed rows: ``topic`` plus :data:`CSP1_COLUMNS` and ``extra``, one row per record."""
-    return _decode_distinct(envelope, CSP1_PAYLOAD, [*CSP1_COLUMNS, *extra], with_raw)
+def decode_csp1(
+    envelope: DataFrame, with_raw: bool = False, extra: tuple[str, ...] = (), columns: list[str] | None = None
+) -> DataFrame:
+    """CSP1 archive to typed rows: ``topic`` plus :data:`CSP1_COLUMNS` (or ``columns``) and ``extra``, one row per record."""
+    return _decode_distinct(envelope, CSP1_PAYLOAD, [*(columns or CSP1_COLUMNS), *extra], with_raw)
 
 
-def decode_csp2(envelope: DataFrame, with_raw: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
-    """CSP2 archive to typed rows: ``topic`` plus :data:`CSP2_COLUMNS` and ``extra``, one row per record."""
-    return _decode_distinct(envelope, CSP2_PAYLOAD, [*CSP2_COLUMNS, *extra], with_raw)
+def decode_csp2(
+    envelope: DataFrame, with_raw: bool = False, extra: tuple[str, ...] = (), columns: list[str] | None = None
+) -> DataFrame:
+    """CSP2 archive to typed rows: ``topic`` plus :data:`CSP2_COLUMNS` (or ``columns``) and ``extra``, one row per record."""
+    return _decode_distinct(envelope, CSP2_PAYLOAD, [*(columns or CSP2_COLUMNS), *extra], with_raw)
 
 
-def decode_transactions(envelope: DataFrame, with_raw: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
+def decode_transactions(
+    envelope: DataFrame, with_raw: bool = False, extra: tuple[str, ...] = (), columns: list[str] | None = None
+) -> DataFrame:
     """Canonical archive to typed rows with the record key as UTF-8 text in ``key``.
 
-    Columns: ``topic`` plus :data:`TRANSACTION_COLUMNS` and any ``extra``
-    decoded columns such as ``record_time``; one row per record.
+    Columns: ``topic`` plus :data:`TRANSACTION_COLUMNS` (or ``columns``) and
+    any ``extra`` columns such as ``record_time``; one row per record.
     """
-    return _decode_distinct(envelope, CANONICAL_PAYLOAD, [*TRANSACTION_COLUMNS, *extra], with_raw)
+    return _decode_distinct(envelope, CANONICAL_PAYLOAD, [*(columns or TRANSACTION_COLUMNS), *extra], with_raw)
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
@@ -183,11 +191,14 @@ def quarantine_rows(decoded: DataFrame) -> DataFrame:
     return rejected(decoded).select("topic", "partition", "offset", "record_time", "value", "reject_reason")
 
 
-def canonical_usage(envelope: DataFrame) -> DataFrame:
-    """Accepted canonical records, one per record, in the narrow form totals need.
+USAGE_COLUMNS = ["key", "customer_id", "charging_station_id", "kwh_charged", "timestamp", "record_time"]
 
-    Columns: ``topic, partition, offset, key, customer_id,
-    charging_station_id, kwh_charged, timestamp, record_time``.
+
+def canonical_usage(envelope: DataFrame, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
+    """Accepted canonical records, one per record, with only the columns a report needs.
+
+    Columns: ``topic, partition, offset`` plus ``columns`` (by default
+    :data:`USAGE_COLUMNS`).
     """
-    decoded = decode_transactions(envelope, extra=("record_time",))
+    decoded = decode_transactions(envelope, columns=list(columns or USAGE_COLUMNS))
     return accepted(decoded).drop("reject_reason")

@@ -23,11 +23,13 @@ from ampline.sources.archive import distinct_records
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def decode_mapping_log(log: DataFrame, mapping: str) -> DataFrame:
+def decode_mapping_log(log: DataFrame, mapping: str, distinct: bool = True) -> DataFrame:
     """Changelog records as ``mapping, topic, partition, offset, record_time, csp2_id, our_id, is_delete``.
 
     ``csp2_id`` is null for null keys and keys that are not 4 bytes long.
-    One row per record.
+    One row per record, unless ``distinct`` is off: :func:`latest_by_key`
+    and :func:`validity_intervals` give the same result with or without
+    archive copies, so they skip that shuffle.
     """
     decoded = log.select(
         F.lit(mapping).alias("mapping"),
@@ -39,7 +41,7 @@ def decode_mapping_log(log: DataFrame, mapping: str) -> DataFrame:
         wire.utf8_text(F.col("value")).alias("our_id"),
         F.col("value").isNull().alias("is_delete"),
     )
-    return distinct_records(decoded)
+    return distinct_records(decoded) if distinct else decoded
 
 
 def latest_by_key(changes: DataFrame) -> DataFrame:

@@ -91,7 +91,7 @@ def csp2_mapping_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_as_of_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSP2 facts with the customer mapping in force at their record time; facts without one are dropped."""
     facts = decode.accepted(decoded_csp2(spark, data_dir)).where(F.col("customer_id").isNotNull())
-    intervals = lookups.validity_intervals(mapping_changes(spark, data_dir, "customer"))
+    intervals = lookups.validity_intervals(mapping_changes(spark, data_dir, "customer", distinct=False))
     resolved = lookups.lookup_as_of(facts, intervals, "customer_id", "record_time", "_customer")
     return resolved.select(
         "partition", "offset", F.col("_customer").alias("customer_id"), "charging_station_id", "wh_charged"
@@ -101,8 +101,8 @@ def lookup_as_of_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_csp2_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reproducible CSP2 backfill: both ids resolved as of the record time, timestamp = record time."""
     facts = decode.accepted(decoded_csp2(spark, data_dir))
-    customers = lookups.validity_intervals(mapping_changes(spark, data_dir, "customer"))
-    stations = lookups.validity_intervals(mapping_changes(spark, data_dir, "station"))
+    customers = lookups.validity_intervals(mapping_changes(spark, data_dir, "customer", distinct=False))
+    stations = lookups.validity_intervals(mapping_changes(spark, data_dir, "station", distinct=False))
     step = lookups.lookup_as_of(facts, customers, "customer_id", "record_time", "_customer")
     step = lookups.lookup_as_of(step, stations, "charging_station_id", "record_time", "_station")
     return canonical_from_enriched(step, F.unix_millis(F.col("record_time")))

@@ -22,19 +22,21 @@ MAPPINGS = [
 TOPIC_PREFIX = "csp2_"
 
 
-def mapping_changes(spark: SparkSession, data_dir: str, mapping: str) -> DataFrame:
+def mapping_changes(spark: SparkSession, data_dir: str, mapping: str, distinct: bool = True) -> DataFrame:
     """Decoded changelog records of one mapping (``customer`` or ``station``)."""
     log_name = {m: log for m, log, _ in MAPPINGS}[mapping]
-    return lookups.decode_mapping_log(read_archive(spark, data_dir, log_name, spread=False), mapping)
+    return lookups.decode_mapping_log(read_archive(spark, data_dir, log_name, spread=False), mapping, distinct)
 
 
-def all_mapping_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mapping_changes(spark, data_dir, "customer").unionByName(mapping_changes(spark, data_dir, "station"))
+def all_mapping_changes(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
+    return mapping_changes(spark, data_dir, "customer", distinct).unionByName(
+        mapping_changes(spark, data_dir, "station", distinct)
+    )
 
 
 def current_mapping(spark: SparkSession, data_dir: str, mapping: str) -> DataFrame:
     """Live ``csp2_id, our_id`` of one mapping, rebuilt from its changelog."""
-    return lookups.latest_by_key(mapping_changes(spark, data_dir, mapping)).select("csp2_id", "our_id")
+    return lookups.latest_by_key(mapping_changes(spark, data_dir, mapping, distinct=False)).select("csp2_id", "our_id")
 
 
 def decode_mapping_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +48,7 @@ def decode_mapping_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_mapping_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both mapping tables as their changelogs leave them: latest value per id, deletes applied."""
-    return lookups.latest_by_key(all_mapping_changes(spark, data_dir))
+    return lookups.latest_by_key(all_mapping_changes(spark, data_dir, distinct=False))
 
 
 def mapping_table_size(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,10 +56,11 @@ def energy_outlier_records(spark: SparkSession, data_dir: str, max_kwh: float =
 
 def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected records per feed and reason class, with the feed's record count."""
+    only_reason = ["reject_reason"]
     feeds = [
-        decode.decode_csp1(read_archive(spark, data_dir, CSP1_FEED)),
-        decode.decode_csp2(read_archive(spark, data_dir, CSP2_FEED)),
-        decode.decode_transactions(read_archive(spark, data_dir, TRANSACTIONS)),
+        decode.decode_csp1(read_archive(spark, data_dir, CSP1_FEED), columns=only_reason),
+        decode.decode_csp2(read_archive(spark, data_dir, CSP2_FEED), columns=only_reason),
+        decode.decode_transactions(read_archive(spark, data_dir, TRANSACTIONS), columns=only_reason),
     ]
     reasons = feeds[0].select("topic", "reject_reason")
     for f in feeds[1:]:

@@ -28,7 +28,9 @@ def approx_distinct(col: str) -> F.Column:
 
 def approx_distinct_customers_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct customers (record keys) per station."""
-    r = usage_records(spark, data_dir).where(F.col("key").isNotNull() & F.col("charging_station_id").isNotNull())
+    r = usage_records(spark, data_dir, "key", "charging_station_id").where(
+        F.col("key").isNotNull() & F.col("charging_station_id").isNotNull()
+    )
     return r.groupBy(F.col("charging_station_id").alias("charging_station")).agg(
         approx_distinct("key").alias("distinct_customers")
     )
@@ -36,13 +38,13 @@ def approx_distinct_customers_per_station(spark: SparkSession, data_dir: str) ->
 
 def approx_active_customers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct customers per UTC day of the payload timestamp."""
-    r = usage_records(spark, data_dir).where(F.col("key").isNotNull() & F.col("timestamp").isNotNull())
+    r = usage_records(spark, data_dir, "key", "timestamp").where(F.col("key").isNotNull() & F.col("timestamp").isNotNull())
     return r.groupBy(utc_day(F.col("timestamp")).alias("day")).agg(approx_distinct("key").alias("active_customers"))
 
 
 def kwh_quantiles_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 95th percentile of kWh per transaction, per station."""
-    r = usage_records(spark, data_dir).where(F.col("charging_station_id").isNotNull())
+    r = usage_records(spark, data_dir, "charging_station_id", "kwh_charged").where(F.col("charging_station_id").isNotNull())
     q = F.percentile_approx(F.col("kwh_charged").cast("double"), [0.5, 0.95], PERCENTILE_ACCURACY)
     agg = r.groupBy(F.col("charging_station_id").alias("charging_station")).agg(q.alias("_q"))
     return agg.select("charging_station", F.col("_q")[0].alias("p50_kwh"), F.col("_q")[1].alias("p95_kwh"))
@@ -55,7 +57,7 @@ def heavy_hitter_customers(spark: SparkSession, data_dir: str, fraction: float =
     subquery over the same counts, so no row passes through the driver.
     """
     counts = (
-        usage_records(spark, data_dir)
+        usage_records(spark, data_dir, "key")
         .where(F.col("key").isNotNull())
         .groupBy(F.col("key").alias("customer"))
         .agg(F.count(F.lit(1)).alias("est_count"))

@@ -15,50 +15,54 @@ from ampline.functions.units import utc_day, utc_hour, utc_instant, utc_weekday
 from ampline.functions.wire import json_bytes, utf8_bytes
 from ampline.operators import decode, totals
 from ampline.operators.metrics import metrics_text
-from ampline.session import scratch_path
+from ampline.session import checkpoint_root, scratch_path
 from ampline.sources.archive import read_archive
 from ampline.streaming.store import TotalsStore
 
 TRANSACTIONS = "transactions_feed"
 
 
-def usage_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted canonical records of the transactions archive, one row per record."""
-    return decode.canonical_usage(read_archive(spark, data_dir, TRANSACTIONS))
+def usage_records(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Accepted canonical records of the transactions archive, one row per record.
+
+    ``columns`` names the decoded columns the report needs (all by default);
+    copies are collapsed on those alone.
+    """
+    return decode.canonical_usage(read_archive(spark, data_dir, TRANSACTIONS), columns or None)
 
 
 def count_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time transaction count per record key; null keys left out."""
-    t = totals.totals_by(usage_records(spark, data_dir), "key", "customer")
+    t = totals.totals_by(usage_records(spark, data_dir, "key", "kwh_charged"), "key", "customer")
     return t.select("customer", "transaction_count")
 
 
 def count_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time transaction count per payload station; records without one left out."""
-    t = totals.totals_by(usage_records(spark, data_dir), "charging_station_id", "charging_station")
+    t = totals.totals_by(usage_records(spark, data_dir, "charging_station_id", "kwh_charged"), "charging_station_id", "charging_station")
     return t.select("charging_station", "transaction_count")
 
 
 def kwh_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time kWh per record key, summed as double."""
-    t = totals.totals_by(usage_records(spark, data_dir), "key", "customer")
+    t = totals.totals_by(usage_records(spark, data_dir, "key", "kwh_charged"), "key", "customer")
     return t.select("customer", "kwh_total")
 
 
 def kwh_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time kWh per payload station, summed as double."""
-    t = totals.totals_by(usage_records(spark, data_dir), "charging_station_id", "charging_station")
+    t = totals.totals_by(usage_records(spark, data_dir, "charging_station_id", "kwh_charged"), "charging_station_id", "charging_station")
     return t.select("charging_station", "kwh_total")
 
 
 def usage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's four stores in one table: count and kWh per customer and per station."""
-    return totals.usage_totals(usage_records(spark, data_dir))
+    return totals.usage_totals(usage_records(spark, data_dir, "key", "charging_station_id", "kwh_charged"))
 
 
 def customer_station_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and kWh per (customer, station) pair with both present."""
-    r = usage_records(spark, data_dir).where(F.col("key").isNotNull() & F.col("charging_station_id").isNotNull())
+    r = usage_records(spark, data_dir, "key", "charging_station_id", "kwh_charged").where(F.col("key").isNotNull() & F.col("charging_station_id").isNotNull())
     return r.groupBy(F.col("key").alias("customer"), F.col("charging_station_id").alias("charging_station")).agg(
         F.count(F.lit(1)).alias("transaction_count"), F.sum(F.col("kwh_charged").cast("double")).alias("kwh_total")
     )
@@ -66,7 +70,7 @@ def customer_station_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_usage_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and kWh per station and UTC day of the payload timestamp."""
-    r = usage_records(spark, data_dir).where(
+    r = usage_records(spark, data_dir, "charging_station_id", "timestamp", "kwh_charged").where(
         F.col("timestamp").isNotNull() & F.col("charging_station_id").isNotNull()
     )
     return r.groupBy(F.col("charging_station_id").alias("charging_station"), utc_day(F.col("timestamp")).alias("day")).agg(
@@ -76,7 +80,7 @@ def daily_usage_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_usage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load shape: count, kWh and mean kWh by UTC weekday (1 = Monday) and hour of the payload timestamp."""
-    r = usage_records(spark, data_dir).where(F.col("timestamp").isNotNull())
+    r = usage_records(spark, data_dir, "timestamp", "kwh_charged").where(F.col("timestamp").isNotNull())
     agg = r.groupBy(utc_weekday(F.col("timestamp")).alias("weekday"), utc_hour(F.col("timestamp")).alias("hour")).agg(
         F.count(F.lit(1)).alias("transaction_count"), F.sum(F.col("kwh_charged").cast("double")).alias("kwh_total")
     )
@@ -91,14 +95,14 @@ def usage_in_period(
     spark: SparkSession, data_dir: str, start: str = DEFAULT_PERIOD[0], end: str = DEFAULT_PERIOD[1]
 ) -> DataFrame:
     """Counter increase per customer and station for records with start <= record time < end."""
-    r = usage_records(spark, data_dir)
+    r = usage_records(spark, data_dir, "key", "charging_station_id", "kwh_charged", "record_time")
     r = r.where((F.col("record_time") >= utc_instant(start)) & (F.col("record_time") < utc_instant(end)))
     return totals.usage_totals(r)
 
 
 def customer_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: least and greatest payload timestamp (epoch ms) and record count."""
-    r = usage_records(spark, data_dir).where(F.col("key").isNotNull())
+    r = usage_records(spark, data_dir, "key", "timestamp").where(F.col("key").isNotNull())
     return r.groupBy(F.col("key").alias("customer")).agg(
         F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"), F.count(F.lit(1)).alias("transaction_count")
     )
@@ -110,7 +114,7 @@ def provider_of_key(col) -> F.Column:
 
 def new_customers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers whose first payload timestamp falls on each UTC day, per provider."""
-    r = usage_records(spark, data_dir).where(F.col("key").isNotNull() & F.col("timestamp").isNotNull())
+    r = usage_records(spark, data_dir, "key", "timestamp").where(F.col("key").isNotNull() & F.col("timestamp").isNotNull())
     first = r.groupBy("key").agg(F.min("timestamp").alias("first_ts"))
     return first.groupBy(utc_day(F.col("first_ts")).alias("day"), provider_of_key(F.col("key")).alias("provider")).agg(
         F.count(F.lit(1)).alias("new_customers")
@@ -125,21 +129,21 @@ def _ranked(df: DataFrame, order: list, k: int) -> DataFrame:
 
 def top_customers_by_kwh(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` customers with the most kWh; ties by customer in code-point order."""
-    t = totals.totals_by(usage_records(spark, data_dir), "key", "customer")
+    t = totals.totals_by(usage_records(spark, data_dir, "key", "kwh_charged"), "key", "customer")
     ranked = _ranked(t, [F.col("kwh_total").desc(), F.col("customer").asc()], k)
     return ranked.select("rank", "customer", "kwh_total", "transaction_count")
 
 
 def top_stations_by_count(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
     """The ``k`` busiest stations by transaction count; ties by station in code-point order."""
-    t = totals.totals_by(usage_records(spark, data_dir), "charging_station_id", "charging_station")
+    t = totals.totals_by(usage_records(spark, data_dir, "charging_station_id", "kwh_charged"), "charging_station_id", "charging_station")
     ranked = _ranked(t, [F.col("transaction_count").desc(), F.col("charging_station").asc()], k)
     return ranked.select("rank", "charging_station", "transaction_count", "kwh_total")
 
 
 def station_session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station: count, min, max, mean and sample standard deviation of kWh per transaction."""
-    r = usage_records(spark, data_dir).where(F.col("charging_station_id").isNotNull())
+    r = usage_records(spark, data_dir, "charging_station_id", "kwh_charged").where(F.col("charging_station_id").isNotNull())
     kwh = F.col("kwh_charged").cast("double")
     return r.groupBy(F.col("charging_station_id").alias("charging_station")).agg(
         F.count(F.lit(1)).alias("transaction_count"),
@@ -152,7 +156,7 @@ def station_session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provider_share_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and provider: count, kWh and the provider's share of the station's kWh."""
-    r = usage_records(spark, data_dir).where(F.col("charging_station_id").isNotNull())
+    r = usage_records(spark, data_dir, "charging_station_id", "customer_id", "kwh_charged").where(F.col("charging_station_id").isNotNull())
     provider = F.when(F.col("customer_id").startswith("CSP1:"), F.lit("csp1")).otherwise(F.lit("csp2"))
     agg = r.groupBy(F.col("charging_station_id").alias("charging_station"), provider.alias("provider")).agg(
         F.count(F.lit(1)).alias("transaction_count"), F.sum(F.col("kwh_charged").cast("double")).alias("kwh_total")
@@ -164,7 +168,7 @@ def provider_share_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records a totals dimension skips for a null group key, and their kWh; plus literal ``CSP1:null`` customers."""
-    r = usage_records(spark, data_dir)
+    r = usage_records(spark, data_dir, "key", "charging_station_id", "customer_id", "kwh_charged")
     kwh = F.col("kwh_charged").cast("double")
 
     def counted(cond):
@@ -189,7 +193,7 @@ def null_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_payload_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted records whose record key differs from the payload customer (both null counts as equal)."""
-    r = usage_records(spark, data_dir)
+    r = usage_records(spark, data_dir, "key", "customer_id")
     return r.where(~F.col("key").eqNullSafe(F.col("customer_id"))).select("partition", "offset", "key", "customer_id")
 
 
@@ -197,9 +201,13 @@ def running_totals_replay(
     spark: SparkSession, data_dir: str, block_offsets: int = totals.DEFAULT_BLOCK_OFFSETS
 ) -> DataFrame:
     """Each record's new running count and kWh for its customer and for its station, in (partition, offset) order."""
-    rows = totals.entity_rows(usage_records(spark, data_dir)).select(
+    rows = totals.entity_rows(usage_records(spark, data_dir, "key", "charging_station_id", "kwh_charged")).select(
         "dimension", "entity_id", "partition", "offset", "kwh_charged"
     )
+    # The rows feed both the block prefix table and the in-block windows;
+    # checkpointing them to shared storage decodes the archive once.
+    checkpoint_root(spark)
+    rows = rows.checkpoint(eager=True)
     running = totals.running_totals(rows, ["dimension", "entity_id"], block_offsets=block_offsets)
     return running.select("dimension", "entity_id", "partition", "offset", "running_count", "running_kwh")
 
@@ -222,7 +230,7 @@ def encode_transactions_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usage_dashboard_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usage totals rendered as counter metrics text, one numbered line per row."""
-    return metrics_text(totals.usage_totals(usage_records(spark, data_dir)))
+    return metrics_text(totals.usage_totals(usage_records(spark, data_dir, "key", "charging_station_id", "kwh_charged")))
 
 
 # Cut between stored history and the new batch when merging totals: mid-period.
@@ -235,7 +243,7 @@ def totals_upsert(spark: SparkSession, data_dir: str, cut: str = DEFAULT_UPSERT_
     The batch is merged twice under the same id to show that a retry adds
     nothing; the result equals the totals over the whole archive.
     """
-    records = usage_records(spark, data_dir)
+    records = usage_records(spark, data_dir, "key", "charging_station_id", "kwh_charged", "record_time")
     t = utc_instant(cut)
     store = TotalsStore(spark, store_dir or scratch_path(spark, "usage-totals-store"))
     store.apply("history", totals.usage_totals(records.where(F.col("record_time") < t)))
