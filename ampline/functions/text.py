@@ -29,6 +29,16 @@ def describe_charge(customer: Column, kwh: Column, station: Column) -> Column:
     )
 
 
+def describe_csp1_copy(customer: Column, kwh: Column, station: Column) -> Column:
+    """The transformer's rendering of a CSP1 record: ``CSP1! `` then the description."""
+    return F.concat(F.lit("CSP1! "), describe_charge(customer, kwh, station))
+
+
+def describe_transaction(customer: Column, kwh: Column, station: Column, timestamp: Column) -> Column:
+    """A canonical transaction: the description, then `` at timestamp <ms>``."""
+    return F.concat(describe_charge(customer, kwh, station), F.lit(" at timestamp "), null_text(timestamp))
+
+
 def tail_line(key: Column, customer: Column, kwh: Column, station: Column) -> Column:
     """``<key>: <description>``, the line a feed tail prints for a record."""
     return F.concat(null_text(key), F.lit(": "), describe_charge(customer, kwh, station))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ampline.operators import lookups
 from ampline.sources.archive import read_archive
-from ampline.sources.mapping_tables import incremental_rows, read_mapping_table
+from ampline.sources.mapping_tables import incremental_rows, load_marks, next_mark, read_mapping_table, store_marks
 
 # Mapping name, changelog archive, SQL table name.
 MAPPINGS = [
@@ -133,6 +133,28 @@ def publish_mapping_tables(
     return parts[0].unionByName(parts[1])
 
 
+def run_mapping_publisher(spark: SparkSession, data_dir: str, out_dir: str, marks_path: str) -> dict[str, int]:
+    """Publish rows above the stored marks to ``out_dir/<topic>``, then store the new marks.
+
+    Marks are written only after both topics' records are written, so a
+    failed run repeats from the old marks. Returns the marks now stored.
+    """
+    marks = load_marks(marks_path)
+    rows = incremental_mapping_ingest(spark, data_dir, marks).persist()
+    try:
+        for _, _, table in MAPPINGS:
+            one = rows.where(F.col("table_name") == table)
+            topic = TOPIC_PREFIX + table
+            lookups.mapping_records(one, topic).select("topic", "key", "value").write.mode("append").parquet(
+                f"{out_dir}/{topic}"
+            )
+        new_marks = {table: next_mark(rows.where(F.col("table_name") == table), marks.get(table)) for _, _, table in MAPPINGS}
+    finally:
+        rows.unpersist()
+    store_marks(marks_path, new_marks)
+    return {k: v for k, v in new_marks.items() if v is not None}
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) for
 # the jobs above; the tests compare each job with it.
 

@@ -17,6 +17,7 @@ from ampline.operators import decode, totals
 from ampline.operators.metrics import metrics_text
 from ampline.session import checkpoint_root, scratch_path
 from ampline.sources.archive import read_archive
+from ampline.sources.sinks import write_text
 from ampline.streaming.store import TotalsStore
 
 TRANSACTIONS = "transactions_feed"
@@ -251,3 +252,11 @@ def totals_upsert(spark: SparkSession, data_dir: str, cut: str = DEFAULT_UPSERT_
     store.apply(f"batch-from-{cut}", batch)
     store.apply(f"batch-from-{cut}", batch)
     return store.current()
+
+
+def publish_dashboard(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the usage totals as a table and the metrics text as a file below ``out_dir``."""
+    totals_table = totals.usage_totals(usage_records(spark, data_dir, "key", "charging_station_id", "kwh_charged"))
+    totals_table.write.mode("overwrite").parquet(f"{out_dir}/usage_totals")
+    stored = spark.read.parquet(f"{out_dir}/usage_totals")
+    write_text(metrics_text(stored).orderBy("line_no"), f"{out_dir}/metrics")

@@ -40,9 +40,10 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def write_text(lines: DataFrame, path: str, column: str = "line") -> None:
-    """Write one text line per row, in the DataFrame's order, as a single file.
+    """Write one text line per row, keeping the DataFrame's global order.
 
-    Rows must be few enough for one file (metrics pages and reports); the
-    ordering comes from ``orderBy`` on the caller's side.
+    Sorted data is range-partitioned, so part files in name order hold the
+    lines in order; reading them in that order gives the whole text. No
+    single task has to hold all lines.
     """
-    lines.select(column).coalesce(1).write.mode("overwrite").text(path)
+    lines.select(column).write.mode("overwrite").text(path)
