@@ -79,7 +79,8 @@ def shape_reject_reason(value: Column, text: Column, parsed: Column) -> Column:
 
 def unquote(raw: Column) -> Column:
     """Drop one pair of surrounding double quotes (non-numeric tokens such as NaN come quoted)."""
-    return F.regexp_replace(raw, r'^"(.*)"$', "$1")
+    quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
+    return F.when(quoted, raw.substr(F.lit(2), F.length(raw) - F.lit(2))).otherwise(raw)
 
 
 def as_float(raw: Column) -> Column:

@@ -7,9 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from ampline.operators import decode
 from ampline.operators.metrics import metrics_text
-from ampline.operators import totals
 from ampline.plans import csp1, csp2, mappings, usage
 from ampline.sources.archive import read_archive_stream
 from ampline.streaming import pipelines
