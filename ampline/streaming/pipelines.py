@@ -23,7 +23,9 @@ from ampline.functions.wire import utf8_text
 from ampline.operators import decode, lookups
 from ampline.operators.normalize import enrich_csp2
 from ampline.plans.mappings import current_mapping
-from ampline.schemas import RECORD_ID
+from ampline.schemas import CANONICAL, RECORD_ID
+from ampline.session import scratch_path
+from ampline.sources.archive import read_archive_stream
 from ampline.sources.sinks import canonical_records
 
 
@@ -95,3 +97,37 @@ def run_live_mapping(stream: DataFrame, mapping: str, out_dir: str, checkpoint:
 
 def read_live_mapping(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(out_dir)
+
+
+def csp2_enrichment_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the CSP2 archive through live enrichment and return the committed canonical rows.
+
+    Columns as the batch enrichment: ``source_partition, source_offset, key,
+    customer_id, charging_station_id, kwh_charged, timestamp``, decoded back
+    from the written records.
+    """
+    out_dir = scratch_path(spark, "csp2-enrichment")
+    checkpoint = scratch_path(spark, "csp2-enrichment-checkpoint")
+    run_csp2_enrichment(read_archive_stream(spark, data_dir, "csp2_feed", max_files_per_trigger), data_dir, out_dir, checkpoint)
+    written = spark.read.option("recursiveFileLookup", "true").parquet(f"{out_dir}/canonical")
+    payload = F.from_json(F.col("value").cast("string"), CANONICAL)
+    return written.select(
+        "source_partition",
+        "source_offset",
+        F.col("key").cast("string").alias("key"),
+        payload["customer_id"].alias("customer_id"),
+        payload["charging_station_id"].alias("charging_station_id"),
+        payload["kwh_charged"].alias("kwh_charged"),
+        payload["timestamp"].alias("timestamp"),
+    )
+
+
+def live_mapping_tables(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Both mapping tables kept current by streaming aggregations over their changelog archives."""
+    frames = []
+    for mapping, log_name in (("customer", "customer_map_log"), ("station", "station_map_log")):
+        out_dir = scratch_path(spark, f"live-{mapping}-mapping")
+        checkpoint = scratch_path(spark, f"live-{mapping}-mapping-checkpoint")
+        run_live_mapping(read_archive_stream(spark, data_dir, log_name, max_files_per_trigger), mapping, out_dir, checkpoint)
+        frames.append(read_live_mapping(spark, out_dir).select("mapping", "csp2_id", "our_id"))
+    return frames[0].unionByName(frames[1])

@@ -82,3 +82,12 @@ def test_text_variants(spark):
     row = df.select(describe_csp1_copy(F.col("c"), F.col("k"), F.col("s")).alias("a"), describe_transaction(F.col("c"), F.col("k"), F.col("s"), F.col("t")).alias("b")).first()
     assert row.a == "CSP1! Customer c charged 1.5 kWh at the charging station s"
     assert row.b == "Customer c charged 1.5 kWh at the charging station s at timestamp 7"
+
+
+def test_stream_wrappers_match_batch(spark, sf001):
+    live = sorted(tuple(r) for r in pipelines.live_mapping_tables(spark, sf001).collect())
+    assert live == sorted(tuple(r) for r in mappings.latest_mapping_by_key(spark, sf001).collect())
+    cols = ["source_partition", "source_offset", "key", "customer_id", "charging_station_id", "kwh_charged"]
+    streamed = sorted(tuple(r) for r in pipelines.csp2_enrichment_stream(spark, sf001).select(*cols).collect())
+    batch = sorted(tuple(r) for r in csp2.enrich_csp2_feed(spark, sf001).select(*cols).collect())
+    assert streamed == batch
