@@ -19,6 +19,7 @@ from ampline.functions.wire import json_bytes, utf8_text
 from ampline.operators import decode
 from ampline.operators.normalize import normalize_csp1
 from ampline.sources.archive import after_positions, read_archive
+from ampline.sources.sinks import write_decoded
 
 CSP1_FEED = "csp1_feed"
 
@@ -91,3 +92,8 @@ def incremental_csp1_batch(spark: SparkSession, data_dir: str, positions: DataFr
     """
     env = after_positions(read_archive(spark, data_dir, CSP1_FEED), positions)
     return normalize_csp1(decode.accepted(decode.decode_csp1(env)))
+
+
+def run_decode_csp1(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write decoded CSP1 records to a typed table and rejects to a quarantine."""
+    write_decoded(decoded_csp1(spark, data_dir, with_raw=True), out_dir, decode.CSP1_COLUMNS)

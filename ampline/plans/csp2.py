@@ -17,6 +17,7 @@ from ampline.operators import decode, lookups
 from ampline.operators.normalize import canonical_from_enriched, enrich_csp2
 from ampline.plans.mappings import current_mapping, mapping_changes
 from ampline.sources.archive import read_archive
+from ampline.sources.sinks import canonical_records, write_decoded, write_keyed_files
 
 CSP2_FEED = "csp2_feed"
 
@@ -106,3 +107,18 @@ def enrich_csp2_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     step = lookups.lookup_as_of(facts, customers, "customer_id", "record_time", "_customer")
     step = lookups.lookup_as_of(step, stations, "charging_station_id", "record_time", "_station")
     return canonical_from_enriched(step, F.unix_millis(F.col("record_time")))
+
+
+def run_decode_csp2(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write decoded CSP2 records to a typed table and rejects to a quarantine."""
+    write_decoded(decoded_csp2(spark, data_dir, with_raw=True), out_dir, decode.CSP2_COLUMNS)
+
+
+def run_csp2_backfill(spark: SparkSession, data_dir: str, out_dir: str, partitions: int | None = None) -> None:
+    """Write the as-of CSP2 backfill as canonical records keyed by customer, and its rejects to a quarantine."""
+    rows = enrich_csp2_as_of(spark, data_dir)
+    n = partitions or spark.sparkContext.defaultParallelism
+    write_keyed_files(canonical_records(rows), f"{out_dir}/canonical", n, mode="overwrite")
+    decode.quarantine_rows(decoded_csp2(spark, data_dir, with_raw=True)).write.mode("overwrite").parquet(
+        f"{out_dir}/quarantine"
+    )

@@ -18,6 +18,7 @@ from ampline.plans.csp2 import CSP2_FEED, decoded_csp2, flag_mapped
 from ampline.plans.mappings import current_mapping
 from ampline.plans.usage import TRANSACTIONS
 from ampline.sources.archive import read_archive
+from ampline.sources.sinks import canonical_records, write_keyed_files
 
 CSP1_TOPIC = "csp1_transactions"
 CSP2_TOPIC = "csp2_transactions"
@@ -102,3 +103,9 @@ def provider_daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
         F.coalesce(F.sum(F.when(emitted, F.col("kwh"))), F.lit(0.0)).alias("emitted_kwh"),
     )
     return agg
+
+
+def write_canonical_topic(spark: SparkSession, data_dir: str, out_dir: str, partitions: int | None = None) -> None:
+    """Write both normalisers' rows as one keyed topic: every customer's records in one output partition."""
+    n = partitions or spark.sparkContext.defaultParallelism
+    write_keyed_files(canonical_records(canonical_transactions(spark, data_dir)), out_dir, n, mode="overwrite")

@@ -47,3 +47,21 @@ def write_text(lines: DataFrame, path: str, column: str = "line") -> None:
     single task has to hold all lines.
     """
     lines.select(column).write.mode("overwrite").text(path)
+
+
+def write_decoded(decoded: DataFrame, out_dir: str, columns: list[str]) -> None:
+    """Accepted rows (``columns``) to ``out_dir/accepted``, rejects with raw bytes and reason to ``out_dir/quarantine``.
+
+    ``decoded`` must carry ``value`` (decode with ``with_raw``); it is
+    persisted so the payloads are parsed once for both outputs.
+    """
+    decoded.persist()
+    try:
+        ok = decoded.where(F.col("reject_reason").isNull()).select(*[c for c in columns if c != "reject_reason"])
+        ok.write.mode("overwrite").parquet(f"{out_dir}/accepted")
+        bad = decoded.where(F.col("reject_reason").isNotNull()).select(
+            "topic", "partition", "offset", "record_time", "value", "reject_reason"
+        )
+        bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    finally:
+        decoded.unpersist()

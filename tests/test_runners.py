@@ -91,3 +91,21 @@ def test_stream_wrappers_match_batch(spark, sf001):
     streamed = sorted(tuple(r) for r in pipelines.csp2_enrichment_stream(spark, sf001).select(*cols).collect())
     batch = sorted(tuple(r) for r in csp2.enrich_csp2_feed(spark, sf001).select(*cols).collect())
     assert streamed == batch
+
+
+def test_batch_writers(spark, sf001, scratch):
+    from ampline.plans import providers
+
+    csp1.run_decode_csp1(spark, sf001, f"{scratch}/csp1")
+    decoded = csp1.decode_csp1_feed(spark, sf001)
+    assert spark.read.parquet(f"{scratch}/csp1/accepted").count() == decoded.where("reject_reason is null").count()
+    assert spark.read.parquet(f"{scratch}/csp1/quarantine").count() == decoded.where("reject_reason is not null").count()
+    csp2.run_decode_csp2(spark, sf001, f"{scratch}/csp2")
+    assert spark.read.parquet(f"{scratch}/csp2/accepted").count() + spark.read.parquet(f"{scratch}/csp2/quarantine").count() == csp2.decode_csp2_feed(spark, sf001).count()
+    csp2.run_csp2_backfill(spark, sf001, f"{scratch}/backfill", partitions=4)
+    assert spark.read.parquet(f"{scratch}/backfill/canonical").count() == csp2.enrich_csp2_as_of(spark, sf001).count()
+    providers.write_canonical_topic(spark, sf001, f"{scratch}/topic", partitions=4)
+    written = spark.read.parquet(f"{scratch}/topic").withColumn("part", F.input_file_name())
+    assert written.count() == providers.canonical_transactions(spark, sf001).count()
+    # Every key lands in exactly one output file.
+    assert written.groupBy("key").agg(F.countDistinct("part").alias("n")).where("n > 1").count() == 0
