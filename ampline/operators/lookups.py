@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ampline.functions import wire
+from ampline.operators import records
 from ampline.sources.archive import distinct_records
 
 # Row bound under which a mapping side is broadcast to every task.
@@ -150,16 +151,23 @@ def lookup_as_of(
 def mapping_records(table: DataFrame, topic: str) -> DataFrame:
     """Mapping-table rows as changelog records ``topic, key, value, csp2_id``.
 
-    The key is the id as 4 big-endian bytes and the value the canonical id
-    as UTF-8 text; a null ``our_id`` becomes a delete (null value). Rows
-    whose id does not fit 32 bits are left out; see :func:`out_of_range_ids`.
+    The copier's steps: the row becomes the value, ``csp2_id`` becomes the
+    key, the value is narrowed to ``our_id``; then the key is written as 4
+    big-endian bytes and the value as UTF-8 text, a null ``our_id`` giving a
+    delete (null value). Rows whose id does not fit 32 bits are left out;
+    see :func:`out_of_range_ids`.
     """
     fits = F.col("csp2_id").between(F.lit(wire.INT32_MIN), F.lit(wire.INT32_MAX))
-    return table.where(fits).select(
-        F.lit(topic).alias("topic"),
-        wire.int32_to_be_bytes(F.col("csp2_id")).alias("key"),
-        wire.utf8_bytes(F.col("our_id")).alias("value"),
-        "csp2_id",
+    rows = table.where(fits).select("csp2_id", "our_id")
+    shaped = records.extract_value_field(
+        records.extract_key_field(records.value_to_key(records.rows_as_records(rows, topic), ["csp2_id"]), "csp2_id"),
+        "our_id",
+    )
+    return shaped.select(
+        "topic",
+        wire.int32_to_be_bytes(F.col("key")).alias("key"),
+        wire.utf8_bytes(F.col("value")).alias("value"),
+        F.col("key").alias("csp2_id"),
     )
 
 

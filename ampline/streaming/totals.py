@@ -91,3 +91,21 @@ def streaming_running_totals(spark: SparkSession, data_dir: str, max_files_per_t
     """Per-batch totals updates of the stream, reduced to each key's update from its latest batch."""
     out_dir, _ = _run_on_archive(spark, data_dir, max_files_per_trigger)
     return latest_totals(read_updates(spark, out_dir))
+
+
+def totals_from_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Scan the totals held in a totals stream's checkpoint, without the published table.
+
+    Reads the aggregation operator's state store with Spark's state data
+    source: one row per grouping key with its count and kWh buffers.
+    """
+    meta = spark.read.format("state-metadata").load(checkpoint)
+    op = meta.where(F.col("operatorName") == "stateStoreSave").select("operatorId").first()[0]
+    state = spark.read.format("statestore").option("operatorId", op).load(checkpoint)
+    is_customer = F.col("key.spark_grouping_id") == 1
+    return state.select(
+        F.when(is_customer, F.lit(totals.CUSTOMER)).otherwise(F.lit(totals.STATION)).alias("dimension"),
+        F.when(is_customer, F.col("key._customer")).otherwise(F.col("key._station")).alias("entity_id"),
+        F.col("value.count").alias("transaction_count"),
+        F.coalesce(F.col("value.sum"), F.lit(0.0)).alias("kwh_total"),
+    ).where(F.col("entity_id").isNotNull())

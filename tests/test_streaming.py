@@ -98,3 +98,11 @@ def test_totals_store_merges_each_batch_once(spark, sf001, scratch):
     store = TotalsStore(spark, f"{scratch}/store")
     assert store.log().count() == 2
     assert store.apply("history", usage.usage_totals(spark, sf001)) is False
+
+
+def test_totals_can_be_scanned_from_state(spark, sf001, scratch):
+    out, chk = f"{scratch}/out", f"{scratch}/chk"
+    stotals.run_usage_totals(read_archive_stream(spark, sf001, "transactions_feed"), out, chk)
+    got = stotals.totals_from_state(spark, chk)
+    want = usage.usage_totals(spark, sf001)
+    assert not same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
