@@ -88,12 +88,15 @@ def decode_payloads(envelope: DataFrame, spec: PayloadSpec) -> DataFrame:
         typed.append((name, wire.as_long(p[name])))
     typed.append((spec.energy_field, wire.energy_or_zero(p[spec.energy_field])))
 
+    # The reason gets its own projection, so every typed field tests the
+    # computed value instead of repeating the validation.
+    with_reason = parsed.withColumn("_reason", reason)
+    ok = F.col("_reason").isNull()
     # The decoded fields leave through a one-row generator. Filters on them
     # (accepted rows, non-null ids) then stay above this point instead of
     # being pushed below it, where they would repeat the JSON parse.
-    ok = reason.isNull()
-    decoded = F.struct(*[F.when(ok, expr).alias(name) for name, expr in typed], reason.alias("reject_reason"))
-    return parsed.select(
+    decoded = F.struct(*[F.when(ok, expr).alias(name) for name, expr in typed], F.col("_reason").alias("reject_reason"))
+    return with_reason.select(
         "topic",
         "partition",
         "offset",
