@@ -70,12 +70,28 @@ def decode_payloads(envelope: DataFrame, spec: PayloadSpec) -> DataFrame:
     parsed = base.withColumn("_p", wire.parse_object(F.col("_text"), spec.fields))
     p = F.col("_p")
 
+    # Each raw field is converted once; validation and output share the result.
+    energy_raw = p[spec.energy_field]
+    candidates = parsed.select(
+        "*",
+        wire.as_float(energy_raw).alias("_energy"),
+        *[wire.as_whole_double(p[name]).alias(f"_num_{name}") for name in spec.int32_fields],
+        *[wire.as_long(p[name]).alias(f"_long_{name}") for name in spec.long_fields],
+    )
+    energy = F.col("_energy")
+
+    def int_ok(name: str):
+        d = F.col(f"_num_{name}")
+        return d.isNotNull() & (d == F.floor(d)) & d.between(F.lit(wire.INT32_MIN), F.lit(wire.INT32_MAX))
+
     reasons: list[Column] = [wire.shape_reject_reason(F.col("value"), F.col("_text"), p)]
-    reasons.append(F.when(wire.bad_energy(p[spec.energy_field]), F.lit("non_finite_energy")))
+    reasons.append(
+        F.when(energy_raw.isNotNull() & (energy.isNull() | ~wire.is_finite(energy)), F.lit("non_finite_energy"))
+    )
     if spec.int32_fields:
         bad_id = F.lit(False)
         for name in spec.int32_fields:
-            bad_id = bad_id | (p[name].isNotNull() & ~wire.whole_int32_ok(p[name]))
+            bad_id = bad_id | (p[name].isNotNull() & ~int_ok(name))
         reasons.append(F.when(bad_id, F.lit("bad_id")))
     reason = F.coalesce(*reasons)
 
@@ -83,14 +99,14 @@ def decode_payloads(envelope: DataFrame, spec: PayloadSpec) -> DataFrame:
     for name in spec.text_fields:
         typed.append((name, p[name]))
     for name in spec.int32_fields:
-        typed.append((name, wire.as_whole_int32(p[name])))
+        typed.append((name, F.when(int_ok(name), F.col(f"_num_{name}").cast("int"))))
     for name in spec.long_fields:
-        typed.append((name, wire.as_long(p[name])))
-    typed.append((spec.energy_field, wire.energy_or_zero(p[spec.energy_field])))
+        typed.append((name, F.col(f"_long_{name}")))
+    typed.append((spec.energy_field, F.when(energy_raw.isNull(), F.lit(0.0).cast("float")).otherwise(energy)))
 
     # The reason gets its own projection, so every typed field tests the
     # computed value instead of repeating the validation.
-    with_reason = parsed.withColumn("_reason", reason)
+    with_reason = candidates.withColumn("_reason", reason)
     ok = F.col("_reason").isNull()
     # The decoded fields leave through a one-row generator. Filters on them
     # (accepted rows, non-null ids) then stay above this point instead of
