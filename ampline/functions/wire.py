@@ -54,7 +54,7 @@ def parse_object(text: Column, fields: list[str]) -> Column:
     """Parse JSON text into a struct of the named fields, each kept as raw text.
 
     Reading every field as a string defers typing to :func:`as_float`,
-    :func:`as_whole_int32` and :func:`as_long`, which accept quoted numbers.
+    :func:`as_whole_double` and :func:`as_long`, which accept quoted numbers.
     Text that is not a well-formed object fills ``_corrupt_record``.
     """
     ddl = ", ".join(f"`{f}` STRING" for f in fields) + ", `_corrupt_record` STRING"
@@ -92,32 +92,16 @@ def is_finite(x: Column) -> Column:
     return ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
-def energy_or_zero(raw: Column) -> Column:
-    """Energy as a 32-bit float: absent or null reads as 0.0."""
-    return F.when(raw.isNull(), F.lit(0.0).cast("float")).otherwise(as_float(raw))
-
-
-def bad_energy(raw: Column) -> Column:
-    """True when energy is present but not a finite 32-bit float (NaN, infinite, not a number)."""
-    f = as_float(raw)
-    return raw.isNotNull() & (f.isNull() | ~is_finite(f))
-
-
 def as_whole_double(raw: Column) -> Column:
+    """Raw JSON number text as a double, for checking that an id is whole."""
     return unquote(raw).try_cast("double")
 
 
-def whole_int32_ok(raw: Column) -> Column:
-    """True when raw text is a whole number (``1`` or ``1.0``) in 32-bit signed range."""
-    d = as_whole_double(raw)
+def is_whole_int32(d: Column) -> Column:
+    """True when a double is a whole number (``1`` or ``1.0``) in 32-bit signed range."""
     return d.isNotNull() & (d == F.floor(d)) & d.between(F.lit(INT32_MIN), F.lit(INT32_MAX))
 
 
-def as_whole_int32(raw: Column) -> Column:
-    """Raw text as a 32-bit integer when :func:`whole_int32_ok`, else null."""
-    return F.when(whole_int32_ok(raw), as_whole_double(raw).cast("int"))
-
-
 def as_long(raw: Column) -> Column:
     """Raw number text as a 64-bit integer, accepting exponent forms; null otherwise."""
     u = unquote(raw)

@@ -80,9 +80,8 @@ def decode_payloads(envelope: DataFrame, spec: PayloadSpec) -> DataFrame:
     )
     energy = F.col("_energy")
 
-    def int_ok(name: str):
-        d = F.col(f"_num_{name}")
-        return d.isNotNull() & (d == F.floor(d)) & d.between(F.lit(wire.INT32_MIN), F.lit(wire.INT32_MAX))
+    def int_ok(name: str) -> Column:
+        return wire.is_whole_int32(F.col(f"_num_{name}"))
 
     reasons: list[Column] = [wire.shape_reject_reason(F.col("value"), F.col("_text"), p)]
     reasons.append(

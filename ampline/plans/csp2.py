@@ -9,7 +9,7 @@ makes backfills reproducible.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ampline.functions.units import utc_day_of_timestamp
@@ -31,7 +31,7 @@ def decode_csp2_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded_csp2(spark, data_dir).select(*decode.CSP2_COLUMNS)
 
 
-def enrich_csp2_feed(spark: SparkSession, data_dir: str, clock: F.Column | None = None) -> DataFrame:
+def enrich_csp2_feed(spark: SparkSession, data_dir: str, clock: Column | None = None) -> DataFrame:
     """Accepted CSP2 records with both ids mapped, as canonical transactions (timestamp = processing time)."""
     accepted = decode.accepted(decoded_csp2(spark, data_dir))
     return enrich_csp2(

@@ -7,7 +7,7 @@ sent against what reached the canonical stream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ampline.functions.units import utc_day_of_timestamp, wh_to_kwh
@@ -24,7 +24,7 @@ CSP1_TOPIC = "csp1_transactions"
 CSP2_TOPIC = "csp2_transactions"
 
 
-def canonical_transactions(spark: SparkSession, data_dir: str, clock: F.Column | None = None) -> DataFrame:
+def canonical_transactions(spark: SparkSession, data_dir: str, clock: Column | None = None) -> DataFrame:
     """UNION ALL of both normalisers' rows, tagged with the source topic; no payload deduplication."""
     csp1 = normalize_csp1(decode.accepted(decoded_csp1(spark, data_dir)))
     csp2 = enrich_csp2(

@@ -10,7 +10,7 @@ cheap, and cut at a fraction of all records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ampline.functions.units import utc_day
@@ -22,7 +22,7 @@ HLL_LG_K = 14
 PERCENTILE_ACCURACY = 10_000
 
 
-def approx_distinct(col: str) -> F.Column:
+def approx_distinct(col: str) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), HLL_LG_K))
 
 

@@ -8,7 +8,7 @@ the payload station; ids compare as exact text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ampline.functions.units import utc_day, utc_hour, utc_instant, utc_weekday
@@ -109,7 +109,7 @@ def customer_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def provider_of_key(col) -> F.Column:
+def provider_of_key(col: Column) -> Column:
     return F.when(col.startswith("CSP1:"), F.lit("csp1")).otherwise(F.lit("csp2"))
 
 
