@@ -26,9 +26,9 @@ from ampline.sources.archive import after_positions, next_positions, read_archiv
 POSITIONS_SCHEMA = "topic string, partition int, next_offset bigint"
 
 
-def _csp1_decoded_stream(stream: DataFrame) -> DataFrame:
+def _csp1_decoded_stream(stream: DataFrame, deduplicate: bool) -> DataFrame:
     decoded = decode.decode_payloads(stream, decode.CSP1_PAYLOAD)
-    return decoded.dropDuplicates(RECORD_ID)
+    return decoded.dropDuplicates(RECORD_ID) if deduplicate else decoded
 
 
 def _write_batch(out_dir: str):
@@ -43,10 +43,17 @@ def _write_batch(out_dir: str):
     return write
 
 
-def run_csp1_relay(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
-    """Start the relay; returns the query (finished when ``available_now``)."""
+def run_csp1_relay(
+    stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True, deduplicate: bool = True
+):
+    """Start the relay; returns the query (finished when ``available_now``).
+
+    ``deduplicate`` drops archive copies by record id, keeping seen ids in
+    state; a stream read from Kafka, which delivers each offset once, can
+    turn it off.
+    """
     writer = (
-        _csp1_decoded_stream(stream)
+        _csp1_decoded_stream(stream, deduplicate)
         .writeStream.foreachBatch(_write_batch(out_dir))
         .option("checkpointLocation", checkpoint)
     )

@@ -24,15 +24,22 @@ from ampline.sources.archive import read_archive_stream
 UPDATES_SCHEMA = "dimension string, entity_id string, transaction_count bigint, kwh_total double, batch_id bigint"
 
 
-def usage_updates(stream: DataFrame) -> DataFrame:
-    """Streaming totals of accepted canonical records, deduplicated by record id."""
+def usage_updates(stream: DataFrame, deduplicate: bool = True) -> DataFrame:
+    """Streaming totals of accepted canonical records.
+
+    With ``deduplicate`` (for archives, which may store a record twice) the
+    stream drops records whose id it has seen; that state grows with the
+    number of records. A Kafka topic delivers each offset once, so a stream
+    read from Kafka can turn it off.
+    """
     decoded = decode.decode_payloads(stream, decode.CANONICAL_PAYLOAD)
     records = (
         decoded.withColumn("key", F.make_valid_utf8(F.col("key").cast("string")))
         .where(F.col("reject_reason").isNull())
         .select(*RECORD_ID, "key", "charging_station_id", "kwh_charged")
-        .dropDuplicates(RECORD_ID)
     )
+    if deduplicate:
+        records = records.dropDuplicates(RECORD_ID)
     return totals.usage_totals(records)
 
 
@@ -45,10 +52,12 @@ def _write_updates(out_dir: str):
     return write
 
 
-def run_usage_totals(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
+def run_usage_totals(
+    stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True, deduplicate: bool = True
+):
     """Start the totals stream; returns the started query (already finished when ``available_now``)."""
     writer = (
-        usage_updates(stream)
+        usage_updates(stream, deduplicate)
         .writeStream.outputMode("update")
         .foreachBatch(_write_updates(out_dir))
         .option("checkpointLocation", checkpoint)

@@ -106,3 +106,13 @@ def test_totals_can_be_scanned_from_state(spark, sf001, scratch):
     got = stotals.totals_from_state(spark, chk)
     want = usage.usage_totals(spark, sf001)
     assert not same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+
+
+def test_totals_without_deduplication_count_copies(spark, sf001, scratch):
+    # Without record-id state, an archive's stored copies count again.
+    out, chk = f"{scratch}/out", f"{scratch}/chk"
+    stotals.run_usage_totals(read_archive_stream(spark, sf001, "transactions_feed"), out, chk, deduplicate=False)
+    got = stotals.latest_totals(stotals.read_updates(spark, out)).where("dimension = 'customer'").agg(F.sum("transaction_count")).first()[0]
+    deduped = usage.usage_totals(spark, sf001).where("dimension = 'customer'").agg(F.sum("transaction_count")).first()[0]
+    raw = pq.read_table(f"{sf001}/transactions_feed.parquet", columns=["offset"]).num_rows
+    assert deduped < got <= raw
