@@ -149,7 +149,7 @@ def partition_skew_report(
     )
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) for
+# The same results stated in SQL (DuckDB, tables registered as views under their names) for
 # the jobs above; the tests compare each job with it.
 
 _ALL_ARCHIVES_SQL = " UNION ALL ".join(f"SELECT * FROM {n}" for n in ARCHIVES)

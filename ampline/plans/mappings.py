@@ -155,7 +155,7 @@ def run_mapping_publisher(spark: SparkSession, data_dir: str, out_dir: str, mark
     return {k: v for k, v in new_marks.items() if v is not None}
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) for
+# The same results stated in SQL (DuckDB, tables registered as views under their names) for
 # the jobs above; the tests compare each job with it.
 
 _KEY_INT32_SQL = """CASE WHEN octet_length("key") = 4 THEN

@@ -1,4 +1,4 @@
-"""Brute-force reference implementations used by the tests.
+"""Brute-force implementations used by the tests.
 
 A small lenient JSON reader (unquoted and single-quoted names, NaN and
 Infinity, trailing text ignored) and per-record decoders written directly in

@@ -1,4 +1,4 @@
-"""Archive and mapping jobs against their reference SQL run in DuckDB."""
+"""Archive and mapping jobs against the same results stated in SQL, run in DuckDB."""
 
 from __future__ import annotations
 
@@ -47,7 +47,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, scale, job, sql):
+def test_job_matches_its_sql(spark, scale, job, sql):
     d = conftest.data_dir(scale)
     got = job(spark, d)
     want = duck(d).sql(sql)
