@@ -14,10 +14,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "ampline") -> SparkSession:
-    """A session configured as the jobs expect: UTC, AQE on, UI off."""
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "ampline", extra_conf: dict | None = None
+) -> SparkSession:
+    """A session configured as the jobs expect: UTC, AQE on, UI off; ``extra_conf`` adds settings."""
+    builder = SparkSession.builder
+    for k, v in (extra_conf or {}).items():
+        builder = builder.config(k, v)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.session.timeZone", "UTC")

@@ -124,3 +124,22 @@ def after_positions(df: DataFrame, positions: DataFrame | None) -> DataFrame:
 def next_positions(df: DataFrame) -> DataFrame:
     """Next position to read per topic partition: the largest offset plus one."""
     return df.groupBy("topic", "partition").agg((F.max("offset") + F.lit(1)).alias("next_offset"))
+
+
+def store_bucketed_archive(envelope: DataFrame, table: str, buckets: int, path: str | None = None) -> None:
+    """Store a topic archive as a table bucketed and sorted by ``(partition, offset)``.
+
+    Every later job that collapses archive copies groups on a superset of
+    these columns, so on a bucketed archive that step needs no shuffle: one
+    exchange at ingest replaces one exchange per job. ``path`` makes the
+    table external (its files live there).
+    """
+    writer = envelope.write.mode("overwrite").bucketBy(buckets, "partition", "offset").sortBy("partition", "offset")
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(table)
+
+
+def read_bucketed_archive(spark: SparkSession, table: str) -> DataFrame:
+    """A bucketed archive table in envelope form (not spread, which would undo the bucketing)."""
+    return spark.table(table).select(*[f.name for f in ENVELOPE.fields])

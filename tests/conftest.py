@@ -23,7 +23,12 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=8, app="ampline-tests")
+    session = build_session(
+        "local[4]",
+        shuffle_partitions=8,
+        app="ampline-tests",
+        extra_conf={"spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="ampline-test-warehouse-")},
+    )
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ampline-test-checkpoints-"))
     yield session

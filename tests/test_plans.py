@@ -55,3 +55,18 @@ def test_running_totals_windows_are_bounded_by_blocks(spark, sf001):
     for line in plan.splitlines():
         if "Window [count(1)" in line:
             assert "_block" in line.split("windowspecdefinition(")[1].split("ASC")[0]
+
+
+def test_bucketed_archive_collapses_copies_without_a_shuffle(spark, sf001, scratch):
+    from ampline.operators import decode, totals
+    from ampline.sources.archive import read_archive, read_bucketed_archive, store_bucketed_archive
+
+    store_bucketed_archive(read_archive(spark, sf001, "transactions_feed", spread=False), "transactions_bucketed", 8, f"{scratch}/t")
+    bucketed = totals.usage_totals(decode.canonical_usage(read_bucketed_archive(spark, "transactions_bucketed"), ["key", "charging_station_id", "kwh_charged"]))
+    plan = plan_of(bucketed)
+    # Only the exchange that combines partial totals remains.
+    assert plan.count("Exchange hashpartitioning") == 1, plan
+    got = sorted(tuple(r) for r in bucketed.collect())
+    want = sorted(tuple(r) for r in usage.usage_totals(spark, sf001).collect())
+    assert [g[:3] for g in got] == [w[:3] for w in want]
+    assert all(abs(g[3] - w[3]) <= 1e-9 * max(1.0, abs(w[3])) for g, w in zip(got, want))
