@@ -139,7 +139,7 @@ def run_mapping_publisher(spark: SparkSession, data_dir: str, out_dir: str, mark
     Marks are written only after both topics' records are written, so a
     failed run repeats from the old marks. Returns the marks now stored.
     """
-    marks = load_marks(marks_path)
+    marks = load_marks(spark, marks_path)
     rows = incremental_mapping_ingest(spark, data_dir, marks).persist()
     try:
         for _, _, table in MAPPINGS:
@@ -151,7 +151,7 @@ def run_mapping_publisher(spark: SparkSession, data_dir: str, out_dir: str, mark
         new_marks = {table: next_mark(rows.where(F.col("table_name") == table), marks.get(table)) for _, _, table in MAPPINGS}
     finally:
         rows.unpersist()
-    store_marks(marks_path, new_marks)
+    store_marks(spark, marks_path, new_marks)
     return {k: v for k, v in new_marks.items() if v is not None}
 
 

@@ -8,9 +8,7 @@ deletes are not seen (the behaviour of an incrementing-column copier).
 
 from __future__ import annotations
 
-import json
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,17 +49,29 @@ def next_mark(rows: DataFrame, old_mark: int | None) -> int | None:
     return old_mark if got is None else int(got)
 
 
-def load_marks(path: str) -> dict[str, int]:
-    """Stored marks per table from a small JSON file (empty when none was stored)."""
-    if not os.path.exists(path):
+MARKS_SCHEMA = "table_name string, mark bigint, run bigint"
+
+
+def load_marks(spark: SparkSession, path: str) -> dict[str, int]:
+    """Stored marks per table: the mark of each table's latest run (empty before the first)."""
+    try:
+        log = spark.read.schema(MARKS_SCHEMA).parquet(path)
+    except AnalysisException:
         return {}
-    with open(path, encoding="utf-8") as f:
-        return {k: int(v) for k, v in json.load(f).items()}
+    latest = log.groupBy("table_name").agg(F.max_by("mark", "run").alias("mark"))
+    return {r.table_name: int(r.mark) for r in latest.collect() if r.mark is not None}
 
 
-def store_marks(path: str, marks: dict[str, int | None]) -> None:
-    """Store marks atomically: write a new file, then rename it over the old one."""
-    tmp = f"{path}.tmp"
-    with open(tmp, "w", encoding="utf-8") as f:
-        json.dump({k: v for k, v in marks.items() if v is not None}, f)
-    os.replace(tmp, path)
+def store_marks(spark: SparkSession, path: str, marks: dict[str, int | None]) -> None:
+    """Append the new marks as the next run of the marks table on shared storage.
+
+    An append commits whole or not at all, so a failed store leaves the
+    previous marks in force; readers take each table's latest run.
+    """
+    try:
+        run = spark.read.schema(MARKS_SCHEMA).parquet(path).agg(F.max("run")).first()[0]
+    except AnalysisException:
+        run = None
+    next_run = 0 if run is None else int(run) + 1
+    rows = [(t, int(m), next_run) for t, m in marks.items() if m is not None]
+    spark.createDataFrame(rows, MARKS_SCHEMA).write.mode("append").parquet(path)

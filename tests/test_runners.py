@@ -66,7 +66,7 @@ def test_publish_dashboard_writes_table_and_text(spark, sf001, scratch):
 
 
 def test_mapping_publisher_stores_marks_after_write(spark, sf001, scratch):
-    marks_path = f"{scratch}/marks.json"
+    marks_path = f"{scratch}/marks"
     marks = mappings.run_mapping_publisher(spark, sf001, f"{scratch}/topics", marks_path)
     table = mappings.mapping_tables(spark, sf001)
     assert marks == {r.table_name: r.m for r in table.groupBy("table_name").agg(F.max("csp2_id").alias("m")).collect()}
