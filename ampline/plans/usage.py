@@ -260,3 +260,39 @@ def publish_dashboard(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     totals_table.write.mode("overwrite").parquet(f"{out_dir}/usage_totals")
     stored = spark.read.parquet(f"{out_dir}/usage_totals")
     write_text(metrics_text(stored).orderBy("line_no"), f"{out_dir}/metrics")
+
+
+def customer_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer (record key) and UTC day of the payload timestamp: transactions and kWh.
+
+    The per-customer counterpart of :func:`daily_usage_by_station`, the basis
+    of per-customer statements. Records with a null key or timestamp are left
+    out.
+    """
+    r = usage_records(spark, data_dir, "key", "timestamp", "kwh_charged").where(
+        F.col("key").isNotNull() & F.col("timestamp").isNotNull()
+    )
+    return r.groupBy(F.col("key").alias("customer"), utc_day(F.col("timestamp")).alias("day")).agg(
+        F.count(F.lit(1)).alias("transaction_count"), F.sum(F.col("kwh_charged").cast("double")).alias("kwh_total")
+    )
+
+
+def provider_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per provider and UTC day of the payload timestamp: transactions, kWh and distinct active customers.
+
+    The provider is ``csp1`` for record keys in the ``CSP1:`` namespace and
+    ``csp2`` otherwise; records with a null key or timestamp are left out.
+    Distinct customers are counted exactly: per provider and day they are
+    combined map-side before the shuffle.
+    """
+    r = usage_records(spark, data_dir, "key", "timestamp", "kwh_charged").where(
+        F.col("key").isNotNull() & F.col("timestamp").isNotNull()
+    )
+    per_customer = r.groupBy(
+        provider_of_key(F.col("key")).alias("provider"), utc_day(F.col("timestamp")).alias("day"), "key"
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("kwh_charged").cast("double")).alias("kwh"))
+    return per_customer.groupBy("provider", "day").agg(
+        F.sum("n").cast("bigint").alias("transaction_count"),
+        F.sum("kwh").alias("kwh_total"),
+        F.count(F.lit(1)).alias("active_customers"),
+    )

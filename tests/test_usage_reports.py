@@ -199,3 +199,21 @@ def test_sketches_within_bounds(spark, case):
             assert k in got and abs(got[k] - c) <= 0.001 * n
         if c < 0.009 * n:
             assert k not in got
+
+
+def test_customer_and_provider_daily(spark, case):
+    d, recs = case
+    per_customer = collections.defaultdict(lambda: [0, 0.0])
+    per_provider = collections.defaultdict(lambda: [0, 0.0, set()])
+    for r in recs:
+        if r["key"] is None or r["timestamp"] is None:
+            continue
+        day = day_of(r["timestamp"])
+        per_customer[(r["key"], day)][0] += 1
+        per_customer[(r["key"], day)][1] += r["kwh_charged"]
+        p = per_provider[("csp1" if r["key"].startswith("CSP1:") else "csp2", day)]
+        p[0] += 1
+        p[1] += r["kwh_charged"]
+        p[2].add(r["key"])
+    check(usage.customer_daily_usage(spark, d), [(k[0], k[1], v[0], v[1]) for k, v in per_customer.items()])
+    check(usage.provider_daily_usage(spark, d), [(k[0], k[1], v[0], v[1], len(v[2])) for k, v in per_provider.items()])
