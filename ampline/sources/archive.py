@@ -59,6 +59,14 @@ def read_archive_stream(
     return reader.parquet(data_dir.rstrip("/"))
 
 
+def read_archive_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming source over an archive stored as a folder of Parquet files, subfolders included."""
+    reader = spark.readStream.schema(ENVELOPE).option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder.rstrip("/"))
+
+
 def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str, **options: str) -> DataFrame:
     """A Kafka topic from its earliest offset, in envelope form (batch read)."""
     reader = (

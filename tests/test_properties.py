@@ -60,3 +60,24 @@ def test_accepted_plus_rejected_is_every_record(spark, payloads):
         else:
             assert r.reject_reason in wire.REJECT_REASONS
             assert r.customer_id is None and r.wh_charged is None
+
+
+keyed_rows = st.lists(
+    st.tuples(st.text(min_size=1, max_size=5), st.text(min_size=1, max_size=5), st.floats(width=32, min_value=-1e6, max_value=1e6)),
+    min_size=1,
+    max_size=40,
+)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(keyed_rows)
+def test_customer_and_station_totals_agree_without_null_keys(spark, data):
+    from ampline.operators.totals import usage_totals
+
+    df = spark.createDataFrame(data, "key string, charging_station_id string, kwh_charged float")
+    sums = {
+        r.dimension: (r.n, r.kwh)
+        for r in usage_totals(df).groupBy("dimension").agg(F.sum("transaction_count").alias("n"), F.sum("kwh_total").alias("kwh")).collect()
+    }
+    assert sums["customer"][0] == sums["charging_station"][0] == len(data)
+    assert math.isclose(sums["customer"][1], sums["charging_station"][1], rel_tol=1e-9, abs_tol=1e-6)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ampline.operators.metrics import metrics_text
 from ampline.plans import csp1, csp2, mappings, usage
-from ampline.sources.archive import read_archive_stream
+from ampline.sources.archive import read_archive_folder_stream, read_archive_stream
 from ampline.streaming import pipelines
 from test_streaming import split_archive
 
@@ -109,3 +109,32 @@ def test_batch_writers(spark, sf001, scratch):
     assert written.count() == providers.canonical_transactions(spark, sf001).count()
     # Every key lands in exactly one output file.
     assert written.groupBy("key").agg(F.countDistinct("part").alias("n")).where("n > 1").count() == 0
+
+
+def test_mapping_change_affects_only_later_batches(spark, scratch):
+    import datetime as dt
+    import struct
+
+    from envelopes import EPOCH, envelope_df, envelope_rows
+
+    def log(rows):
+        return [(struct.pack(">i", k), v.encode(), "m", 0, i, EPOCH - dt.timedelta(days=1), 0) for i, (k, v) in enumerate(rows)]
+
+    mapping_dir = f"{scratch}/mappings"
+    live = f"{scratch}/live"
+    os.makedirs(live)
+    stations = log([(1, "CST2:A")])
+    envelope_df(spark, stations).write.parquet(f"{mapping_dir}/station_map_log.parquet")
+    envelope_df(spark, log([(7, "old-id")])).write.mode("overwrite").parquet(f"{mapping_dir}/customer_map_log.parquet")
+    fact = '{"customer_id":7,"charging_station_id":1,"wh_charged":1000}'
+    envelope_df(spark, envelope_rows([fact], topic="c")).coalesce(1).write.parquet(f"{live}/batch-0")
+    out, chk = f"{scratch}/out", f"{scratch}/chk"
+    pipelines.run_csp2_enrichment(read_archive_folder_stream(spark, live), mapping_dir, out, chk)
+    # The mapping changes; a later fact sees the new value, the earlier one keeps the old.
+    envelope_df(spark, log([(7, "old-id"), (7, "new-id")])).write.mode("overwrite").parquet(f"{mapping_dir}/customer_map_log.parquet")
+    later = envelope_rows([fact], topic="c")
+    later = [(k, v, t, p, 1, ts, tt) for (k, v, t, p, _, ts, tt) in later]
+    envelope_df(spark, later).coalesce(1).write.parquet(f"{live}/batch-1")
+    pipelines.run_csp2_enrichment(read_archive_folder_stream(spark, live), mapping_dir, out, chk)
+    got = spark.read.option("recursiveFileLookup", "true").parquet(f"{out}/canonical")
+    assert sorted((r.source_offset, r.key.decode()) for r in got.collect()) == [(0, "old-id"), (1, "new-id")]
