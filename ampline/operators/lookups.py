@@ -90,22 +90,45 @@ def lookup(
     return joined.drop("_map_id").withColumnRenamed("_map_value", out_col)
 
 
-def validity_intervals(changes: DataFrame) -> DataFrame:
+# Length of the time blocks that split an id's changes for ordered windows.
+DEFAULT_BLOCK_MS = 86_400_000
+
+
+def validity_intervals(changes: DataFrame, block_ms: int = DEFAULT_BLOCK_MS) -> DataFrame:
     """Turn decoded changes into intervals ``csp2_id, valid_from, valid_to, our_id, is_delete``.
 
     Changes of an id are ordered by record time, then offset. Each holds from
     its own time until the next change's time (null: open-ended). Of several
     changes at the same instant only the last holds, as the earlier ones get
-    empty intervals. The window runs over changes only, whose count per id
-    is small next to the facts.
+    empty intervals.
+
+    The next change is found without gathering an id's whole history in one
+    task: changes are cut into time blocks of ``block_ms``; inside a block a
+    window gives the next change, and the last change of a block takes the
+    first time of the id's next non-empty block, from a table with one row
+    per id and block.
     """
-    w = Window.partitionBy("csp2_id").orderBy("record_time", "offset", "partition")
+    order = ("record_time", "offset", "partition")
+    blocked = changes.where(F.col("csp2_id").isNotNull()).select(
+        "csp2_id",
+        "record_time",
+        "offset",
+        "partition",
+        "our_id",
+        "is_delete",
+        F.floor(F.unix_millis(F.col("record_time")) / F.lit(block_ms)).alias("_block"),
+    )
+    starts = blocked.groupBy("csp2_id", "_block").agg(F.min("record_time").alias("_start"))
+    following = starts.select(
+        "csp2_id", "_block", F.lead("_start").over(Window.partitionBy("csp2_id").orderBy("_block")).alias("_next_start")
+    )
+    inside = Window.partitionBy("csp2_id", "_block").orderBy(*order)
     return (
-        changes.where(F.col("csp2_id").isNotNull())
+        blocked.join(following, ["csp2_id", "_block"])
         .select(
             "csp2_id",
             F.col("record_time").alias("valid_from"),
-            F.lead("record_time").over(w).alias("valid_to"),
+            F.coalesce(F.lead("record_time").over(inside), F.col("_next_start")).alias("valid_to"),
             "our_id",
             "is_delete",
         )

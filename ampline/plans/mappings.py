@@ -58,22 +58,58 @@ def mapping_table_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.join(live, "mapping", "left").select("mapping", F.coalesce("entries", F.lit(0)).alias("entries"))
 
 
-def mapping_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per mapped id: records, deletes, distinct values, value changes, first and last record time."""
+# Offsets per block when an id's records are compared in offset order.
+DEFAULT_BLOCK_OFFSETS = 1 << 20
+
+
+def mapping_change_history(spark: SparkSession, data_dir: str, block_offsets: int = DEFAULT_BLOCK_OFFSETS) -> DataFrame:
+    """Per mapped id: records, deletes, distinct values, value changes, first and last record time.
+
+    A value change is a record whose value differs from the previous
+    record's in offset order (a delete counts as a value). Records are cut
+    into offset blocks: changes inside a block come from a window bounded by
+    the block, and changes across block boundaries from the first and last
+    value of each block, so no id's whole history meets in one task.
+    """
+    ids = ["mapping", "csp2_id"]
     changes = all_mapping_changes(spark, data_dir).where(F.col("csp2_id").isNotNull())
-    w = Window.partitionBy("mapping", "csp2_id").orderBy("offset", "partition")
-    prev = F.lag(F.struct("our_id")).over(w)
-    with_change = changes.withColumn(
-        "_changed", F.when(prev.isNull(), F.lit(0)).when(~prev["our_id"].eqNullSafe(F.col("our_id")), F.lit(1)).otherwise(0)
+    blocked = changes.withColumn("_block", F.floor(F.col("offset") / F.lit(block_offsets)))
+    position = F.struct("offset", "partition")
+
+    inside = Window.partitionBy(*ids, "_block").orderBy("offset", "partition")
+    prev = F.lag(F.struct("our_id")).over(inside)
+    within = blocked.select(
+        *ids,
+        "_block",
+        F.when(prev.isNotNull() & ~prev["our_id"].eqNullSafe(F.col("our_id")), F.lit(1)).otherwise(F.lit(0)).alias("_changed"),
+    ).groupBy(*ids, "_block").agg(F.sum("_changed").alias("_within"))
+
+    ends = blocked.groupBy(*ids, "_block").agg(
+        F.min_by(F.struct("our_id"), position).alias("_first"), F.max_by(F.struct("our_id"), position).alias("_last")
     )
-    return with_change.groupBy("mapping", "csp2_id").agg(
+    before = F.lag("_last").over(Window.partitionBy(*ids).orderBy("_block"))
+    across = ends.select(
+        *ids,
+        "_block",
+        F.when(before.isNotNull() & ~before["our_id"].eqNullSafe(F.col("_first.our_id")), F.lit(1))
+        .otherwise(F.lit(0))
+        .alias("_across"),
+    )
+    value_changes = (
+        within.join(across, [*ids, "_block"])
+        .groupBy(*ids)
+        .agg((F.sum("_within") + F.sum("_across")).cast("bigint").alias("value_changes"))
+    )
+    summary = changes.groupBy(*ids).agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("is_delete"), F.lit(1))).alias("deletes"),
         F.count_distinct("our_id").alias("distinct_values"),
-        F.sum("_changed").cast("bigint").alias("value_changes"),
         F.min("record_time").alias("first_time"),
         F.max("record_time").alias("last_time"),
     )
+    return summary.join(value_changes, ids).select(
+        *ids, "records", "deletes", "distinct_values", "value_changes", "first_time", "last_time"
+    )
 
 
 def mapping_tables(spark: SparkSession, data_dir: str) -> DataFrame:

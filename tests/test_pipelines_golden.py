@@ -203,3 +203,48 @@ def test_publish_mapping_tables_round_trip(spark, sf001):
     got = sorted((r.topic, r.csp2_id, r.our_id) for r in decoded.collect())
     want = sorted(("csp2_" + r.table_name, r.csp2_id, r.our_id) for r in table.collect())
     assert got == want
+
+
+def brute_as_of(sf001):
+    """Each accepted CSP2 fact with a customer id, resolved by scanning its id's changes."""
+    import collections
+
+    import pyarrow.parquet as pq
+
+    import brute
+
+    changes = collections.defaultdict(list)
+    seen = set()
+    for r in pq.read_table(f"{sf001}/customer_map_log.parquet").to_pylist():
+        k = brute.int32_key(r["key"])
+        if k is None or (r["partition"], r["offset"]) in seen:
+            continue
+        seen.add((r["partition"], r["offset"]))
+        changes[k].append((r["timestamp"], r["offset"], r["partition"], None if r["value"] is None else r["value"].decode("utf-8", "replace")))
+    out, seen = {}, set()
+    for r in pq.read_table(f"{sf001}/csp2_feed.parquet").to_pylist():
+        if (r["partition"], r["offset"]) in seen:
+            continue
+        seen.add((r["partition"], r["offset"]))
+        d = brute.decode_csp2(r["value"])
+        if d["reject_reason"] is not None or d["customer_id"] is None:
+            continue
+        past = [c for c in changes.get(d["customer_id"], []) if c[0] <= r["timestamp"]]
+        if not past:
+            continue
+        value = max(past)[3]
+        if value is not None:
+            out[(r["partition"], r["offset"])] = value
+    return out
+
+
+def test_as_of_replay_matches_brute_force_with_small_blocks(spark, sf001):
+    from ampline.operators import lookups as lk
+
+    want = brute_as_of(sf001)
+    got = {(r.partition, r.offset): r.customer_id for r in csp2.lookup_as_of_replay(spark, sf001).collect()}
+    assert got == want
+    changes = mappings.mapping_changes(spark, sf001, "customer", distinct=False)
+    small = lk.validity_intervals(changes, block_ms=3_600_000)
+    whole = lk.validity_intervals(changes, block_ms=10**15)
+    assert sorted(tuple(r) for r in small.collect()) == sorted(tuple(r) for r in whole.collect())

@@ -54,3 +54,10 @@ def test_job_matches_its_sql(spark, scale, job, sql):
     assert [c.lower() for c in want.columns] == [c.lower() for c in got.columns]
     diffs = same_rows([tuple(r) for r in got.collect()], want.fetchall())
     assert not diffs, diffs[:3]
+
+
+def test_change_history_with_small_blocks_matches_sql(spark, sf001):
+    got = mappings.mapping_change_history(spark, sf001, block_offsets=3)
+    want = duck(sf001).sql(mappings.MAPPING_CHANGE_HISTORY_SQL)
+    diffs = same_rows([tuple(r) for r in got.collect()], want.fetchall())
+    assert not diffs, diffs[:3]
