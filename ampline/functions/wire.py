@@ -61,9 +61,26 @@ def parse_object(text: Column, fields: list[str]) -> Column:
     return F.from_json(text, ddl, JSON_OPTIONS)
 
 
-def shape_reject_reason(value: Column, text: Column, parsed: Column) -> Column:
-    """Why a payload is not a usable JSON object, or null when it is one."""
+def parse_typed(text: Column, fields: list[tuple[str, str]]) -> Column:
+    """Parse JSON text with typed fields, ``(name, sql type)``; anything off-type fills ``_corrupt_record``.
+
+    This is the fast path for well-typed payloads. Payloads it flags (quoted
+    numbers, ``1.0``-style longs, malformed text) are parsed again with
+    :func:`parse_object`.
+    """
+    ddl = ", ".join(f"`{f}` {t}" for f, t in fields) + ", `_corrupt_record` STRING"
+    return F.from_json(text, ddl, JSON_OPTIONS)
+
+
+def shape_reject_reason(value: Column, text: Column, parsed: Column, typed_ok: Column | None = None) -> Column:
+    """Why a payload is not a usable JSON object, or null when it is one.
+
+    ``parsed`` is the all-string parse; ``typed_ok`` marks payloads the typed
+    fast path already read as an object.
+    """
     parsed_ok = parsed.isNotNull() & parsed["_corrupt_record"].isNull()
+    if typed_ok is not None:
+        parsed_ok = typed_ok | parsed_ok
     head = F.regexp_extract(text, r"^\s*(.)", 1)
     array_ok = F.from_json(text, "ARRAY<STRING>", _ARRAY_OPTIONS).isNotNull()
     return (
@@ -83,9 +100,14 @@ def unquote(raw: Column) -> Column:
     return F.when(quoted, raw.substr(F.lit(2), F.length(raw) - F.lit(2))).otherwise(raw)
 
 
+def to_float(d: Column) -> Column:
+    """A double narrowed to a 32-bit float (out-of-range values become infinite or null)."""
+    return d.try_cast("float")
+
+
 def as_float(raw: Column) -> Column:
-    """Raw JSON number text as a 32-bit float; null when it is not a number."""
-    return unquote(raw).try_cast("float")
+    """Raw JSON number text as a 32-bit float, read as a double and then narrowed; null when not a number."""
+    return to_float(unquote(raw).try_cast("double"))
 
 
 def is_finite(x: Column) -> Column:

@@ -67,41 +67,67 @@ def decode_payloads(envelope: DataFrame, spec: PayloadSpec) -> DataFrame:
         "value",
         wire.utf8_text(F.col("value")).alias("_text"),
     )
-    parsed = base.withColumn("_p", wire.parse_object(F.col("_text"), spec.fields))
+    # Fast path: numbers read as numbers. Only payloads it flags are parsed
+    # again with every field as text, which accepts quoted numbers and
+    # classifies malformed input.
+    typed_fields = [
+        *[(name, "STRING") for name in spec.text_fields],
+        *[(name, "DOUBLE") for name in spec.int32_fields],
+        *[(name, "BIGINT") for name in spec.long_fields],
+        (spec.energy_field, "DOUBLE"),
+    ]
+    typed = base.withColumn("_t", wire.parse_typed(F.col("_text"), typed_fields))
+    t = F.col("_t")
+    fast = t.isNotNull() & t["_corrupt_record"].isNull()
+    parsed = typed.withColumn("_fast", fast).withColumn(
+        "_p", F.when(~F.col("_fast"), wire.parse_object(F.col("_text"), spec.fields))
+    )
+    fast = F.col("_fast")
     p = F.col("_p")
 
+    def field(name: str) -> Column:
+        return F.when(fast, t[name]).otherwise(p[name])
+
+    def present(name: str) -> Column:
+        return F.when(fast, t[name].isNotNull()).otherwise(p[name].isNotNull())
+
     # Each raw field is converted once; validation and output share the result.
-    energy_raw = p[spec.energy_field]
     candidates = parsed.select(
         "*",
-        wire.as_float(energy_raw).alias("_energy"),
-        *[wire.as_whole_double(p[name]).alias(f"_num_{name}") for name in spec.int32_fields],
-        *[wire.as_long(p[name]).alias(f"_long_{name}") for name in spec.long_fields],
+        F.when(fast, wire.to_float(t[spec.energy_field])).otherwise(wire.as_float(p[spec.energy_field])).alias("_energy"),
+        present(spec.energy_field).alias("_energy_present"),
+        *[
+            F.when(fast, t[name]).otherwise(wire.as_whole_double(p[name])).alias(f"_num_{name}")
+            for name in spec.int32_fields
+        ],
+        *[F.when(fast, t[name]).otherwise(wire.as_long(p[name])).alias(f"_long_{name}") for name in spec.long_fields],
+        *[present(name).alias(f"_present_{name}") for name in spec.int32_fields],
+        *[field(name).alias(f"_text_{name}") for name in spec.text_fields],
     )
     energy = F.col("_energy")
 
     def int_ok(name: str) -> Column:
         return wire.is_whole_int32(F.col(f"_num_{name}"))
 
-    reasons: list[Column] = [wire.shape_reject_reason(F.col("value"), F.col("_text"), p)]
+    reasons: list[Column] = [wire.shape_reject_reason(F.col("value"), F.col("_text"), p, fast)]
     reasons.append(
-        F.when(energy_raw.isNotNull() & (energy.isNull() | ~wire.is_finite(energy)), F.lit("non_finite_energy"))
+        F.when(F.col("_energy_present") & (energy.isNull() | ~wire.is_finite(energy)), F.lit("non_finite_energy"))
     )
     if spec.int32_fields:
         bad_id = F.lit(False)
         for name in spec.int32_fields:
-            bad_id = bad_id | (p[name].isNotNull() & ~int_ok(name))
+            bad_id = bad_id | (F.col(f"_present_{name}") & ~int_ok(name))
         reasons.append(F.when(bad_id, F.lit("bad_id")))
     reason = F.coalesce(*reasons)
 
-    typed: list[tuple[str, Column]] = []
+    out: list[tuple[str, Column]] = []
     for name in spec.text_fields:
-        typed.append((name, p[name]))
+        out.append((name, F.col(f"_text_{name}")))
     for name in spec.int32_fields:
-        typed.append((name, F.when(int_ok(name), F.col(f"_num_{name}").cast("int"))))
+        out.append((name, F.when(int_ok(name), F.col(f"_num_{name}").cast("int"))))
     for name in spec.long_fields:
-        typed.append((name, F.col(f"_long_{name}")))
-    typed.append((spec.energy_field, F.when(energy_raw.isNull(), F.lit(0.0).cast("float")).otherwise(energy)))
+        out.append((name, F.col(f"_long_{name}")))
+    out.append((spec.energy_field, F.when(~F.col("_energy_present"), F.lit(0.0).cast("float")).otherwise(energy)))
 
     # The reason gets its own projection, so every typed field tests the
     # computed value instead of repeating the validation.
@@ -110,7 +136,7 @@ def decode_payloads(envelope: DataFrame, spec: PayloadSpec) -> DataFrame:
     # The decoded fields leave through a one-row generator. Filters on them
     # (accepted rows, non-null ids) then stay above this point instead of
     # being pushed below it, where they would repeat the JSON parse.
-    decoded = F.struct(*[F.when(ok, expr).alias(name) for name, expr in typed], F.col("_reason").alias("reject_reason"))
+    decoded = F.struct(*[F.when(ok, expr).alias(name) for name, expr in out], F.col("_reason").alias("reject_reason"))
     return with_reason.select(
         "topic",
         "partition",

@@ -122,5 +122,7 @@ def test_accepted_plus_rejected_equal_records(spark, sf001):
 
 def test_parse_runs_once_per_row(spark, sf001):
     plan = decode.canonical_usage(read_archive(spark, sf001, "transactions_feed"))._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("from_json(StructField") == 1, plan
+    # One typed parse for every row; the all-text parse only for rows it flags.
+    assert plan.count("from_json(StructField") == 2, plan
+    assert plan.count("THEN from_json(StructField") == 1, plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
