@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ampline.functions.units import utc_day_of_timestamp
-from ampline.session import checkpoint_root
+from ampline.session import materialize
 from ampline.sources.archive import distinct_records, next_positions, read_archive
 
 # Every topic archive of the pipeline.
@@ -111,9 +111,8 @@ def late_record_audit(spark: SparkSession, data_dir: str, block_offsets: int = D
         ]
     )
     # The records feed both the block maxima and the in-block windows;
-    # checkpointing them to shared storage reads the archives once.
-    checkpoint_root(spark)
-    late = lateness(records.checkpoint(eager=True), block_offsets)
+    # writing them once to shared storage reads the archives once.
+    late = lateness(materialize(records, "late-record-rows"), block_offsets)
     return late.groupBy("topic", utc_day_of_timestamp(F.col("record_time")).alias("day")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("lateness_ms") > 0, F.lit(1))).alias("late_records"),

@@ -15,7 +15,7 @@ from ampline.functions.units import utc_day, utc_hour, utc_instant, utc_weekday
 from ampline.functions.wire import json_bytes, utf8_bytes
 from ampline.operators import decode, totals
 from ampline.operators.metrics import metrics_text
-from ampline.session import checkpoint_root, scratch_path
+from ampline.session import materialize, scratch_path
 from ampline.sources.archive import read_archive
 from ampline.sources.sinks import write_text
 from ampline.streaming.store import TotalsStore
@@ -206,9 +206,8 @@ def running_totals_replay(
         "dimension", "entity_id", "partition", "offset", "kwh_charged"
     )
     # The rows feed both the block prefix table and the in-block windows;
-    # checkpointing them to shared storage decodes the archive once.
-    checkpoint_root(spark)
-    rows = rows.checkpoint(eager=True)
+    # writing them once to shared storage decodes the archive once.
+    rows = materialize(rows, "running-totals-rows")
     running = totals.running_totals(rows, ["dimension", "entity_id"], block_offsets=block_offsets)
     return running.select("dimension", "entity_id", "partition", "offset", "running_count", "running_kwh")
 
