@@ -39,10 +39,13 @@ def spread_scan(df: DataFrame) -> DataFrame:
     A large archive has more splits than cores and is returned unchanged, so
     no shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(2 * cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the scan as it is.
+        return df
+    return df.repartition(2 * cores) if splits < cores else df
 
 
 def read_archive_stream(
