@@ -88,8 +88,8 @@ def hourly_usage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.withColumn("avg_kwh", F.col("kwh_total") / F.col("transaction_count"))
 
 
-# Period a dashboard shows by default: February 2026, UTC.
-DEFAULT_PERIOD = ("2026-02-01T00:00:00Z", "2026-03-01T00:00:00Z")
+# Period shown by default: the 84 days from 2026-01-05 to 2026-03-29 inclusive, UTC.
+DEFAULT_PERIOD = ("2026-01-05T00:00:00Z", "2026-03-30T00:00:00Z")
 
 
 def usage_in_period(
