@@ -217,3 +217,19 @@ def test_customer_and_provider_daily(spark, case):
         p[2].add(r["key"])
     check(usage.customer_daily_usage(spark, d), [(k[0], k[1], v[0], v[1]) for k, v in per_customer.items()])
     check(usage.provider_daily_usage(spark, d), [(k[0], k[1], v[0], v[1], len(v[2])) for k, v in per_provider.items()])
+
+
+def test_usage_in_period(spark, case):
+    d, recs = case
+    start = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+    end = dt.datetime(2026, 2, 15, tzinfo=dt.timezone.utc)
+    agg = collections.defaultdict(lambda: [0, 0.0])
+    for r in recs:
+        if not (start <= r["record_time"] < end):
+            continue
+        for dim, ent in (("customer", r["key"]), ("charging_station", r["charging_station_id"])):
+            if ent is not None:
+                agg[(dim, ent)][0] += 1
+                agg[(dim, ent)][1] += r["kwh_charged"]
+    got = usage.usage_in_period(spark, d, "2026-02-01T00:00:00Z", "2026-02-15T00:00:00Z")
+    check(got, [(k[0], k[1], v[0], v[1]) for k, v in agg.items()])
