@@ -22,6 +22,11 @@ from ampline.streaming.store import TotalsStore
 
 TRANSACTIONS = "transactions_feed"
 
+# Decoded columns that the reports read, by what they group on.
+CUSTOMER_KWH = ("key", "kwh_charged")
+STATION_KWH = ("charging_station_id", "kwh_charged")
+BOTH_KWH = ("key", "charging_station_id", "kwh_charged")
+
 
 def usage_records(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Accepted canonical records of the transactions archive, one row per record.
@@ -34,36 +39,40 @@ def usage_records(spark: SparkSession, data_dir: str, *columns: str) -> DataFram
 
 def count_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time transaction count per record key; null keys left out."""
-    t = totals.totals_by(usage_records(spark, data_dir, "key", "kwh_charged"), "key", "customer")
+    t = totals.totals_by(usage_records(spark, data_dir, *CUSTOMER_KWH), "key", "customer")
     return t.select("customer", "transaction_count")
 
 
 def count_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time transaction count per payload station; records without one left out."""
-    t = totals.totals_by(usage_records(spark, data_dir, "charging_station_id", "kwh_charged"), "charging_station_id", "charging_station")
+    records = usage_records(spark, data_dir, *STATION_KWH)
+    t = totals.totals_by(records, "charging_station_id", "charging_station")
     return t.select("charging_station", "transaction_count")
 
 
 def kwh_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time kWh per record key, summed as double."""
-    t = totals.totals_by(usage_records(spark, data_dir, "key", "kwh_charged"), "key", "customer")
+    t = totals.totals_by(usage_records(spark, data_dir, *CUSTOMER_KWH), "key", "customer")
     return t.select("customer", "kwh_total")
 
 
 def kwh_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time kWh per payload station, summed as double."""
-    t = totals.totals_by(usage_records(spark, data_dir, "charging_station_id", "kwh_charged"), "charging_station_id", "charging_station")
+    records = usage_records(spark, data_dir, *STATION_KWH)
+    t = totals.totals_by(records, "charging_station_id", "charging_station")
     return t.select("charging_station", "kwh_total")
 
 
 def usage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's four stores in one table: count and kWh per customer and per station."""
-    return totals.usage_totals(usage_records(spark, data_dir, "key", "charging_station_id", "kwh_charged"))
+    return totals.usage_totals(usage_records(spark, data_dir, *BOTH_KWH))
 
 
 def customer_station_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and kWh per (customer, station) pair with both present."""
-    r = usage_records(spark, data_dir, "key", "charging_station_id", "kwh_charged").where(F.col("key").isNotNull() & F.col("charging_station_id").isNotNull())
+    r = usage_records(spark, data_dir, *BOTH_KWH).where(
+        F.col("key").isNotNull() & F.col("charging_station_id").isNotNull()
+    )
     return r.groupBy(F.col("key").alias("customer"), F.col("charging_station_id").alias("charging_station")).agg(
         F.count(F.lit(1)).alias("transaction_count"), F.sum(F.col("kwh_charged").cast("double")).alias("kwh_total")
     )
@@ -130,21 +139,22 @@ def _ranked(df: DataFrame, order: list, k: int) -> DataFrame:
 
 def top_customers_by_kwh(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` customers with the most kWh; ties by customer in code-point order."""
-    t = totals.totals_by(usage_records(spark, data_dir, "key", "kwh_charged"), "key", "customer")
+    t = totals.totals_by(usage_records(spark, data_dir, *CUSTOMER_KWH), "key", "customer")
     ranked = _ranked(t, [F.col("kwh_total").desc(), F.col("customer").asc()], k)
     return ranked.select("rank", "customer", "kwh_total", "transaction_count")
 
 
 def top_stations_by_count(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
     """The ``k`` busiest stations by transaction count; ties by station in code-point order."""
-    t = totals.totals_by(usage_records(spark, data_dir, "charging_station_id", "kwh_charged"), "charging_station_id", "charging_station")
+    records = usage_records(spark, data_dir, *STATION_KWH)
+    t = totals.totals_by(records, "charging_station_id", "charging_station")
     ranked = _ranked(t, [F.col("transaction_count").desc(), F.col("charging_station").asc()], k)
     return ranked.select("rank", "charging_station", "transaction_count", "kwh_total")
 
 
 def station_session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station: count, min, max, mean and sample standard deviation of kWh per transaction."""
-    r = usage_records(spark, data_dir, "charging_station_id", "kwh_charged").where(F.col("charging_station_id").isNotNull())
+    r = usage_records(spark, data_dir, *STATION_KWH).where(F.col("charging_station_id").isNotNull())
     kwh = F.col("kwh_charged").cast("double")
     return r.groupBy(F.col("charging_station_id").alias("charging_station")).agg(
         F.count(F.lit(1)).alias("transaction_count"),
@@ -157,7 +167,9 @@ def station_session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provider_share_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and provider: count, kWh and the provider's share of the station's kWh."""
-    r = usage_records(spark, data_dir, "charging_station_id", "customer_id", "kwh_charged").where(F.col("charging_station_id").isNotNull())
+    r = usage_records(spark, data_dir, "charging_station_id", "customer_id", "kwh_charged").where(
+        F.col("charging_station_id").isNotNull()
+    )
     provider = F.when(F.col("customer_id").startswith("CSP1:"), F.lit("csp1")).otherwise(F.lit("csp2"))
     agg = r.groupBy(F.col("charging_station_id").alias("charging_station"), provider.alias("provider")).agg(
         F.count(F.lit(1)).alias("transaction_count"), F.sum(F.col("kwh_charged").cast("double")).alias("kwh_total")
@@ -171,25 +183,23 @@ def null_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records a totals dimension skips for a null group key, and their kWh; plus literal ``CSP1:null`` customers."""
     r = usage_records(spark, data_dir, "key", "charging_station_id", "customer_id", "kwh_charged")
     kwh = F.col("kwh_charged").cast("double")
-
-    def counted(cond):
-        return (
-            F.count(F.when(cond, F.lit(1))),
-            F.coalesce(F.sum(F.when(cond, kwh)), F.lit(0.0)),
-        )
-
-    c_n, c_k = counted(F.col("key").isNull())
-    s_n, s_k = counted(F.col("charging_station_id").isNull())
-    l_n, l_k = counted(F.col("customer_id") == F.lit("CSP1:null"))
-    one = r.agg(
-        c_n.alias("c_n"), c_k.alias("c_k"), s_n.alias("s_n"), s_k.alias("s_k"), l_n.alias("l_n"), l_k.alias("l_k")
-    )
+    cases = [
+        ("customer", F.col("key").isNull()),
+        ("charging_station", F.col("charging_station_id").isNull()),
+        ("customer_literal_null", F.col("customer_id") == F.lit("CSP1:null")),
+    ]
+    # One pass counts all three cases; the single result row is then unpivoted.
+    sums = []
+    for i, (_, cond) in enumerate(cases):
+        sums.append(F.count(F.when(cond, F.lit(1))).alias(f"_n{i}"))
+        sums.append(F.coalesce(F.sum(F.when(cond, kwh)), F.lit(0.0)).alias(f"_kwh{i}"))
     rows = F.array(
-        F.struct(F.lit("customer").alias("dimension"), F.col("c_n").alias("skipped"), F.col("c_k").alias("skipped_kwh")),
-        F.struct(F.lit("charging_station").alias("dimension"), F.col("s_n").alias("skipped"), F.col("s_k").alias("skipped_kwh")),
-        F.struct(F.lit("customer_literal_null").alias("dimension"), F.col("l_n").alias("skipped"), F.col("l_k").alias("skipped_kwh")),
+        *[
+            F.struct(F.lit(name).alias("dimension"), F.col(f"_n{i}").alias("skipped"), F.col(f"_kwh{i}").alias("skipped_kwh"))
+            for i, (name, _) in enumerate(cases)
+        ]
     )
-    return one.select(F.inline(rows))
+    return r.agg(*sums).select(F.inline(rows))
 
 
 def key_payload_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +212,7 @@ def running_totals_replay(
     spark: SparkSession, data_dir: str, block_offsets: int = totals.DEFAULT_BLOCK_OFFSETS
 ) -> DataFrame:
     """Each record's new running count and kWh for its customer and for its station, in (partition, offset) order."""
-    rows = totals.entity_rows(usage_records(spark, data_dir, "key", "charging_station_id", "kwh_charged")).select(
+    rows = totals.entity_rows(usage_records(spark, data_dir, *BOTH_KWH)).select(
         "dimension", "entity_id", "partition", "offset", "kwh_charged"
     )
     # The rows feed both the block prefix table and the in-block windows;
@@ -230,14 +240,16 @@ def encode_transactions_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usage_dashboard_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usage totals rendered as counter metrics text, one numbered line per row."""
-    return metrics_text(totals.usage_totals(usage_records(spark, data_dir, "key", "charging_station_id", "kwh_charged")))
+    return metrics_text(totals.usage_totals(usage_records(spark, data_dir, *BOTH_KWH)))
 
 
 # Cut between stored history and the new batch when merging totals: mid-period.
 DEFAULT_UPSERT_CUT = "2026-02-16T00:00:00Z"
 
 
-def totals_upsert(spark: SparkSession, data_dir: str, cut: str = DEFAULT_UPSERT_CUT, store_dir: str | None = None) -> DataFrame:
+def totals_upsert(
+    spark: SparkSession, data_dir: str, cut: str = DEFAULT_UPSERT_CUT, store_dir: str | None = None
+) -> DataFrame:
     """Totals over records before ``cut``, stored, then merged with the batch at or after ``cut``.
 
     The batch is merged twice under the same id to show that a retry adds
@@ -255,7 +267,7 @@ def totals_upsert(spark: SparkSession, data_dir: str, cut: str = DEFAULT_UPSERT_
 
 def publish_dashboard(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the usage totals as a table and the metrics text as a file below ``out_dir``."""
-    totals_table = totals.usage_totals(usage_records(spark, data_dir, "key", "charging_station_id", "kwh_charged"))
+    totals_table = totals.usage_totals(usage_records(spark, data_dir, *BOTH_KWH))
     totals_table.write.mode("overwrite").parquet(f"{out_dir}/usage_totals")
     stored = spark.read.parquet(f"{out_dir}/usage_totals")
     write_text(metrics_text(stored).orderBy("line_no"), f"{out_dir}/metrics")
