@@ -70,3 +70,29 @@ def test_bucketed_archive_collapses_copies_without_a_shuffle(spark, sf001, scrat
     want = sorted(tuple(r) for r in usage.usage_totals(spark, sf001).collect())
     assert [g[:3] for g in got] == [w[:3] for w in want]
     assert all(abs(g[3] - w[3]) <= 1e-9 * max(1.0, abs(w[3])) for g, w in zip(got, want))
+
+
+def test_lookup_falls_back_to_a_shuffle_join_beyond_the_bound(spark, sf001):
+    from ampline.operators import decode, lookups
+    from ampline.plans.mappings import current_mapping, mapping_changes
+    from ampline.sources.archive import read_archive
+
+    # Automatic broadcasting is switched off so the fallback path runs.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        facts = decode.accepted(decode.decode_csp2(read_archive(spark, sf001, "csp2_feed")))
+        mapping = current_mapping(spark, sf001, "customer")
+        small = lookups.lookup(facts, mapping, "customer_id", "resolved")
+        large = lookups.lookup(facts, mapping, "customer_id", "resolved", max_broadcast_rows=0)
+        assert "BroadcastHashJoin" in plan_of(small)
+        assert "SortMergeJoin" in plan_of(large) and "BroadcastHashJoin" not in plan_of(large)
+        cols = ["partition", "offset", "resolved"]
+        assert sorted(tuple(r) for r in small.select(*cols).collect()) == sorted(tuple(r) for r in large.select(*cols).collect())
+        intervals = lookups.validity_intervals(mapping_changes(spark, sf001, "customer", distinct=False))
+        a = lookups.lookup_as_of(facts, intervals, "customer_id", "record_time", "resolved")
+        b = lookups.lookup_as_of(facts, intervals, "customer_id", "record_time", "resolved", max_broadcast_rows=0)
+        assert sorted(tuple(r) for r in a.select(*cols).collect()) == sorted(tuple(r) for r in b.select(*cols).collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
