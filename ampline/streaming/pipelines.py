@@ -15,6 +15,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,25 +39,55 @@ def _finish(writer, available_now: bool):
     return query
 
 
+MappingSource = Callable[[SparkSession], tuple[DataFrame, DataFrame]]
+
+
+def mappings_from_changelogs(data_dir: str) -> MappingSource:
+    """Current mappings reduced from the changelog archives in ``data_dir`` (cost grows with the changelogs)."""
+
+    def load(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+        return current_mapping(spark, data_dir, "customer"), current_mapping(spark, data_dir, "station")
+
+    return load
+
+
+def mappings_from_live_tables(customer_dir: str, station_dir: str) -> MappingSource:
+    """Current mappings read from the compacted tables that :func:`run_live_mapping` keeps."""
+
+    def load(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+        return (
+            read_live_mapping(spark, customer_dir).select("csp2_id", "our_id"),
+            read_live_mapping(spark, station_dir).select("csp2_id", "our_id"),
+        )
+
+    return load
+
+
 def run_csp2_enrichment(
-    stream: DataFrame, mapping_dir: str, out_dir: str, checkpoint: str, available_now: bool = True
+    stream: DataFrame,
+    mappings: str | MappingSource,
+    out_dir: str,
+    checkpoint: str,
+    available_now: bool = True,
 ):
-    """Enrich a CSP2 topic stream; mappings are rebuilt from ``mapping_dir`` in every micro-batch.
-
-    Writes ``canonical/batch=<id>`` (topic records keyed by customer, with
-    lineage columns) and ``quarantine/batch=<id>``.
+    """Enrich a CSP2 topic stream against the mappings current at each micro-batch.
+
+    ``mappings`` loads ``(customer, station)`` tables of ``csp2_id, our_id``
+    once per batch; a folder name means the changelog archives in it. With
+    :func:`mappings_from_live_tables` each batch reads the compacted tables
+    instead, so its cost does not grow with the changelogs. Writes
+    ``canonical/batch=<id>`` (topic records keyed by customer, with lineage
+    columns) and ``quarantine/batch=<id>``.
     """
+    load = mappings_from_changelogs(mappings) if isinstance(mappings, str) else mappings
     decoded = decode.decode_payloads(stream, decode.CSP2_PAYLOAD).dropDuplicates(RECORD_ID)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.persist()
         try:
-            rows = enrich_csp2(
-                decode.accepted(batch),
-                current_mapping(spark, mapping_dir, "customer"),
-                current_mapping(spark, mapping_dir, "station"),
-            )
+            customers, stations = load(spark)
+            rows = enrich_csp2(decode.accepted(batch), customers, stations)
             records = canonical_records(rows.withColumn("source_topic", F.lit("csp2_transactions")))
             records.write.mode("overwrite").parquet(f"{out_dir}/canonical/batch={batch_id}")
             decode.quarantine_rows(batch).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")

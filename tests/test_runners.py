@@ -138,3 +138,15 @@ def test_mapping_change_affects_only_later_batches(spark, scratch):
     pipelines.run_csp2_enrichment(read_archive_folder_stream(spark, live), mapping_dir, out, chk)
     got = spark.read.option("recursiveFileLookup", "true").parquet(f"{out}/canonical")
     assert sorted((r.source_offset, r.key.decode()) for r in got.collect()) == [(0, "old-id"), (1, "new-id")]
+
+
+def test_enrichment_reads_live_mapping_tables(spark, sf001, scratch):
+    for mapping, log in (("customer", "customer_map_log"), ("station", "station_map_log")):
+        pipelines.run_live_mapping(
+            read_archive_stream(spark, sf001, log), mapping, f"{scratch}/{mapping}", f"{scratch}/{mapping}-chk"
+        )
+    source = pipelines.mappings_from_live_tables(f"{scratch}/customer", f"{scratch}/station")
+    out, chk = f"{scratch}/out", f"{scratch}/chk"
+    pipelines.run_csp2_enrichment(read_archive_stream(spark, sf001, "csp2_feed"), source, out, chk)
+    got = spark.read.option("recursiveFileLookup", "true").parquet(f"{out}/canonical")
+    assert got.count() == csp2.enrich_csp2_feed(spark, sf001).count()
