@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ampline.functions.units import utc_day_of_timestamp
 from ampline.session import materialize
-from ampline.sources.archive import distinct_records, next_positions, read_archive
+from ampline.sources.archive import after_positions, distinct_records, next_positions, read_archive
 
 # Every topic archive of the pipeline.
 ARCHIVES = ["csp1_feed", "csp2_feed", "transactions_feed", "customer_map_log", "station_map_log"]
@@ -27,16 +27,25 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def scan_records(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One archive, one row per record: ``topic, partition, offset, key, value, record_time``."""
-    env = read_archive(spark, data_dir, name, spread=False)
+def scan_records(spark: SparkSession, data_dir: str, name: str, positions: DataFrame | None = None) -> DataFrame:
+    """One archive, one row per record: ``topic, partition, offset, key, value, record_time``.
+
+    With ``positions`` (``topic, partition, next_offset``) the scan resumes at
+    the next unread offset of each partition; the filter reaches the scan.
+    """
+    env = after_positions(read_archive(spark, data_dir, name, spread=False), positions)
     rows = env.select("topic", "partition", "offset", "key", "value", F.col("timestamp").alias("record_time"))
     return distinct_records(rows)
 
 
-def scan_feed_records(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> DataFrame:
-    """Every record of the given archives (all five by default) with its metadata, copies collapsed."""
-    return _union([scan_records(spark, data_dir, n) for n in (names or ARCHIVES)])
+def scan_feed_records(
+    spark: SparkSession, data_dir: str, names: list[str] | None = None, positions: DataFrame | None = None
+) -> DataFrame:
+    """Every record of the given archives (all five by default) with its metadata, copies collapsed.
+
+    ``positions`` resumes each partition at its stored next offset.
+    """
+    return _union([scan_records(spark, data_dir, n, positions) for n in (names or ARCHIVES)])
 
 
 def resume_positions(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> DataFrame:

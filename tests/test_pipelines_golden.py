@@ -248,3 +248,14 @@ def test_as_of_replay_matches_brute_force_with_small_blocks(spark, sf001):
     small = lk.validity_intervals(changes, block_ms=3_600_000)
     whole = lk.validity_intervals(changes, block_ms=10**15)
     assert sorted(tuple(r) for r in small.collect()) == sorted(tuple(r) for r in whole.collect())
+
+
+def test_scan_resumes_from_stored_positions(spark, sf001):
+    from ampline.plans import archive
+
+    everything = archive.scan_feed_records(spark, sf001, ["csp1_feed"])
+    first = everything.where("offset < 100")
+    positions = next_positions(first.select("topic", "partition", "offset"))
+    rest = archive.scan_feed_records(spark, sf001, ["csp1_feed"], positions)
+    assert first.count() + rest.count() == everything.count()
+    assert rest.where("offset < 100").count() == 0
