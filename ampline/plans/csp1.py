@@ -97,3 +97,23 @@ def incremental_csp1_batch(spark: SparkSession, data_dir: str, positions: DataFr
 def run_decode_csp1(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write decoded CSP1 records to a typed table and rejects to a quarantine."""
     write_decoded(decoded_csp1(spark, data_dir, with_raw=True), out_dir, decode.CSP1_COLUMNS)
+
+
+def run_publish_csp1(spark: SparkSession, data_dir: str, out_dir: str, topic: str = "csp1_transactions") -> None:
+    """Append accepted CSP1 records to ``out_dir`` in envelope form, unkeyed, as the provider publishes them.
+
+    The folder mirrors the source positions: each record keeps its source
+    partition, offset and record time, so a re-run that appends the same
+    records produces archive copies that every reader collapses.
+    """
+    r = decode.accepted(decoded_csp1(spark, data_dir))
+    envelope = r.select(
+        F.lit(None).cast("binary").alias("key"),
+        json_bytes("customer_id", "charging_station_id", "kwh_charged").alias("value"),
+        F.lit(topic).alias("topic"),
+        "partition",
+        "offset",
+        F.col("record_time").alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+    envelope.write.mode("append").parquet(out_dir)

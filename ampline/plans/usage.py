@@ -17,7 +17,7 @@ from ampline.operators import decode, totals
 from ampline.operators.metrics import metrics_text
 from ampline.session import materialize, scratch_path
 from ampline.sources.archive import read_archive
-from ampline.sources.sinks import write_text
+from ampline.sources.sinks import write_decoded, write_text
 from ampline.streaming.store import TotalsStore
 
 TRANSACTIONS = "transactions_feed"
@@ -307,3 +307,9 @@ def provider_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("kwh").alias("kwh_total"),
         F.count(F.lit(1)).alias("active_customers"),
     )
+
+
+def run_decode_transactions(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write decoded canonical records to a typed table and rejects to a quarantine."""
+    decoded = decode.decode_transactions(read_archive(spark, data_dir, TRANSACTIONS), with_raw=True, extra=("record_time",))
+    write_decoded(decoded, out_dir, decode.TRANSACTION_COLUMNS)

@@ -150,3 +150,20 @@ def test_enrichment_reads_live_mapping_tables(spark, sf001, scratch):
     pipelines.run_csp2_enrichment(read_archive_stream(spark, sf001, "csp2_feed"), source, out, chk)
     got = spark.read.option("recursiveFileLookup", "true").parquet(f"{out}/canonical")
     assert got.count() == csp2.enrich_csp2_feed(spark, sf001).count()
+
+
+def test_transactions_quarantine_and_csp1_republish(spark, sf001, scratch):
+    from ampline.operators import decode
+    from ampline.schemas import ENVELOPE
+
+    usage.run_decode_transactions(spark, sf001, f"{scratch}/tx")
+    decoded = usage.decode_transactions_feed(spark, sf001)
+    assert spark.read.parquet(f"{scratch}/tx/quarantine").count() == decoded.where("reject_reason is not null").count()
+    assert spark.read.parquet(f"{scratch}/tx/accepted").count() == decoded.where("reject_reason is null").count()
+    csp1.run_publish_csp1(spark, sf001, f"{scratch}/pub")
+    csp1.run_publish_csp1(spark, sf001, f"{scratch}/pub")
+    archived = spark.read.schema(ENVELOPE).parquet(f"{scratch}/pub")
+    again = decode.accepted(decode.decode_csp1(archived))
+    original = decode.accepted(decode.decode_csp1(spark.read.schema(ENVELOPE).parquet(f"{sf001}/csp1_feed.parquet")))
+    cols = ["partition", "offset", "customer_id", "charging_station_id", "kwh_charged"]
+    assert sorted(tuple(r) for r in again.select(*cols).collect()) == sorted(tuple(r) for r in original.select(*cols).collect())
