@@ -313,3 +313,20 @@ def run_decode_transactions(spark: SparkSession, data_dir: str, out_dir: str) ->
     """Write decoded canonical records to a typed table and rejects to a quarantine."""
     decoded = decode.decode_transactions(read_archive(spark, data_dir, TRANSACTIONS), with_raw=True, extra=("record_time",))
     write_decoded(decoded, out_dir, decode.TRANSACTION_COLUMNS)
+
+
+def store_usage_records(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Decode the transactions archive once and store the accepted records as a typed table.
+
+    Every report here parses the raw archive; at scale, decode it once with
+    this job and feed the reports' operators from :func:`read_usage_records`
+    instead, so the JSON is parsed once per arrival of data rather than once
+    per report. The table holds one row per record (copies collapsed).
+    """
+    usage_records(spark, data_dir).write.mode("overwrite").parquet(path)
+
+
+def read_usage_records(spark: SparkSession, path: str, *columns: str) -> DataFrame:
+    """Records stored by :func:`store_usage_records`, with only ``columns`` read (all by default)."""
+    df = spark.read.parquet(path)
+    return df.select("topic", "partition", "offset", *columns) if columns else df

@@ -167,3 +167,14 @@ def test_transactions_quarantine_and_csp1_republish(spark, sf001, scratch):
     original = decode.accepted(decode.decode_csp1(spark.read.schema(ENVELOPE).parquet(f"{sf001}/csp1_feed.parquet")))
     cols = ["partition", "offset", "customer_id", "charging_station_id", "kwh_charged"]
     assert sorted(tuple(r) for r in again.select(*cols).collect()) == sorted(tuple(r) for r in original.select(*cols).collect())
+
+
+def test_reports_from_the_stored_typed_table(spark, sf001, scratch):
+    from ampline.operators import totals
+
+    usage.store_usage_records(spark, sf001, f"{scratch}/records")
+    stored = usage.read_usage_records(spark, f"{scratch}/records", *usage.BOTH_KWH)
+    got = sorted(tuple(r) for r in totals.usage_totals(stored).collect())
+    want = sorted(tuple(r) for r in usage.usage_totals(spark, sf001).collect())
+    assert [g[:3] for g in got] == [w[:3] for w in want]
+    assert all(abs(g[3] - w[3]) <= 1e-9 * max(1.0, abs(w[3])) for g, w in zip(got, want))
