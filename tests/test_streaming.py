@@ -116,3 +116,37 @@ def test_totals_without_deduplication_count_copies(spark, sf001, scratch):
     deduped = usage.usage_totals(spark, sf001).where("dimension = 'customer'").agg(F.sum("transaction_count")).first()[0]
     raw = pq.read_table(f"{sf001}/transactions_feed.parquet", columns=["offset"]).num_rows
     assert deduped < got <= raw
+
+
+def test_relay_crash_inside_a_batch_then_restart(spark, sf001, scratch, monkeypatch):
+    from pyspark.errors import StreamingQueryException
+
+    from ampline.operators import decode
+
+    os.makedirs(f"{scratch}/live")
+    split_archive(sf001, "csp1_feed", f"{scratch}/live", 3)
+    out, chk = f"{scratch}/out", f"{scratch}/chk"
+    real = decode.quarantine_rows
+    calls = {"n": 0}
+
+    def crash_on_second_batch(batch):
+        # Simulated crash: batch 1 has written its canonical rows but not its rejects.
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("simulated crash")
+        return real(batch)
+
+    monkeypatch.setattr(decode, "quarantine_rows", crash_on_second_batch)
+    try:
+        relay.run_csp1_relay(read_archive_stream(spark, f"{scratch}/live", "csp1_feed", 1), out, chk)
+        raise AssertionError("the stream should have failed")
+    except StreamingQueryException:
+        pass
+    monkeypatch.setattr(decode, "quarantine_rows", real)
+    relay.run_csp1_relay(read_archive_stream(spark, f"{scratch}/live", "csp1_feed", 1), out, chk)
+    got = relay.relay_output(spark, out)
+    want = csp1.normalize_csp1_feed(spark, sf001)
+    assert got.count() == got.select("source_partition", "source_offset").distinct().count()
+    assert not same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+    rejected = csp1.decode_csp1_feed(spark, sf001).where(F.col("reject_reason").isNotNull()).count()
+    assert relay.relay_quarantine(spark, out).count() == rejected
