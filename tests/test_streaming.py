@@ -150,3 +150,35 @@ def test_relay_crash_inside_a_batch_then_restart(spark, sf001, scratch, monkeypa
     assert not same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
     rejected = csp1.decode_csp1_feed(spark, sf001).where(F.col("reject_reason").isNotNull()).count()
     assert relay.relay_quarantine(spark, out).count() == rejected
+
+
+def test_totals_replayed_batch_adds_nothing(spark, sf001, scratch, monkeypatch):
+    from pyspark.errors import StreamingQueryException
+
+    os.makedirs(f"{scratch}/live")
+    split_archive(sf001, "transactions_feed", f"{scratch}/live", 3)
+    out, chk = f"{scratch}/out", f"{scratch}/chk"
+    real = stotals._write_updates
+
+    def write_then_crash(out_dir):
+        inner = real(out_dir)
+
+        def write(batch, batch_id):
+            inner(batch, batch_id)
+            if batch_id == 1:
+                # Simulated crash after the batch's output, before its commit.
+                raise RuntimeError("simulated crash")
+
+        return write
+
+    monkeypatch.setattr(stotals, "_write_updates", write_then_crash)
+    try:
+        stotals.run_usage_totals(read_archive_stream(spark, f"{scratch}/live", "transactions_feed", 1), out, chk)
+        raise AssertionError("the stream should have failed")
+    except StreamingQueryException:
+        pass
+    monkeypatch.setattr(stotals, "_write_updates", real)
+    stotals.run_usage_totals(read_archive_stream(spark, f"{scratch}/live", "transactions_feed", 1), out, chk)
+    got = stotals.latest_totals(stotals.read_updates(spark, out))
+    want = usage.usage_totals(spark, sf001)
+    assert not same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
