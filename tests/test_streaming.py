@@ -182,3 +182,18 @@ def test_totals_replayed_batch_adds_nothing(spark, sf001, scratch, monkeypatch):
     got = stotals.latest_totals(stotals.read_updates(spark, out))
     want = usage.usage_totals(spark, sf001)
     assert not same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+
+
+def test_totals_store_retry_after_unlogged_version(spark, sf001, scratch):
+    records = usage.usage_records(spark, sf001, *usage.BOTH_KWH, "record_time")
+    cut = F.to_timestamp(F.lit("2026-02-16 00:00:00+00:00"))
+    history = usage.totals.usage_totals(records.where(F.col("record_time") < cut))
+    batch = usage.totals.usage_totals(records.where(F.col("record_time") >= cut))
+    store = TotalsStore(spark, f"{scratch}/store")
+    store.apply("history", history)
+    # Simulated crash: the next version's files exist, but the log never recorded them.
+    batch.write.parquet(f"{scratch}/store/version=1")
+    assert store.current().count() == history.count()
+    assert store.apply("batch", batch) is True
+    got = [tuple(r) for r in store.current().collect()]
+    assert not same_rows(got, [tuple(r) for r in usage.usage_totals(spark, sf001).collect()])
