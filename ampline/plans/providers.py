@@ -7,7 +7,7 @@ sent against what reached the canonical stream.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ampline.functions.units import utc_day_of_timestamp, wh_to_kwh
@@ -66,11 +66,13 @@ def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     reasons = feeds[0].select("topic", "reject_reason")
     for f in feeds[1:]:
         reasons = reasons.unionByName(f.select("topic", "reject_reason"))
-    per_topic = reasons.groupBy("topic", "reject_reason").agg(F.count(F.lit(1)).alias("n"))
-    totals_per_topic = per_topic.groupBy("topic").agg(F.sum("n").alias("total"))
-    rejected = per_topic.where(F.col("reject_reason").isNotNull())
-    return rejected.join(totals_per_topic, "topic").select(
-        "topic", F.col("reject_reason").alias("reason_class"), F.col("n").alias("rejected"), F.col("total").cast("bigint")
+    per_reason = reasons.groupBy("topic", "reject_reason").agg(F.count(F.lit(1)).alias("n"))
+    # At most seven rows per topic, so the per-topic window is small, and the
+    # feeds are decoded once (a join back to a total would decode them twice).
+    total = F.sum("n").over(Window.partitionBy("topic")).cast("bigint")
+    counted = per_reason.select("topic", "reject_reason", "n", total.alias("total"))
+    return counted.where(F.col("reject_reason").isNotNull()).select(
+        "topic", F.col("reject_reason").alias("reason_class"), F.col("n").alias("rejected"), "total"
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ampline.functions.units import utc_day
 from ampline.plans.usage import usage_records
+from ampline.session import materialize
 
 # log2 of HLL buckets: 2^14 buckets give about 0.8% standard error.
 HLL_LG_K = 14
@@ -53,8 +54,10 @@ def kwh_quantiles_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
 def heavy_hitter_customers(spark: SparkSession, data_dir: str, fraction: float = 0.01) -> DataFrame:
     """Customers holding at least ``fraction`` of all records with a key.
 
-    Counts per key are exact and combined map-side; the total is a scalar
-    subquery over the same counts, so no row passes through the driver.
+    Counts per key are exact and combined map-side. They are written once
+    (one row per customer) so that the total, a scalar subquery, and the
+    threshold read the same counts without decoding the archive twice; no
+    row passes through the driver.
     """
     counts = (
         usage_records(spark, data_dir, "key")
@@ -62,5 +65,6 @@ def heavy_hitter_customers(spark: SparkSession, data_dir: str, fraction: float =
         .groupBy(F.col("key").alias("customer"))
         .agg(F.count(F.lit(1)).alias("est_count"))
     )
+    counts = materialize(counts, "customer-counts")
     total = counts.select(F.sum("est_count")).scalar()
     return counts.where(F.col("est_count") >= F.lit(fraction) * total)

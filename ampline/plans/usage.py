@@ -255,7 +255,8 @@ def totals_upsert(
     The batch is merged twice under the same id to show that a retry adds
     nothing; the result equals the totals over the whole archive.
     """
-    records = usage_records(spark, data_dir, "key", "charging_station_id", "kwh_charged", "record_time")
+    # Both sides of the cut come from one decode of the archive.
+    records = materialize(usage_records(spark, data_dir, *BOTH_KWH, "record_time"), "upsert-records")
     t = utc_instant(cut)
     store = TotalsStore(spark, store_dir or scratch_path(spark, "usage-totals-store"))
     store.apply("history", totals.usage_totals(records.where(F.col("record_time") < t)))
