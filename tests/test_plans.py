@@ -96,3 +96,18 @@ def test_lookup_falls_back_to_a_shuffle_join_beyond_the_bound(spark, sf001):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_each_feed_is_parsed_once_per_job(spark, sf001):
+    # Two parse calls per feed: the typed fast path and the text re-parse of flagged records.
+    cases = [
+        (providers.quarantine_report(spark, sf001), 3),
+        (providers.merged_usage_totals(spark, sf001), 2),
+        (providers.provider_daily_reconciliation(spark, sf001), 2),
+        (providers.energy_outlier_records(spark, sf001), 2),
+        (usage.null_key_audit(spark, sf001), 1),
+        (sketches.heavy_hitter_customers(spark, sf001), 0),
+        (usage.totals_upsert(spark, sf001), 0),
+    ]
+    for df, feeds in cases:
+        assert plan_of(df).count("from_json(StructField") == 2 * feeds
