@@ -81,3 +81,56 @@ def test_customer_and_station_totals_agree_without_null_keys(spark, data):
     }
     assert sums["customer"][0] == sums["charging_station"][0] == len(data)
     assert math.isclose(sums["customer"][1], sums["charging_station"][1], rel_tol=1e-9, abs_tol=1e-6)
+
+
+def _name(style: str, name: str) -> str:
+    return {"double": f'"{name}"', "single": f"'{name}'", "bare": name}[style]
+
+
+id_values = st.one_of(
+    st.integers(min_value=-(2**31), max_value=2**31 - 1).map(str),
+    st.integers(min_value=2**31, max_value=2**40).map(str),
+    st.integers(min_value=-1000, max_value=1000).map(lambda i: f"{i}.0"),
+    st.integers(min_value=-1000, max_value=1000).map(lambda i: f"{i}.5"),
+    st.integers(min_value=0, max_value=10**6).map(lambda i: f'"{i}"'),
+    st.just("null"),
+)
+energy_values = st.one_of(
+    st.floats(min_value=-1e6, max_value=1e6, allow_nan=False).map(repr),
+    st.integers(min_value=-(10**6), max_value=10**6).map(str),
+    st.floats(min_value=0, max_value=1e5, allow_nan=False).map(lambda x: f'"{x!r}"'),
+    st.sampled_from(["NaN", "null", "1e3", "2.5E-1"]),
+)
+payloads = st.builds(
+    lambda fields, style, space, tail, cut: (
+        "{" + ("," + space).join(f"{_name(style, n)}:{space}{v}" for n, v in fields) + "}" + tail
+    )[: cut if cut else None],
+    st.lists(
+        st.one_of(
+            st.tuples(st.just("customer_id"), id_values),
+            st.tuples(st.just("charging_station_id"), id_values),
+            st.tuples(st.just("wh_charged"), energy_values),
+            st.tuples(st.sampled_from(["customerId", "extra"]), st.just("1")),
+        ),
+        max_size=5,
+    ),
+    st.sampled_from(["double", "single", "bare"]),
+    st.sampled_from(["", " "]),
+    st.sampled_from(["", " x", "]"]),
+    st.one_of(st.none(), st.integers(min_value=1, max_value=40)),
+)
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(payloads, min_size=1, max_size=40))
+def test_csp2_decoding_agrees_with_brute_force(spark, texts):
+    # Made-up payloads in the shapes providers send, including broken ones.
+    import brute
+
+    decoded = decode.decode_csp2(envelope_df(spark, envelope_rows(texts))).orderBy("offset").collect()
+    for text, got in zip(texts, decoded):
+        want = brute.decode_csp2(text.encode("utf-8"))
+        assert got.reject_reason == want["reject_reason"], text
+        if want["reject_reason"] is None:
+            assert (got.customer_id, got.charging_station_id) == (want["customer_id"], want["charging_station_id"]), text
+            assert got.wh_charged == want["wh_charged"], text
