@@ -38,8 +38,15 @@ def _string(s: str, i: int) -> tuple[str, int]:
                 raise Malformed("escape")
             e = s[i]
             if e == "u":
-                out.append(chr(int(s[i + 1 : i + 5], 16)))
+                code = int(s[i + 1 : i + 5], 16)
                 i += 5
+                # A high surrogate followed by an escaped low one is one character.
+                if 0xD800 <= code < 0xDC00 and s[i : i + 2] == "\\u":
+                    low = int(s[i + 2 : i + 6], 16)
+                    if 0xDC00 <= low < 0xE000:
+                        code = 0x10000 + ((code - 0xD800) << 10) + (low - 0xDC00)
+                        i += 6
+                out.append(chr(code))
                 continue
             out.append({"n": "\n", "t": "\t", "r": "\r", "b": "\b", "f": "\f"}.get(e, e))
             i += 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import struct
 
@@ -134,3 +135,51 @@ def test_csp2_decoding_agrees_with_brute_force(spark, texts):
         if want["reject_reason"] is None:
             assert (got.customer_id, got.charging_station_id) == (want["customer_id"], want["charging_station_id"]), text
             assert got.wh_charged == want["wh_charged"], text
+
+
+text_values = st.one_of(
+    st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=12).map(lambda s: json.dumps(s)),
+    st.integers(min_value=0, max_value=10**9).map(str),
+    st.just("null"),
+)
+timestamp_values = st.one_of(
+    st.integers(min_value=0, max_value=2 * 10**12).map(str),
+    st.integers(min_value=0, max_value=2 * 10**12).map(lambda i: f'"{i}"'),
+    st.just("null"),
+)
+canonical_payloads = st.builds(
+    lambda fields, style, tail, cut: (
+        "{" + ",".join(f"{_name(style, n)}:{v}" for n, v in fields) + "}" + tail
+    )[: cut if cut else None],
+    st.lists(
+        st.one_of(
+            st.tuples(st.just("customer_id"), text_values),
+            st.tuples(st.just("charging_station_id"), text_values),
+            st.tuples(st.just("kwh_charged"), energy_values),
+            st.tuples(st.just("timestamp"), timestamp_values),
+        ),
+        max_size=5,
+    ),
+    st.sampled_from(["double", "single", "bare"]),
+    st.sampled_from(["", " trailing"]),
+    st.one_of(st.none(), st.integers(min_value=1, max_value=40)),
+)
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(canonical_payloads, min_size=1, max_size=40))
+def test_text_payload_decoding_agrees_with_brute_force(spark, texts):
+    # Made-up payloads in the shapes the canonical topic and CSP1 carry, including broken ones.
+    import brute
+
+    env = envelope_df(spark, envelope_rows(texts))
+    canonical = decode.decode_transactions(env).orderBy("offset").collect()
+    provider = decode.decode_csp1(env).orderBy("offset").collect()
+    for text, got, got1 in zip(texts, canonical, provider):
+        want = brute.decode_transaction(text.encode("utf-8"))
+        want1 = brute.decode_csp1(text.encode("utf-8"))
+        assert got.reject_reason == want["reject_reason"] and got1.reject_reason == want1["reject_reason"], text
+        if want["reject_reason"] is None:
+            have = (got.customer_id, got.charging_station_id, got.kwh_charged, got.timestamp)
+            assert have == (want["customer_id"], want["charging_station_id"], want["kwh_charged"], want["timestamp"]), text
+            assert (got1.customer_id, got1.kwh_charged) == (want1["customer_id"], want1["kwh_charged"]), text
