@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ampline.operators import lookups
+from ampline.session import materialize
 from ampline.sources.archive import read_archive
 from ampline.sources.mapping_tables import incremental_rows, load_marks, next_mark, read_mapping_table, store_marks
 
@@ -72,7 +73,8 @@ def mapping_change_history(spark: SparkSession, data_dir: str, block_offsets: in
     value of each block, so no id's whole history meets in one task.
     """
     ids = ["mapping", "csp2_id"]
-    changes = all_mapping_changes(spark, data_dir).where(F.col("csp2_id").isNotNull())
+    # Three aggregations read the decoded changes; they are written once.
+    changes = materialize(all_mapping_changes(spark, data_dir).where(F.col("csp2_id").isNotNull()), "mapping-changes")
     blocked = changes.withColumn("_block", F.floor(F.col("offset") / F.lit(block_offsets)))
     position = F.struct("offset", "partition")
 
