@@ -111,3 +111,13 @@ def test_each_feed_is_parsed_once_per_job(spark, sf001):
     ]
     for df, feeds in cases:
         assert plan_of(df).count("from_json(StructField") == 2 * feeds
+
+
+def test_scans_are_spread_only_when_they_have_fewer_splits_than_cores(spark):
+    from ampline.sources.archive import spread_scan
+
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(0, 1000, numPartitions=1)
+    wide = spark.range(0, 1000, numPartitions=4 * cores)
+    assert spread_scan(narrow).rdd.getNumPartitions() == 2 * cores
+    assert spread_scan(wide) is wide
