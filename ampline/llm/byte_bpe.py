@@ -192,7 +192,10 @@ class ByteBPE:
         return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
-_coder = cache(ByteBPE)  # one for each worker and vocabulary
+@cache
+def _coder(ranks: bytes) -> ByteBPE:
+    """One for each Python worker and vocabulary."""
+    return ByteBPE(ranks)
 
 
 class Codec:

@@ -158,7 +158,10 @@ class CountingTransducer:
         return total
 
 
-_transducer = cache(CountingTransducer)  # one for each worker and vocabulary
+@cache
+def _transducer(definition: str) -> CountingTransducer:
+    """One for each Python worker and vocabulary."""
+    return CountingTransducer(definition)
 
 
 def token_count(spark: SparkSession, text: Column, tokenizer_path: str) -> Column:
