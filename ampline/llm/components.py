@@ -18,8 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     node to itself keep the node in the result.
     """
     low, high = F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")
-    alone = links.where("a = b").select(F.col("a").alias("high"), F.col("a").alias("low")).distinct()
-    stars = materialize(links.where("a != b").select(high, low).distinct(), "links")
+    given = materialize(links.select(high, low).distinct(), "links")
+    alone, stars = given.where("high = low"), given.where("high != low")
     before = None
     while True:
         seen = stars.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first()

@@ -10,9 +10,28 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ampline.llm import byte_bpe, decontamination, line_chunks, quality, simhash, token_counts
+from ampline.llm import (
+    byte_bpe,
+    curve_search,
+    decontamination,
+    line_chunks,
+    personal_data,
+    quality,
+    simhash,
+    token_counts,
+    url_filter,
+    web_archive,
+)
 from ampline.sources.archive import table_path
 
+#: Hosts and paths with a fixed verdict; the longest that fits decides.
+URL_RULES = [
+    url_filter.Rule("block", "net", "/"),
+    url_filter.Rule("allow", "example.net", "/en/"),
+    url_filter.Rule("block", "example.com", "/de/"),
+    url_filter.Rule("allow", "org", "/fr/"),
+]
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -55,3 +74,24 @@ def documents_with_benchmark_items(spark: SparkSession, data_dir: str) -> DataFr
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of each document."""
     return simhash.fingerprint_report(_table(spark, data_dir, "documents"))
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archives all pages as WARC records on shared storage, and what the records say when read back."""
+    return web_archive.archive_round_trip(_table(spark, data_dir, "pages"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal identifiers in each document: counts by kind, and all spans."""
+    return personal_data.span_report(_table(spark, data_dir, "documents"))
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is blocked or allowed, and by which rule."""
+    return url_filter.judge(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return curve_search.nearest(vectors, vectors.where("vec_id % 20 = 0"), top=20)
