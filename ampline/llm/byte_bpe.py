@@ -22,10 +22,10 @@ from ampline.llm.lookup import MISSING, IntTable
 from ampline.llm.pieces import split_texts
 
 #: Encoded pieces that a worker keeps; beyond that it starts afresh.
-MOST_KEPT = 1 << 20
+MOST_KEPT = 1 << 19
 
-#: Byte positions whose pieces are merged side by side.
-AT_ONCE = 1 << 20
+#: Byte positions whose pieces are merged side by side, and token ids that are decoded together.
+AT_ONCE = 1 << 18
 
 GONE = -1  # the token that stood here is now part of the one to its left
 
@@ -183,13 +183,20 @@ class ByteBPE:
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that each list of token ids stands for."""
         flat = ids.flatten().to_numpy(zero_copy_only=False)
-        sizes = self.sizes[flat]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        lengths = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-        offsets = ends[np.concatenate([[0], np.cumsum(lengths)])].astype(np.int32)
-        parts = np.array_split(np.arange(len(flat)), len(flat) // AT_ONCE + 1)
-        data = b"".join(take_runs(self.text, self.text_start[flat[i]], sizes[i]).tobytes() for i in parts)
-        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+        ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+        data, offsets, begin, at = [], [np.zeros(1, np.int64)], 0, 0
+        while begin < len(ends):  # rows with about as many ids as are handled at once
+            end = max(begin + 1, np.searchsorted(ends, at + AT_ONCE, side="right"))
+            part = flat[at : ends[end - 1]]
+            sizes = self.sizes[part]
+            data.append(take_runs(self.text, self.text_start[part], sizes).tobytes())
+            places = np.concatenate([[0], np.cumsum(sizes)])
+            offsets.append(offsets[-1][-1] + places[ends[begin:end] - at])
+            begin, at = end, ends[end - 1]
+        offsets = np.concatenate(offsets).astype(np.int32)
+        return pa.Array.from_buffers(
+            pa.binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(b"".join(data))]
+        )
 
 
 @cache

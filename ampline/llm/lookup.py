@@ -40,11 +40,11 @@ class IntTable:
 
     def add(self, keys: np.ndarray, values: np.ndarray) -> None:
         """Adds distinct keys that the table does not hold yet."""
-        if (self.used + len(keys)) * 4 > 1 << self.bits:
+        if (self.used + len(keys)) * 2 > 1 << self.bits:
             held = self.keys != MISSING
             keys = np.concatenate([self.keys[held], keys])
             values = np.concatenate([self.values[held], values])
-            self._resize(max(self.bits + 1, int(len(keys) * 4).bit_length()))
+            self._resize(max(self.bits + 1, int(len(keys) * 2).bit_length()))
         self.used += len(keys)
         keys, values = np.asarray(keys, np.int64), np.asarray(values, np.int32)
         slots = self._slots(keys)

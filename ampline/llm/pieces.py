@@ -158,7 +158,7 @@ def _split(texts: list[str], owners: list[int]) -> Pieces:
     return Pieces(data, at[starts][real], ends[real], np.asarray(owners, np.int64)[owner[real]])
 
 
-def split_texts(texts: list[str], at_once: int = 1 << 20) -> Iterator[Pieces]:
+def split_texts(texts: list[str], at_once: int = 1 << 19) -> Iterator[Pieces]:
     """All pieces of ``texts``, in order, in batches of about ``at_once`` characters.
 
     Longer texts are read in parts. A part's last pieces are read again with
