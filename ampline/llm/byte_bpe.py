@@ -10,8 +10,9 @@ from a bounded store.
 from __future__ import annotations
 
 import base64
+import hashlib
 from collections import defaultdict
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +56,6 @@ class ByteBPE:
         self.pairs = IntTable()
         self.pairs.add(np.fromiter(splits.keys(), np.int64), np.fromiter(splits.values(), np.int64))
         self.text = np.frombuffer(b"".join(self.tokens[i] for i in sorted(self.tokens)), np.uint8)
-        self.text_start = np.cumsum(self.sizes) - self.sizes
         self._forget()
 
     def _pair_keys(self, rows: np.ndarray, at: np.ndarray, work: dict) -> np.ndarray:
@@ -182,14 +182,28 @@ class ByteBPE:
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that each list of token ids stands for."""
+        return self._spell(ids, self.text, self.sizes)
+
+    def decimal(self, ids: pa.ListArray) -> pa.Array:
+        """Each list of token ids as decimal numbers, each followed by a comma."""
+        return self._spell(ids, *self._numbers_text)
+
+    @cached_property
+    def _numbers_text(self) -> tuple[np.ndarray, np.ndarray]:
+        numbers = [b"%d," % i for i in range(len(self.sizes))]
+        return np.frombuffer(b"".join(numbers), np.uint8), np.fromiter(map(len, numbers), np.int64)
+
+    def _spell(self, ids: pa.ListArray, text: np.ndarray, text_sizes: np.ndarray) -> pa.Array:
+        """Joins what ``text`` holds for each id; ``text_sizes`` tells how many bytes that are."""
+        text_start = np.cumsum(text_sizes) - text_sizes
         flat = ids.flatten().to_numpy(zero_copy_only=False)
         ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
         data, offsets, begin, at = [], [np.zeros(1, np.int64)], 0, 0
         while begin < len(ends):  # rows with about as many ids as are handled at once
             end = max(begin + 1, np.searchsorted(ends, at + AT_ONCE, side="right"))
             part = flat[at : ends[end - 1]]
-            sizes = self.sizes[part]
-            data.append(take_runs(self.text, self.text_start[part], sizes).tobytes())
+            sizes = text_sizes[part]
+            data.append(take_runs(text, text_start[part], sizes).tobytes())
             places = np.concatenate([[0], np.cumsum(sizes)])
             offsets.append(offsets[-1][-1] + places[ends[begin:end] - at])
             begin, at = end, ends[end - 1]
@@ -245,13 +259,28 @@ def with_token_ids(docs: DataFrame, ranks_path: str) -> DataFrame:
     return docs.withColumn("token_ids", Codec(docs.sparkSession, ranks_path).encode(F.col("text")))
 
 
+def _digests(coder: ByteBPE, texts: list[str]) -> list[dict]:
+    ids = coder.encode(texts)
+    sha256 = lambda data: hashlib.sha256(data).hexdigest()
+    return [
+        {"n_tokens": n, "ids_sha256": sha256(listed.as_buffer()[:-1] if n else b""), "decoded_sha256": sha256(decoded.as_buffer())}
+        for n, listed, decoded in zip(ids.value_lengths().to_pylist(), coder.decimal(ids), coder.decode(ids))
+    ]
+
+
 def round_trip_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """Encodes every text, decodes the ids again, and returns digests of both by ``doc_id``."""
-    codec = Codec(docs.sparkSession, ranks_path)
-    encoded = docs.select("doc_id", codec.encode(F.col("text")).alias("token_ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("token_ids")), 256).alias("decoded_sha256"),
-    )
+    """Encodes every text, decodes the ids again, and returns digests of both by ``doc_id``.
+
+    ``ids_sha256`` is taken of the decimal ids, joined by commas.
+    """
+    ranks = Codec(docs.sparkSession, ranks_path).ranks
+    fields = pa.struct([("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())])
+
+    @F.arrow_udf("struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>")
+    def digests(texts: pa.Array) -> pa.Array:
+        coder, rows = _coder(ranks.value), []
+        for i in range(0, len(texts), 512):
+            rows += _digests(coder, [t or "" for t in texts[i : i + 512].to_pylist()])
+        return pa.array(rows, fields)
+
+    return docs.select("doc_id", digests(F.col("text")).alias("digests")).select("doc_id", "digests.*")
