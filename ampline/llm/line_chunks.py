@@ -1,8 +1,8 @@
 """Removing passages of several lines that other documents hold as well.
 
-Texts are cut into chunks of lines where a rolling hash over the hashes of two
-lines says so. The cuts depend on the lines around them alone, so a passage is
-cut alike wherever it stands. Chunks are then grouped by their bytes over all
+Texts are cut into chunks of lines where a rolling hash over line hashes has a
+peak. The cuts depend on the lines around them alone, so a passage is cut alike
+wherever it stands, but for its first and last lines. Chunks are then grouped by their bytes over all
 documents, and every chunk stays only where it occurs first.
 """
 
@@ -15,23 +15,24 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LEAST_LINES = 2
 MASK = (1 << 64) - 1
 
 
 def chunks(text: str) -> list[str]:
-    """Consecutive chunks of at least two lines, which join to ``text``. One line makes no chunk of its own."""
+    """Consecutive chunks of at least two lines, which join to ``text``; a text of one line is one chunk.
+
+    A chunk ends where the rolling hash of a line and the one before it is larger
+    than on the lines next to it, which is every third line on average.
+    """
     lines = _lines(text)
-    out, begin, before = [], 0, 0
-    for i, line in enumerate(lines):
-        this = xxhash.xxh64_intdigest(line.rstrip("\n"))
-        rolling = (before * 0x9E3779B97F4A7C15 + this) & MASK
-        before = this
-        if i + 1 - begin >= LEAST_LINES and rolling >> 63 and i + LEAST_LINES < len(lines):
+    hashes = [xxhash.xxh64_intdigest(line.removesuffix("\n")) for line in lines]
+    rolling = [(a * 0x9E3779B97F4A7C15 + b) & MASK for a, b in zip([0, *hashes], hashes)]
+    out, begin = [], 0
+    for i in range(1, len(lines) - 2):
+        if rolling[i - 1] < rolling[i] > rolling[i + 1]:
             out.append("".join(lines[begin : i + 1]))
             begin = i + 1
-    out.append("".join(lines[begin:]))
-    return out
+    return [*out, "".join(lines[begin:])]
 
 
 def _lines(text: str) -> list[str]:
@@ -98,23 +99,27 @@ def _without(text: str, elsewhere: set[int], here: set[int]) -> tuple[str, int]:
     return (text.removesuffix("\n") if removed and kept and not text.endswith("\n\n") else text), removed
 
 
-def without_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` without repeated chunks of lines in ``text``; adds ``removed_chunks``.
+def without_repeated_chunks(docs: DataFrame, counter: str | None = "removed_chunks") -> DataFrame:
+    """``docs`` without repeated chunks of lines in ``text``; the column ``counter`` tells how many went.
 
     A chunk stays in the document with the smallest ``doc_id`` that holds it,
     and there only once. Rows that share a ``doc_id`` count as one document.
     Texts without a repeated chunk, also null and empty ones, stay as they are.
-    No row is dropped: a document made of repeated chunks ends up empty.
+    No row is dropped: a document made of repeated chunks ends up empty. Without
+    ``counter``, the columns are those of ``docs``; else a column of that name is
+    replaced.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_chunk_rows(False), "chunk_doc long, key long")
+    elsewhere = F.col("first_doc") != F.col("chunk_doc")
     marks = (
         rows.join(repeated_chunks(docs), "key")
         .groupBy("chunk_doc")
         .agg(
-            F.collect_set(F.when(F.col("first_doc") != F.col("chunk_doc"), F.col("key"))).alias("chunks_elsewhere"),
-            F.collect_set(F.when(F.col("first_doc") == F.col("chunk_doc"), F.col("key"))).alias("chunks_here"),
+            F.collect_set(F.when(elsewhere, F.col("key"))).alias("elsewhere"),
+            F.collect_set(F.when(~elsewhere, F.col("key"))).alias("here"),
         )
     )
+    cleaned_type = pa.struct([("text", pa.string()), ("removed", pa.int32())])
 
     @F.arrow_udf("struct<text: string, removed: int>")
     def clean(texts: pa.Array, elsewhere: pa.Array, here: pa.Array) -> pa.Array:
@@ -122,12 +127,13 @@ def without_repeated_chunks(docs: DataFrame) -> DataFrame:
             (text, 0) if text is None or a is None else _without(text, set(a), set(b))
             for text, a, b in zip(texts.to_pylist(), elsewhere.to_pylist(), here.to_pylist())
         ]
-        return pa.array([{"text": t, "removed": n} for t, n in out], pa.struct([("text", pa.string()), ("removed", pa.int32())]))
-
-    joined = docs.join(marks, F.col("doc_id") == F.col("chunk_doc"), "left")
-    cleaned = joined.withColumn("chunks_cleaned", clean("text", "chunks_elsewhere", "chunks_here"))
-    kept = [F.col("chunks_cleaned.text").alias("text") if c == "text" else F.col(c) for c in docs.columns]
-    return cleaned.select(
-        *[c for c, name in zip(kept, docs.columns) if name != "removed_chunks"],
-        F.col("chunks_cleaned.removed").alias("removed_chunks"),
+        return pa.array([{"text": text, "removed": n} for text, n in out], cleaned_type)
+
+    # The document travels as one value, so its columns can't clash with the marks.
+    boxed = docs.select(F.struct("*").alias("doc"))
+    cleaned = boxed.join(marks, F.col("doc.doc_id") == F.col("chunk_doc"), "left").select(
+        "doc", clean("doc.text", "elsewhere", "here").alias("cleaned")
     )
+    changed = {"text": F.col("cleaned.text")} | ({counter: F.col("cleaned.removed")} if counter else {})
+    kept = [changed.pop(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns]
+    return cleaned.select(*kept, *[value.alias(name) for name, value in changed.items()])

@@ -166,3 +166,8 @@ def with_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) ->
     return docs.withColumns({"held_out": held_out(F.col("doc_id")), "score": quality_score(docs, model)}).withColumn(
         "predicted", (F.col("score") >= threshold).cast("int")
     )
+
+
+def only_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """``docs`` without the documents that score below ``threshold``; learns as :func:`with_quality` does."""
+    return docs.where(quality_score(docs, fit(docs, labels.where(~held_out(F.col("doc_id"))))) >= threshold)
