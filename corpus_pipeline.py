@@ -20,15 +20,15 @@ from ampline.sources.archive import table_path
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the quality classifier rejects."""
-    scored = quality.with_quality(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    return scored.where("predicted = 1").select(docs.columns)
+    return quality.only_good(docs, spark.read.parquet(table_path(sf_dir, "labels")))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages of several lines that occur in earlier documents; ``n_chars`` follows the text."""
-    cleaned = line_chunks.without_repeated_chunks(docs)
-    shortened = F.when(F.col("removed_chunks") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return cleaned.withColumn("n_chars", shortened).select(docs.columns)
+    cleaned = line_chunks.without_repeated_chunks(docs, counter=None)
+    if "n_chars" not in docs.columns:
+        return cleaned
+    return cleaned.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
