@@ -24,6 +24,7 @@ JOB_MODULES = [
     "ampline.plans.providers",
     "ampline.plans.mappings",
     "ampline.plans.archive",
+    "ampline.plans.stations",
     "ampline.streaming.totals",
     "ampline.streaming.relay",
     "ampline.streaming.pipelines",
@@ -55,7 +56,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("--data", required=True, help="folder holding <table>.parquet inputs")
     run.add_argument("--out", required=True, help="folder to write the result to")
-    run.add_argument("--master", default=None, help="Spark master when not submitted (default local[*])")
+    run.add_argument("--master", default=None, help="Spark master (default: the submitted one, else all local cores)")
     args = parser.parse_args(argv)
 
     registry = jobs()
@@ -70,7 +71,7 @@ def main(argv: list[str] | None = None) -> int:
 
     from ampline.session import build_session
 
-    spark = build_session(args.master or "local[*]", app=f"ampline-{args.job}")
+    spark = build_session(args.master, app=f"ampline-{args.job}")
     registry[args.job](spark, args.data).write.mode("overwrite").parquet(args.out)
     return 0
 

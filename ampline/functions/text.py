@@ -2,7 +2,8 @@
 
 Floats print as the shortest decimal that reads back as the same 32-bit
 value, with at least one fractional digit and E notation outside
-[10^-3, 10^7), which is how Spark casts a float to a string. Metric values
+[10^-3, 10^7). Spark casts a float in the same form, but may print more digits
+than needed where E notation applies. Metric values
 print with six decimals rounded half up.
 """
 
@@ -12,6 +13,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def float_text(x: Column) -> Column:
+    """A 32-bit float as the shortest decimal that reads back as the same value."""
+    x = x.cast("float")
+    rounded = [F.format_string(f"%.{digits}e", x.cast("double")) for digits in range(9)]
+    shortest = F.coalesce(*[F.when(r.cast("float") == x, r.cast("double")) for r in rounded])
+    size = F.abs(x)
+    scientific = (size >= 1e7) | ((size < 1e-3) & (size > 0))
+    finite = size < F.lit(float("inf"))
+    return F.when(scientific & finite, shortest.cast("string")).otherwise(x.cast("string"))
+
+
 def null_text(col: Column) -> Column:
     """A value as text, with null printed as ``null``."""
     return F.coalesce(col.cast("string"), F.lit("null"))
@@ -23,7 +35,7 @@ def describe_charge(customer: Column, kwh: Column, station: Column) -> Column:
         F.lit("Customer "),
         null_text(customer),
         F.lit(" charged "),
-        null_text(kwh.cast("float")),
+        null_text(float_text(kwh)),
         F.lit(" kWh at the charging station "),
         null_text(station),
     )

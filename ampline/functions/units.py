@@ -24,8 +24,8 @@ def wh_to_kwh(wh: Column) -> Column:
 
 
 def utc_day(epoch_ms: Column) -> Column:
-    """UTC calendar date of an instant in epoch milliseconds."""
-    return F.date_from_unix_date(F.floor(epoch_ms / F.lit(MS_PER_DAY)).cast("int"))
+    """UTC calendar date of an instant in epoch milliseconds; null for instants beyond the calendar."""
+    return F.date_from_unix_date(F.floor(epoch_ms / F.lit(MS_PER_DAY)).try_cast("int"))
 
 
 def utc_day_of_timestamp(ts: Column) -> Column:

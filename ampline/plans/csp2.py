@@ -17,7 +17,7 @@ from ampline.operators import decode, lookups
 from ampline.operators.normalize import canonical_from_enriched, enrich_csp2
 from ampline.plans.mappings import current_mapping, mapping_changes
 from ampline.sources.archive import read_archive
-from ampline.sources.sinks import canonical_records, write_decoded, write_keyed_files
+from ampline.sources.sinks import canonical_records, write_decoded, write_topic
 
 CSP2_FEED = "csp2_feed"
 
@@ -114,11 +114,10 @@ def run_decode_csp2(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     write_decoded(decoded_csp2(spark, data_dir, with_raw=True), out_dir, decode.CSP2_COLUMNS)
 
 
-def run_csp2_backfill(spark: SparkSession, data_dir: str, out_dir: str, partitions: int | None = None) -> None:
-    """Write the as-of CSP2 backfill as canonical records keyed by customer, and its rejects to a quarantine."""
-    rows = enrich_csp2_as_of(spark, data_dir)
-    n = partitions or spark.sparkContext.defaultParallelism
-    write_keyed_files(canonical_records(rows), f"{out_dir}/canonical", n, mode="overwrite")
+def run_csp2_backfill(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the as-of CSP2 backfill as records of the canonical topic, and its rejects to a quarantine."""
+    records = canonical_records(enrich_csp2_as_of(spark, data_dir), source_topic="csp2_transactions")
+    write_topic(records, f"{out_dir}/canonical", "overwrite")
     decode.quarantine_rows(decoded_csp2(spark, data_dir, with_raw=True)).write.mode("overwrite").parquet(
         f"{out_dir}/quarantine"
     )

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ampline.operators import lookups
-from ampline.session import materialize
-from ampline.sources.archive import read_archive
+from ampline.session import materialize, scratch_path
+from ampline.sources.archive import read_archive, table_path
 from ampline.sources.mapping_tables import incremental_rows, load_marks, next_mark, read_mapping_table, store_marks
 
 # Mapping name, changelog archive, SQL table name.
@@ -262,3 +262,25 @@ FROM (
   SELECT 'chargingstation_id_mapping' AS table_name, csp2_id, our_id FROM chargingstation_id_mapping
 )
 """
+
+
+def compacted(log: DataFrame) -> DataFrame:
+    """The last record of each key in each topic partition, deletes included; records without a key go."""
+    rest = [c for c in log.columns if c not in ("topic", "partition", "key", "offset")]
+    last = (
+        log.where(F.col("key").isNotNull())
+        .groupBy("topic", "partition", "key")
+        .agg(F.max("offset").alias("offset"), F.max_by(F.struct(*rest), "offset").alias("last"))
+    )
+    return last.select("*", "last.*").select(log.columns)
+
+
+def compact_mapping_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both mapping changelogs reduced to the last record per key, written as archives and read back.
+
+    Lookups over the compacted archives give what they give over the full logs.
+    """
+    out_dir = scratch_path(spark, "compacted-mappings")
+    for name in ("customer_map_log", "station_map_log"):
+        compacted(read_archive(spark, data_dir, name)).write.parquet(table_path(out_dir, name))
+    return read_archive(spark, out_dir, "customer_map_log").unionByName(read_archive(spark, out_dir, "station_map_log"))

@@ -17,8 +17,9 @@ from ampline.plans.csp1 import CSP1_FEED, decoded_csp1
 from ampline.plans.csp2 import CSP2_FEED, decoded_csp2, flag_mapped
 from ampline.plans.mappings import current_mapping
 from ampline.plans.usage import TRANSACTIONS
-from ampline.sources.archive import read_archive
-from ampline.sources.sinks import canonical_records, write_keyed_files
+from ampline.session import scratch_path
+from ampline.sources.archive import read_archive, table_path
+from ampline.sources.sinks import canonical_records, write_topic
 
 CSP1_TOPIC = "csp1_transactions"
 CSP2_TOPIC = "csp2_transactions"
@@ -107,7 +108,20 @@ def provider_daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     return agg
 
 
-def write_canonical_topic(spark: SparkSession, data_dir: str, out_dir: str, partitions: int | None = None) -> None:
-    """Write both normalisers' rows as one keyed topic: every customer's records in one output partition."""
-    n = partitions or spark.sparkContext.defaultParallelism
-    write_keyed_files(canonical_records(canonical_transactions(spark, data_dir)), out_dir, n, mode="overwrite")
+def write_canonical_topic(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write both providers' transactions as the archive ``transactions_feed.parquet``, and the rejects to ``quarantine``.
+
+    Jobs over the canonical topic can take ``out_dir`` as their data folder.
+    """
+    write_topic(canonical_records(canonical_transactions(spark, data_dir)), table_path(out_dir, "transactions_feed"), "overwrite")
+    rejects = decode.quarantine_rows(decoded_csp1(spark, data_dir, with_raw=True)).unionByName(
+        decode.quarantine_rows(decoded_csp2(spark, data_dir, with_raw=True))
+    )
+    rejects.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+
+
+def publish_canonical_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both providers' transactions as records of one topic, written to shared storage and read back."""
+    out_dir = scratch_path(spark, "canonical-topic")
+    write_canonical_topic(spark, data_dir, out_dir)
+    return spark.read.parquet(table_path(out_dir, "transactions_feed"))

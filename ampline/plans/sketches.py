@@ -24,22 +24,20 @@ PERCENTILE_ACCURACY = 10_000
 
 
 def approx_distinct(col: str) -> Column:
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), HLL_LG_K))
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), HLL_LG_K)), F.lit(0))
 
 
 def approx_distinct_customers_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct customers (record keys) per station."""
-    r = usage_records(spark, data_dir, "key", "charging_station_id").where(
-        F.col("key").isNotNull() & F.col("charging_station_id").isNotNull()
-    )
+    """Approximate distinct customers (record keys) per station; 0 for a station whose records have no key."""
+    r = usage_records(spark, data_dir, "key", "charging_station_id").where(F.col("charging_station_id").isNotNull())
     return r.groupBy(F.col("charging_station_id").alias("charging_station")).agg(
         approx_distinct("key").alias("distinct_customers")
     )
 
 
 def approx_active_customers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct customers per UTC day of the payload timestamp."""
-    r = usage_records(spark, data_dir, "key", "timestamp").where(F.col("key").isNotNull() & F.col("timestamp").isNotNull())
+    """Approximate distinct customers per UTC day of the payload timestamp; 0 for a day whose records have no key."""
+    r = usage_records(spark, data_dir, "key", "timestamp").where(F.col("timestamp").isNotNull())
     return r.groupBy(utc_day(F.col("timestamp")).alias("day")).agg(approx_distinct("key").alias("active_customers"))
 
 

@@ -2,8 +2,8 @@
 
 Jobs that cut lineage or keep streaming state write below the folder that
 ``spark.checkpoint.dir`` names, so every executor sees the same files. Only
-when the session names no such folder (a local test session) is a private
-temporary folder created and registered.
+when the session names no such folder and runs on one machine is a private temporary
+folder created and registered; on a cluster that is an error.
 """
 
 from __future__ import annotations
@@ -15,16 +15,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
-    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "ampline", extra_conf: dict | None = None
+    master: str | None = None,
+    shuffle_partitions: int | None = None,
+    app: str = "ampline",
+    extra_conf: dict | None = None,
 ) -> SparkSession:
-    """A session configured as the jobs expect: UTC, AQE on, UI off; ``extra_conf`` adds settings."""
+    """A session configured as the jobs expect: UTC, AQE on, UI off; ``extra_conf`` adds settings.
+
+    Without ``master`` and ``shuffle_partitions``, those of ``spark-submit`` or
+    of the cluster's defaults hold.
+    """
     builder = SparkSession.builder
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for k, v in (extra_conf or {}).items():
         builder = builder.config(k, v)
     return (
-        builder.master(master)
-        .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder.appName(app)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -49,7 +58,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return (sc.getCheckpointDir() or configured).rstrip("/")
-    # No shared folder is configured: this is a single-machine session.
+    if not sc.master.startswith(("local[", "local-cluster[")) and sc.master != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="ampline-checkpoints-")
     sc.setCheckpointDir(local)
     return (sc.getCheckpointDir() or local).rstrip("/")
@@ -65,8 +75,11 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
     Cuts lineage like ``checkpoint()``, in a compact columnar form, for rows
     that several branches of one plan read. Partition layout is not kept; use
-    ``checkpoint()`` where it must be.
+    ``checkpoint()`` where it must be. The table goes when the application ends.
     """
-    path = scratch_path(df.sparkSession, name)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)

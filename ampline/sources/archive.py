@@ -17,6 +17,13 @@ from pyspark.sql import functions as F
 from ampline.schemas import ENVELOPE, RECORD_ID
 
 
+# Scans of at least this many splits are large enough to decode where they are read.
+MAX_SPREAD_SPLITS = 9
+
+# Positions of up to this many topic partitions become a filter that reaches the scan.
+MAX_FILTERED_PARTITIONS = 256
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of a table stored as ``<data_dir>/<name>.parquet``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -36,8 +43,8 @@ def spread_scan(df: DataFrame) -> DataFrame:
 
     Payload decoding is CPU-bound and runs in the scan's tasks. A small
     archive stored as one row group would otherwise decode in a single task.
-    A large archive has more splits than cores and is returned unchanged, so
-    no shuffle is added at scale.
+    Only archives of a few splits are spread. Larger ones stay as they are,
+    whatever the number of cores, so no shuffle is added at scale.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
@@ -45,7 +52,7 @@ def spread_scan(df: DataFrame) -> DataFrame:
     except Exception:
         # Sessions without RDD access (remote clients) keep the scan as it is.
         return df
-    return df.repartition(2 * cores) if splits < cores else df
+    return df.repartition(2 * cores) if splits < min(cores, MAX_SPREAD_SPLITS) else df
 
 
 def read_archive_stream(
@@ -53,13 +60,14 @@ def read_archive_stream(
 ) -> DataFrame:
     """A topic archive folder as a streaming source of envelope rows.
 
-    Files matching ``<name>.parquet`` (or ``<name>*.parquet`` when the archive
-    is split into several files) in ``data_dir`` are read in arrival order.
+    Reads ``<name>.parquet``, which may be a file or a folder of files, and
+    ``<name>-<part>.parquet`` where the archive grows by whole files, in arrival
+    order.
     """
-    reader = spark.readStream.schema(ENVELOPE).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir.rstrip("/"))
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}{{.parquet,-*.parquet}}")
 
 
 def read_archive_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -121,11 +129,19 @@ def after_positions(df: DataFrame, positions: DataFrame | None) -> DataFrame:
 
     Partitions without a stored position are read from their first offset.
     The positions table has one row per topic partition, so it is small by
-    construction and joins by broadcast.
+    construction. It becomes a filter that reaches the scan, or joins by
+    broadcast where there are very many partitions.
     """
     if positions is None:
         return df
     pos = positions.select("topic", "partition", "next_offset")
+    known = pos.take(MAX_FILTERED_PARTITIONS + 1)
+    if len(known) <= MAX_FILTERED_PARTITIONS:
+        kept = F.lit(True)
+        for topic, partition, next_offset in known:
+            elsewhere = (F.col("topic") != topic) | (F.col("partition") != partition)
+            kept = kept & (elsewhere | (F.col("offset") >= next_offset))
+        return df.where(kept)
     joined = df.join(F.broadcast(pos), ["topic", "partition"], "left")
     return joined.where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))).drop(
         "next_offset"

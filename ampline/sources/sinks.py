@@ -1,9 +1,8 @@
 """Writers: topics in envelope form, typed tables, quarantines and text files.
 
-A keyed topic written to files is repartitioned by its key first, so all
-records of one customer land in one output partition, as a Kafka producer
-with the default partitioner would place them. The Kafka writer hands the
-key to Kafka, which partitions by it.
+A topic written to files holds the topic partition and offset of each record, so
+the next job reads it like any other archive. The Kafka writer hands the key to
+Kafka, which partitions by it.
 """
 
 from __future__ import annotations
@@ -14,18 +13,47 @@ from pyspark.sql import functions as F
 from ampline.functions.wire import json_bytes, utf8_bytes
 
 
-def canonical_records(rows: DataFrame) -> DataFrame:
-    """Canonical rows as topic records: key = customer id bytes, value = canonical JSON."""
+CANONICAL_TOPIC = "transactions"
+TOPIC_PARTITIONS = 12
+# Source partitions and feeds that positions in the canonical topic leave room for.
+MAX_SOURCE_PARTITIONS = 1024
+FEEDS = ("csp1_transactions", "csp2_transactions")
+
+
+def canonical_records(rows: DataFrame, source_topic: str | None = None) -> DataFrame:
+    """Canonical rows as records of the shared topic, in envelope form.
+
+    The key is the customer id, the value canonical JSON. A record's position
+    follows from its input record's: the offset combines the source offset, the
+    source partition and the feed, and the partition is a hash of the key. So a
+    repeated run writes copies, which readers count once, and never new records.
+    ``source_topic`` names the feed of rows without a column of that name.
+    """
+    if source_topic is not None:
+        rows = rows.withColumn("source_topic", F.lit(source_topic))
+    feed = F.when(F.col("source_topic") == FEEDS[0], 0).otherwise(1)
+    position = (F.col("source_offset") * MAX_SOURCE_PARTITIONS + F.col("source_partition")) * len(FEEDS) + feed
     return rows.select(
+        "source_topic",
+        "source_partition",
+        "source_offset",
         utf8_bytes(F.col("key")).alias("key"),
         json_bytes("customer_id", "charging_station_id", "kwh_charged", "timestamp").alias("value"),
-        *[c for c in ("source_topic", "source_partition", "source_offset") if c in rows.columns],
+        F.lit(CANONICAL_TOPIC).alias("topic"),
+        F.pmod(F.xxhash64("key"), F.lit(TOPIC_PARTITIONS)).cast("int").alias("partition"),
+        position.cast("long").alias("offset"),
+        F.timestamp_millis(F.coalesce("timestamp", F.lit(0))).alias("timestamp"),
+        F.lit(0).alias("timestampType"),
     )
 
 
-def write_keyed_files(records: DataFrame, path: str, partitions: int, mode: str = "append") -> None:
-    """Write ``key, value`` records to Parquet with every key in exactly one output partition."""
-    records.repartition(partitions, "key").write.mode(mode).parquet(path)
+def write_topic(records: DataFrame, path: str, mode: str = "append") -> None:
+    """Write records in envelope form as a topic archive.
+
+    The topic partition is a column, so the records of one partition, or of one
+    busy customer, may lie in several files.
+    """
+    records.write.mode(mode).parquet(path)
 
 
 def write_kafka(records: DataFrame, bootstrap_servers: str, topic: str) -> None:

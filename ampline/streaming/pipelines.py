@@ -15,6 +15,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,9 @@ from ampline.sources.archive import read_archive_stream
 from ampline.sources.sinks import canonical_records
 
 
+VERSIONS = "batch_id bigint, folder string"
+
+
 def _finish(writer, available_now: bool):
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     query = writer.start()
@@ -88,7 +92,7 @@ def run_csp2_enrichment(
         try:
             customers, stations = load(spark)
             rows = enrich_csp2(decode.accepted(batch), customers, stations)
-            records = canonical_records(rows.withColumn("source_topic", F.lit("csp2_transactions")))
+            records = canonical_records(rows, source_topic="csp2_transactions")
             records.write.mode("overwrite").parquet(f"{out_dir}/canonical/batch={batch_id}")
             decode.quarantine_rows(batch).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
         finally:
@@ -111,7 +115,11 @@ def run_csp1_tail(stream: DataFrame, out_dir: str, checkpoint: str, available_no
 
 
 def run_live_mapping(stream: DataFrame, mapping: str, out_dir: str, checkpoint: str, available_now: bool = True):
-    """Keep one mapping table current from its changelog stream; ``out_dir`` always holds the whole table."""
+    """Keep one mapping table current from its changelog stream.
+
+    Every batch writes the whole table to a new folder below ``out_dir`` and
+    records it only when it is complete, so readers always find a whole table.
+    """
     changes = lookups.decode_mapping_log(stream, mapping, distinct=False)
     latest = (
         changes.where(F.col("csp2_id").isNotNull())
@@ -121,14 +129,19 @@ def run_live_mapping(stream: DataFrame, mapping: str, out_dir: str, checkpoint:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         live = batch.where(~F.col("last.is_delete")).select("mapping", "csp2_id", F.col("last.our_id").alias("our_id"))
-        live.write.mode("overwrite").parquet(out_dir)
+        version = f"version-{batch_id}-{uuid.uuid4().hex[:12]}"
+        live.write.parquet(f"{out_dir}/{version}")
+        done = batch.sparkSession.createDataFrame([(batch_id, version)], VERSIONS)
+        done.write.mode("append").parquet(f"{out_dir}/_versions")
 
     writer = latest.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _finish(writer, available_now)
 
 
 def read_live_mapping(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir)
+    """The last complete table that :func:`run_live_mapping` has written to ``out_dir``."""
+    versions = spark.read.schema(VERSIONS).parquet(f"{out_dir}/_versions")
+    return spark.read.parquet(f"{out_dir}/{versions.agg(F.max_by('folder', 'batch_id')).first()[0]}")
 
 
 def csp2_enrichment_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

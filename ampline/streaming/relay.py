@@ -22,6 +22,7 @@ from ampline.operators.normalize import normalize_csp1
 from ampline.schemas import CANONICAL_ROWS, QUARANTINE, RECORD_ID
 from ampline.session import scratch_path
 from ampline.sources.archive import after_positions, next_positions, read_archive, read_archive_stream
+from ampline.sources.sinks import canonical_records
 
 POSITIONS_SCHEMA = "topic string, partition int, next_offset bigint"
 
@@ -43,18 +44,42 @@ def _write_batch(out_dir: str):
     return write
 
 
+def _write_topic_batch(out_dir: str):
+    """Writes a batch as topic records, with the input positions that it reaches."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            records = canonical_records(normalize_csp1(decode.accepted(batch)), source_topic="csp1_transactions")
+            positions = next_positions(batch.select("topic", "partition", "offset"))
+            for name, rows in (("topic", records), ("quarantine", decode.quarantine_rows(batch)), ("positions", positions)):
+                rows.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch={batch_id}")
+        finally:
+            batch.unpersist()
+
+    return write
+
+
 def run_csp1_relay(
-    stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True, deduplicate: bool = True
+    stream: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    available_now: bool = True,
+    deduplicate: bool = True,
+    as_topic: bool = False,
 ):
     """Start the relay; returns the query (finished when ``available_now``).
 
+    With ``as_topic``, it writes records of the canonical topic to ``topic`` and
+    the input positions reached to ``positions``, instead of typed rows.
+
     ``deduplicate`` drops archive copies by record id, keeping seen ids in
     state; a stream read from Kafka, which delivers each offset once, can
     turn it off.
     """
     writer = (
         _csp1_decoded_stream(stream, deduplicate)
-        .writeStream.foreachBatch(_write_batch(out_dir))
+        .writeStream.foreachBatch(_write_topic_batch(out_dir) if as_topic else _write_batch(out_dir))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -81,6 +106,15 @@ def exactly_once_csp1_relay(spark: SparkSession, data_dir: str, max_files_per_tr
     return relay_output(spark, out_dir)
 
 
+def relay_csp1_to_topic(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the CSP1 archive into the canonical topic and return the records written."""
+    out_dir = scratch_path(spark, "csp1-topic")
+    stream = read_archive_stream(spark, data_dir, "csp1_feed", max_files_per_trigger)
+    run_csp1_relay(stream, out_dir, scratch_path(spark, "csp1-topic-checkpoint"), as_topic=True)
+    written = spark.read.option("recursiveFileLookup", "true").parquet(f"{out_dir}/topic")
+    return written.drop("source_topic")
+
+
 def stored_positions(spark: SparkSession, out_dir: str) -> DataFrame | None:
     """Next position per topic partition over all completed runs, or None before the first run."""
     try:

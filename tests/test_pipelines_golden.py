@@ -16,9 +16,9 @@ from ampline.sources.mapping_tables import incremental_rows
 from compare import same_rows
 from envelopes import EPOCH, envelope_df, envelope_rows
 
-# Seed mappings of the provider's customer database (made-up people).
-CUSTOMERS = {373451: "Bryan", 670990: "Jeri", 681601: "Gabrielle", 813366: "Amethyst", 697992: "Peony", 980555: "Will"}
-STATIONS = {i + 1: "CST2:" + s for i, s in enumerate(["ATL", "PEK", "PKX", "CHR", "HND", "CDG", "DFW", "CGK", "DXB", "FRA"])}
+# Mappings made up for these tests.
+CUSTOMERS = {500 + i: f"member-{i}" for i in range(1, 7)}
+STATIONS = {i: f"CST2:POLE{i:02d}" for i in range(1, 11)}
 
 
 def key32(i):
@@ -51,23 +51,23 @@ def csp2_payload(c, s, e):
 def golden_folder(spark, folder):
     csp1_rows = envelope_rows(
         [
-            csp1("Alice", "BER", 12.5),
-            csp1("Alice", "PRG", 0.25),
-            csp1("Bob", "BER", 30.0),
-            csp1("Bob", "BER", 30.0),
-            csp1(None, "BER", 1.0),
-            csp1("Eve", None, 2.0),
-            csp1("Dave", "SYD", None),
+            csp1("rider-1", "A-100", 12.5),
+            csp1("rider-1", "A-200", 0.25),
+            csp1("rider-2", "A-100", 30.0),
+            csp1("rider-2", "A-100", 30.0),
+            csp1(None, "A-100", 1.0),
+            csp1("rider-5", None, 2.0),
+            csp1("rider-4", "A-300", None),
         ],
         topic="csp1_transactions",
     )
     csp2_rows = envelope_rows(
         [
-            csp2_payload(373451, 1, 12500.0),
-            csp2_payload(373451, 10, 100.0),
-            csp2_payload(980555, 1, 50000.0),
-            csp2_payload(111111, 1, 1000.0),
-            csp2_payload(670990, 11, 1000.0),
+            csp2_payload(501, 1, 12500.0),
+            csp2_payload(501, 10, 100.0),
+            csp2_payload(506, 1, 50000.0),
+            csp2_payload(999, 1, 1000.0),
+            csp2_payload(502, 11, 1000.0),
             csp2_payload(None, 1, 1000.0),
         ],
         topic="csp2_transactions",
@@ -89,18 +89,18 @@ def golden_folder(spark, folder):
 
 
 GOLDEN_TOTALS = [
-    ("customer", "Bryan", 2, 12.600000001490116),
-    ("customer", "CSP1:Alice", 2, 12.75),
-    ("customer", "CSP1:Bob", 2, 60.0),
-    ("customer", "CSP1:Dave", 1, 0.0),
-    ("customer", "CSP1:Eve", 1, 2.0),
+    ("customer", "member-1", 2, 12.600000001490116),
+    ("customer", "CSP1:rider-1", 2, 12.75),
+    ("customer", "CSP1:rider-2", 2, 60.0),
+    ("customer", "CSP1:rider-4", 1, 0.0),
+    ("customer", "CSP1:rider-5", 1, 2.0),
     ("customer", "CSP1:null", 1, 1.0),
-    ("customer", "Will", 1, 50.0),
-    ("charging_station", "BER", 4, 73.5),
-    ("charging_station", "CST2:ATL", 2, 62.5),
-    ("charging_station", "CST2:FRA", 1, 0.10000000149011612),
-    ("charging_station", "PRG", 1, 0.25),
-    ("charging_station", "SYD", 1, 0.0),
+    ("customer", "member-6", 1, 50.0),
+    ("charging_station", "A-100", 4, 73.5),
+    ("charging_station", "CST2:POLE01", 2, 62.5),
+    ("charging_station", "CST2:POLE10", 1, 0.10000000149011612),
+    ("charging_station", "A-200", 1, 0.25),
+    ("charging_station", "A-300", 1, 0.0),
 ]
 
 
@@ -122,9 +122,9 @@ def test_metrics_text_golden(spark):
     assert len(lines) == 32
     assert lines[0] == "# HELP transaction_count_per_chargingstation Transactions per Charging Station"
     assert lines[1] == "# TYPE transaction_count_per_chargingstation counter"
-    assert lines[2] == 'transaction_count_per_chargingstation{charging_station = "BER"} 4'
-    assert 'transaction_charged_per_customer{customer = "Bryan"} 12.600000' in lines
-    assert lines[-1] == 'transaction_charged_per_customer{customer = "Will"} 50.000000'
+    assert lines[2] == 'transaction_count_per_chargingstation{charging_station = "A-100"} 4'
+    assert 'transaction_charged_per_customer{customer = "member-1"} 12.600000' in lines
+    assert lines[-1] == 'transaction_charged_per_customer{customer = "member-6"} 50.000000'
 
 
 def test_metrics_text_empty_and_escaped(spark):

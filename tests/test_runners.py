@@ -102,13 +102,12 @@ def test_batch_writers(spark, sf001, scratch):
     assert spark.read.parquet(f"{scratch}/csp1/quarantine").count() == decoded.where("reject_reason is not null").count()
     csp2.run_decode_csp2(spark, sf001, f"{scratch}/csp2")
     assert spark.read.parquet(f"{scratch}/csp2/accepted").count() + spark.read.parquet(f"{scratch}/csp2/quarantine").count() == csp2.decode_csp2_feed(spark, sf001).count()
-    csp2.run_csp2_backfill(spark, sf001, f"{scratch}/backfill", partitions=4)
+    csp2.run_csp2_backfill(spark, sf001, f"{scratch}/backfill")
     assert spark.read.parquet(f"{scratch}/backfill/canonical").count() == csp2.enrich_csp2_as_of(spark, sf001).count()
-    providers.write_canonical_topic(spark, sf001, f"{scratch}/topic", partitions=4)
-    written = spark.read.parquet(f"{scratch}/topic").withColumn("part", F.input_file_name())
-    assert written.count() == providers.canonical_transactions(spark, sf001).count()
-    # Every key lands in exactly one output file.
-    assert written.groupBy("key").agg(F.countDistinct("part").alias("n")).where("n > 1").count() == 0
+    providers.write_canonical_topic(spark, sf001, f"{scratch}/topic")
+    assert spark.read.parquet(f"{scratch}/topic/transactions_feed.parquet").count() == providers.canonical_transactions(spark, sf001).count()
+    rejected = sum(f(spark, sf001).where("reject_reason is not null").count() for f in (csp1.decode_csp1_feed, csp2.decode_csp2_feed))
+    assert spark.read.parquet(f"{scratch}/topic/quarantine").count() == rejected
 
 
 def test_mapping_change_affects_only_later_batches(spark, scratch):
