@@ -150,3 +150,17 @@ def utf8_bytes(text: Column) -> Column:
 def json_bytes(*cols: Column | str) -> Column:
     """A JSON object of the given columns as UTF-8 bytes; null fields are omitted."""
     return F.encode(F.to_json(F.struct(*cols)), "UTF-8")
+
+
+def number_as_written(value: Column, payload: Column, name: str) -> Column:
+    """A text field whose value is a bare number, as the payload spells it.
+
+    The JSON reader gives ``1.50`` as ``1.5``. Only values in the reader's own form
+    for fractions are looked up in the payload; all others are returned as they are.
+    """
+    found = F.regexp_extract_all(
+        payload, F.lit(rf"(?:^|[^A-Za-z0-9_]){name}[\"']?\s*:\s*(-?[0-9][0-9.eE+-]*)"), F.lit(1)
+    )
+    written = F.try_element_at(found, F.lit(-1))
+    same = written.try_cast("double") == value.try_cast("double")
+    return F.when(value.rlike(r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$") & same, written).otherwise(value)

@@ -102,7 +102,7 @@ def decode_payloads(envelope: DataFrame, spec: PayloadSpec) -> DataFrame:
         ],
         *[F.when(fast, t[name]).otherwise(wire.as_long(p[name])).alias(f"_long_{name}") for name in spec.long_fields],
         *[present(name).alias(f"_present_{name}") for name in spec.int32_fields],
-        *[field(name).alias(f"_text_{name}") for name in spec.text_fields],
+        *[wire.number_as_written(field(name), F.col("_text"), name).alias(f"_text_{name}") for name in spec.text_fields],
     )
     energy = F.col("_energy")
 

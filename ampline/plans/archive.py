@@ -57,12 +57,15 @@ def resume_positions(spark: SparkSession, data_dir: str, names: list[str] | None
 def archive_duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record ids stored in more than one row, and whether those rows differ in any other column."""
     envs = [read_archive(spark, data_dir, n, spread=False) for n in ARCHIVES]
-    rest = F.struct("key", "value", "timestamp", "timestampType")
+    # Rows are compared by two hashes of their content, so no payload is shuffled.
+    # Hashes skip nulls; the flags tell a null key from a null value.
+    content = ["key", "value", "timestamp", "timestampType", F.col("key").isNull(), F.col("value").isNull()]
+    hashes = [F.xxhash64(*content), F.hash(*content)]
     grouped = _union(envs).groupBy("topic", "partition", "offset").agg(
-        F.count(F.lit(1)).alias("rows"), F.min(rest).alias("_lo"), F.max(rest).alias("_hi")
+        F.count(F.lit(1)).alias("rows"), *[(F.min(h) != F.max(h)).alias(f"_differs{i}") for i, h in enumerate(hashes)]
     )
     return grouped.where(F.col("rows") > 1).select(
-        "topic", "partition", "offset", "rows", (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("conflicting")
+        "topic", "partition", "offset", "rows", (F.col("_differs0") | F.col("_differs1")).alias("conflicting")
     )
 
 
