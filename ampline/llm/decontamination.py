@@ -60,17 +60,20 @@ _WORDS = _Words()
 _SLOT_HASHES = np.array(sorted(_Words.SLOTS.values()), np.int64)
 
 
-def windows(text: str, size: int) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Words of a text, which of them fill a placeholder, and the hash of each window of ``size`` words."""
+def template(text: str) -> tuple[list[str], np.ndarray]:
+    """The words of a text, and their template hashes."""
     words = WORD.findall(text)
-    hashes = np.fromiter(map(_WORDS.__getitem__, words), np.int64, len(words))
-    slots = np.isin(hashes, _SLOT_HASHES)
-    count = max(0, len(words) - size + 1)
+    return words, np.fromiter(map(_WORDS.__getitem__, words), np.int64, len(words))
+
+
+def windows(hashes: np.ndarray, size: int) -> np.ndarray:
+    """The hash of each window of ``size`` words."""
+    count = max(0, len(hashes) - size + 1)
     rolled = np.full(count, size, np.uint64)
     for i in range(size):
         rolled = rolled * BASE + hashes[i : i + count].view(np.uint64)
         rolled ^= rolled >> np.uint64(29)
-    return words, slots, rolled.view(np.int64)
+    return rolled.view(np.int64)
 
 
 def _bit(hashes: np.ndarray) -> np.ndarray:
@@ -88,10 +91,11 @@ def _window_rows(sizes: list[int] | None, wanted: np.ndarray | None):
         for batch in batches:
             ids, kinds, places, hashes, fillers = [], [], [], [], []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                own = sizes or [min(WINDOW, max(SHORTEST, len(WORD.findall(text or ""))))]
-                for size in own:
-                    words, slots, found = windows(text or "", size)
+                words, template_hashes = template(text or "")
+                for size in sizes or [min(WINDOW, max(SHORTEST, len(words)))]:
+                    found = windows(template_hashes, size)
                     at = np.arange(len(found)) if wanted is None else np.flatnonzero(_unpack(wanted, _bit(found)))
+                    slots = np.isin(template_hashes, _SLOT_HASHES) if len(at) else None
                     for i in at.tolist():
                         filled = [_signed_hash(w) if s else 0 for w, s in zip(words[i : i + size], slots[i : i + size])]
                         fillers.append(filled if any(filled) else [])
