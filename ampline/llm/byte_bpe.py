@@ -28,6 +28,8 @@ MOST_KEPT = 1 << 19
 #: Byte positions whose pieces are merged side by side, and token ids that are decoded together.
 AT_ONCE = 1 << 18
 
+ROWS = 512  # texts that are encoded together
+
 GONE = -1  # the token that stood here is now part of the one to its left
 
 
@@ -235,7 +237,9 @@ class Codec:
 
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
-            return _coder(ranks.value).encode([t or "" for t in texts.to_pylist()])
+            coder = _coder(ranks.value)
+            parts = (texts[i : i + ROWS].to_pylist() for i in range(0, max(1, len(texts)), ROWS))
+            return pa.concat_arrays([coder.encode([t or "" for t in part]) for part in parts])
 
         return encode(text)
 
@@ -279,8 +283,8 @@ def round_trip_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
     @F.arrow_udf("struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>")
     def digests(texts: pa.Array) -> pa.Array:
         coder, rows = _coder(ranks.value), []
-        for i in range(0, len(texts), 512):
-            rows += _digests(coder, [t or "" for t in texts[i : i + 512].to_pylist()])
+        for i in range(0, len(texts), ROWS):
+            rows += _digests(coder, [t or "" for t in texts[i : i + ROWS].to_pylist()])
         return pa.array(rows, fields)
 
     return docs.select("doc_id", digests(F.col("text")).alias("digests")).select("doc_id", "digests.*")
