@@ -172,8 +172,8 @@ def test_sketches_within_bounds(spark, case):
     for r in recs:
         if r["charging_station_id"] is not None:
             values[r["charging_station_id"]].append(r["kwh_charged"])
-            if r["key"] is not None:
-                exact[r["charging_station_id"]].add(r["key"])
+            # A station whose records have no key is listed, with no customers.
+            exact[r["charging_station_id"]] |= set() if r["key"] is None else {r["key"]}
     got = {r.charging_station: r.distinct_customers for r in sketches.approx_distinct_customers_per_station(spark, d).collect()}
     assert set(got) == set(exact)
     for s, ids in exact.items():
