@@ -51,7 +51,7 @@ class _Words(dict):
             else "unit" if word.lower() in UNITS
             else "name" if word[0].isupper() and not word[1:].isupper()
             else None
-        )
+        )
         self[word] = value = self.SLOTS[kind] if kind else _signed_hash(word.lower())
         return value
 
@@ -109,7 +109,7 @@ def _window_rows(sizes: list[int] | None, wanted: np.ndarray | None):
                     pa.array(hashes, pa.int64()), pa.array(fillers, pa.list_(pa.int64())),
                 ],
                 ["id", "size", "at", "window", "fillers"],
-            )
+            )
 
     return rows
 

@@ -90,12 +90,19 @@ def apply_mined(token_sets: DataFrame, mined: DataFrame) -> DataFrame:
     Of several such rules, the most confident decides, then the best supported,
     then the one with more tokens; a tie goes to ``block``.
     """
-    numbered = mined.select(F.xxhash64("tokens").alias("rule_id"), "*")
-    index = numbered.select("rule_id", F.size("tokens").alias("needed"), F.explode("tokens").alias("token"),
-                            F.struct("confidence", "support", F.size("tokens").alias("size"), (F.col("verdict") == "block").alias("block"), "verdict").alias("weight"))
+    weight = F.struct(
+        "confidence", "support", F.size("tokens").alias("size"), (F.col("verdict") == "block").alias("block"), "verdict"
+    )
+    index = mined.select(
+        F.xxhash64("tokens").alias("rule_id"),
+        F.size("tokens").alias("needed"),
+        weight.alias("weight"),
+        F.explode("tokens").alias("token"),
+    )
     hits = token_sets.select("tokens", F.explode("tokens").alias("token")).join(index, "token")
     full = hits.groupBy("tokens", "rule_id", "needed", "weight").agg(F.count("*").alias("met")).where("met = needed")
-    return full.groupBy("tokens").agg(F.max("weight").alias("weight")).select("tokens", F.col("weight.verdict").alias("mined_verdict"))
+    best = full.groupBy("tokens").agg(F.max("weight").alias("weight"))
+    return best.select("tokens", F.col("weight.verdict").alias("mined_verdict"))
 
 
 def judge(pages: DataFrame, rules: list[Rule], otherwise: str = "allow") -> DataFrame:

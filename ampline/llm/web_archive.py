@@ -244,7 +244,7 @@ RESULT = pa.schema(
         ("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
         ("record_type", pa.string()), ("refers_to", pa.int64()),
     ]
-)
+)
 
 
 def archive_round_trip(pages: DataFrame, folder: str | None = None) -> DataFrame:
