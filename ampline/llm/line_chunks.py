@@ -1,138 +1,166 @@
-"""Removing passages of several lines that other documents hold as well.
-
-Texts are cut into chunks of lines where a rolling hash over line hashes has a
-peak. The cuts depend on the lines around them alone, so a passage is cut alike
-wherever it stands, but for its first and last lines. Chunks are then grouped by their bytes over all
-documents, and every chunk stays only where it occurs first.
+"""Removing passages of whole lines that other documents hold as well.
+
+Texts are cut into chunks of consecutive lines. A chunk is bounded by its own
+content alone: from any line on it takes in lines until it has more than a given
+number of words, and likewise backwards from any line. So a passage of that many
+words is cut alike wherever it stands, and chunks overlap until they cover it to
+its first and last line. A rolling hash over the hashes of the lines gives each chunk
+its key. Keys are counted over all documents, chunks of repeated keys are compared
+by their bytes, and each stays only where it occurs first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MASK = (1 << 64) - 1
+from ampline.session import materialize
 
+FACTOR = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
+INVERSE = pow(FACTOR, -1, 1 << 64)
 
-def chunks(text: str) -> list[str]:
-    """Consecutive chunks of at least two lines, which join to ``text``; a text of one line is one chunk.
 
-    A chunk ends where the rolling hash of a line and the one before it is larger
-    than on the lines next to it, which is every third line on average.
-    """
-    lines = _lines(text)
-    hashes = [xxhash.xxh64_intdigest(line.removesuffix("\n")) for line in lines]
-    rolling = [(a * 0x9E3779B97F4A7C15 + b) & MASK for a, b in zip([0, *hashes], hashes)]
-    out, begin = [], 0
-    for i in range(1, len(lines) - 2):
-        if rolling[i - 1] < rolling[i] > rolling[i + 1]:
-            out.append("".join(lines[begin : i + 1]))
-            begin = i + 1
-    return [*out, "".join(lines[begin:])]
+def chunks(lines: list[str], min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(begin, end, key)`` of all chunks, by their beginnings; ``end`` is exclusive.
 
+    A chunk has more than ``min_words`` words and is the shortest such from its
+    first line on or up to its last line.
+    """
+    n = len(lines)
+    words = np.cumsum([0, *(len(line.split()) for line in lines)])
+    if words[-1] <= min_words:
+        return (np.zeros(0, np.int64),) * 3
+    ends = np.searchsorted(words, words[:-1] + min_words, side="right")
+    begins = np.searchsorted(words, words[1:] - min_words, side="left") - 1
+    forwards, backwards = np.flatnonzero(ends <= n), np.flatnonzero(begins >= 0)
+    runs = np.concatenate([forwards * (n + 1) + ends[forwards], begins[backwards] * (n + 1) + backwards + 1])
+    begin, end = np.divmod(np.unique(runs), n + 1)
+    # The hash of a chunk is the difference of two sums, shifted to the chunk's first line.
+    hashes = np.fromiter((xxhash.xxh64_intdigest(line) for line in lines), np.uint64, n)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(hashes * _powers(FACTOR, n), out=sums[1:])
+    return begin, end, ((sums[end] - sums[begin]) * _powers(INVERSE, n)[begin]).view(np.int64)
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    factors = np.full(n, base, np.uint64)
+    factors[0] = 1
+    return np.multiply.accumulate(factors)
+
+
+def _keys(min_words: int):
+    """Each document's keys, with how often it holds them."""
 
-def _lines(text: str) -> list[str]:
-    parts = text.split("\n")
-    return [p + "\n" for p in parts[:-1]] + ([parts[-1]] if parts[-1] else [])
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text in zip(batch.column(0), batch.column(1)):
+                keys, copies = np.unique(chunks((text.as_py() or "").split("\n"), min_words)[2], return_counts=True)
+                if len(keys):
+                    docs = pa.repeat(doc_id, len(keys))
+                    yield pa.RecordBatch.from_arrays([docs, pa.array(keys), pa.array(copies)], ["chunk_doc", "key", "copies"])
 
+    return rows
 
-def _key(chunk: str) -> int | None:
-    """A hash of a chunk of several lines, without its last line end; None for a single line."""
-    chunk = chunk.removesuffix("\n")
-    if "\n" not in chunk:
-        return None
-    return int.from_bytes(xxhash.xxh64_digest(chunk), "big", signed=True)
 
+def _texts(min_words: int):
+    """The bytes of those chunks of a document that are marked as repeated."""
 
-def _chunk_rows(with_text: bool):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, keys, texts = [], [], []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                for chunk in chunks(text or ""):
-                    key = _key(chunk)
-                    if key is not None:
-                        ids.append(doc_id)
-                        keys.append(key)
-                        texts.append(chunk.removesuffix("\n"))
-            columns = [pa.array(ids, pa.int64()), pa.array(keys, pa.int64()), pa.array(texts, pa.string())]
-            names = ["chunk_doc", "key", "chunk"]
-            yield pa.RecordBatch.from_arrays(columns[: 2 + with_text], names[: 2 + with_text])
+            for text, elsewhere, here in zip(*(column.to_pylist() for column in batch.columns)):
+                lines, marked = text.split("\n"), {*elsewhere, *here}
+                found = {key: (a, b) for a, b, key in zip(*map(np.ndarray.tolist, chunks(lines, min_words))) if key in marked}
+                spans = list(found.items())
+                for i in range(0, len(spans), 1000):
+                    part = spans[i : i + 1000]
+                    texts = pa.array(["\n".join(lines[a:b]) for _, (a, b) in part], pa.string())
+                    yield pa.RecordBatch.from_arrays([pa.array([key for key, _ in part], pa.int64()), texts], ["key", "chunk"])
 
     return rows
 
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``(key, first_doc, occurrences)`` of each chunk that occurs more than once.
+def _without(text: str, elsewhere: set[int], here: set[int], min_words: int) -> tuple[str, int]:
+    """The text without chunks that stay elsewhere and without later copies of those that stay here."""
+    lines = text.split("\n")
+    gone, removed, first_end = np.zeros(len(lines), bool), 0, {}
+    for begin, end, key in zip(*map(np.ndarray.tolist, chunks(lines, min_words))):
+        if key in elsewhere or (key in here and begin >= first_end.setdefault(key, end)):
+            gone[begin:end] = True
+            removed += 1
+    return ("\n".join(line for line, out in zip(lines, gone) if not out) if removed else text), removed
 
-    Chunks are grouped by all their bytes. Should two different chunks share a
-    key, neither is reported.
-    """
-    rows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _chunk_rows(True), "chunk_doc long, key long, chunk string"
-    )
-    by_bytes = rows.groupBy("key", "chunk").agg(F.count("*").alias("n"), F.min("chunk_doc").alias("first"))
-    return (
-        by_bytes.groupBy("key")
-        .agg(F.count("*").alias("texts"), F.min("first").alias("first_doc"), F.sum("n").alias("occurrences"))
-        .where("texts = 1 and occurrences > 1 and first_doc is not null")
-        .select("key", "first_doc", "occurrences")
-    )
 
+def without_repeated_chunks(
+    docs: DataFrame, counter: str | None = "removed_chunks", min_words: int = 50
+) -> DataFrame:
+    """``docs`` without repeated passages of over ``min_words`` words in ``text``.
 
-def _without(text: str, elsewhere: set[int], here: set[int]) -> tuple[str, int]:
-    kept, removed = [], 0
-    for chunk in chunks(text):
-        key = _key(chunk)
-        if key in elsewhere:
-            removed += 1
-            continue
-        if key in here:  # first met in this document: its later copies go
-            here = here - {key}
-            elsewhere = elsewhere | {key}
-        kept.append(chunk)
-    text = "".join(kept)
-    return (text.removesuffix("\n") if removed and kept and not text.endswith("\n\n") else text), removed
-
-
-def without_repeated_chunks(docs: DataFrame, counter: str | None = "removed_chunks") -> DataFrame:
-    """``docs`` without repeated chunks of lines in ``text``; the column ``counter`` tells how many went.
-
-    A chunk stays in the document with the smallest ``doc_id`` that holds it,
-    and there only once. Rows that share a ``doc_id`` count as one document.
-    Texts without a repeated chunk, also null and empty ones, stay as they are.
-    No row is dropped: a document made of repeated chunks ends up empty. Without
-    ``counter``, the columns are those of ``docs``; else a column of that name is
-    replaced.
+    A passage is one or more whole lines. It stays in the document with the smallest
+    ``doc_id`` that holds it, and there only once. Rows that share a ``doc_id`` count
+    as one document. All other lines stay as they are, and so do null and empty
+    texts, and texts without a ``doc_id``. No row is dropped: a document made of
+    repeated passages ends up empty. The column ``counter`` tells how many chunks
+    went; a column of that name is replaced. Without ``counter``, the columns are
+    those of ``docs``. Should different chunks share a key, they stay.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_chunk_rows(False), "chunk_doc long, key long")
+    keys = materialize(
+        docs.select(F.col("doc_id").cast("long"), "text")
+        .where("doc_id is not null")
+        .mapInArrow(_keys(min_words), "chunk_doc long, key long, copies long"),
+        "chunk-keys",
+    )
+    repeated = (
+        keys.groupBy("key")
+        .agg(F.min("chunk_doc").alias("first_doc"), F.sum("copies").alias("occurrences"))
+        .where("occurrences > 1")
+    )
     elsewhere = F.col("first_doc") != F.col("chunk_doc")
     marks = (
-        rows.join(repeated_chunks(docs), "key")
+        keys.join(repeated, "key")
         .groupBy("chunk_doc")
         .agg(
             F.collect_set(F.when(elsewhere, F.col("key"))).alias("elsewhere"),
             F.collect_set(F.when(~elsewhere, F.col("key"))).alias("here"),
         )
     )
+    # The document travels as one value, so its columns can't clash with the marks.
+    boxed = docs.select(F.struct("*").alias("doc"))
+    marked = materialize(boxed.join(marks, F.col("doc.doc_id") == F.col("chunk_doc"), "left"), "marked-documents")
+
+    with_marks = marked.where("chunk_doc is not null and doc.text is not null")
+    different = (
+        with_marks.select("doc.text", "elsewhere", "here")
+        .mapInArrow(_texts(min_words), "key long, chunk string")
+        .distinct()
+        .groupBy("key")
+        .agg(F.count("*").alias("texts"))
+        .where("texts > 1")
+    )
+    # Hardly ever a row. As a table of known size, it is broadcast while it is small.
+    unequal = materialize(
+        with_marks.select(F.col("chunk_doc").alias("unequal_doc"), F.explode(F.array_union("elsewhere", "here")).alias("key"))
+        .join(different, "key")
+        .groupBy("unequal_doc")
+        .agg(F.collect_set("key").alias("unequal")),
+        "unequal-chunks",
+    )
     cleaned_type = pa.struct([("text", pa.string()), ("removed", pa.int32())])
 
     @F.arrow_udf("struct<text: string, removed: int>")
-    def clean(texts: pa.Array, elsewhere: pa.Array, here: pa.Array) -> pa.Array:
+    def clean(texts: pa.Array, elsewhere: pa.Array, here: pa.Array, unequal: pa.Array) -> pa.Array:
         out = [
-            (text, 0) if text is None or a is None else _without(text, set(a), set(b))
-            for text, a, b in zip(texts.to_pylist(), elsewhere.to_pylist(), here.to_pylist())
+            (text, 0) if text is None or a is None else _without(text, {*a} - {*(c or ())}, {*b} - {*(c or ())}, min_words)
+            for text, a, b, c in zip(*(column.to_pylist() for column in (texts, elsewhere, here, unequal)))
         ]
         return pa.array([{"text": text, "removed": n} for text, n in out], cleaned_type)
 
-    # The document travels as one value, so its columns can't clash with the marks.
-    boxed = docs.select(F.struct("*").alias("doc"))
-    cleaned = boxed.join(marks, F.col("doc.doc_id") == F.col("chunk_doc"), "left").select(
-        "doc", clean("doc.text", "elsewhere", "here").alias("cleaned")
+    cleaned = marked.join(unequal, F.col("chunk_doc") == F.col("unequal_doc"), "left").select(
+        "doc", clean("doc.text", "elsewhere", "here", "unequal").alias("cleaned")
     )
     changed = {"text": F.col("cleaned.text")} | ({counter: F.col("cleaned.removed")} if counter else {})
     kept = [changed.pop(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns]

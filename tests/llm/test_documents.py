@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -67,24 +68,66 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert simhash.fingerprint_report(docs.limit(0)).count() == 0
 
 
+def repeated_lines(texts: dict, min_words: int) -> dict:
+    """The lines that each text should lose, from all runs of lines of all texts."""
+    runs = {}
+    for i, text in texts.items():
+        lines = (text or "").split("\n")
+        for a in range(len(lines)):
+            for b in range(a + 1, len(lines) + 1):
+                run = "\n".join(lines[a:b])
+                if len(run.split()) > min_words:
+                    runs.setdefault(run, []).append((i, a, b))
+    lost = {i: set() for i in texts}
+    for places in runs.values():
+        for i, a, b in places:
+            if i != min(places)[0]:
+                lost[i].update(range(a, b))
+    return lost
+
+
 def test_repeated_passages_stay_once(spark):
     source = random.Random(5)
-    passage = "\n".join(words(source, 12) for _ in range(24))
-    texts = {i: f"{words(source, 9)}\n{passage}\n{words(source, 9)}" for i in range(1, 8)}
-    texts |= {20: texts[1], 21: None, 22: "", 23: "one line", 24: "one line", 25: "\n\n\n", 26: words(source, 50)}
+    passages = ["\n".join(words(source, n) for n in sizes) for sizes in ([60], [2, 30, 25, 1], [12] * 9, [3] * 20, [0, 51, 0])]
+    short = words(source, 50)
+    texts = {}
+    for i in range(1, 40):
+        own = [words(source, source.randint(0, 30)) for _ in range(source.randint(2, 6))]
+        own.insert(source.randint(0, len(own)), source.choice([*passages, short]))
+        texts[i] = "\n".join(own)
+    texts |= {50: texts[1], 51: None, 52: "", 53: "one line", 54: "one line", 55: "\n\n\n", 56: words(source, 60)}
     docs = table(spark, texts)
     got = {r.doc_id: r for r in line_chunks.without_repeated_chunks(docs).collect()}
-    assert got.keys() == texts.keys()
-    assert got[1].text == texts[1] and got[1].key == "k"
-    assert got[20].text == "" and got[20].removed_chunks > 0
-    for i in range(2, 8):
-        own = texts[i].split("\n")
-        assert own[0] in got[i].text and own[-1] in got[i].text
-        assert sum(line in got[i].text for line in passage.split("\n")) <= 8
-    assert all(got[i].text == texts[i] for i in (21, 22, 23, 24, 26))
+    lost = repeated_lines(texts, 50)
+    assert sum(map(bool, lost.values())) > 20
+    for i, text in texts.items():
+        kept = text and "\n".join(line for n, line in enumerate(text.split("\n")) if n not in lost[i])
+        assert (got[i].text, got[i].removed_chunks > 0, got[i].key) == (kept, bool(lost[i]), "k")
     assert line_chunks.without_repeated_chunks(docs, counter=None).columns == docs.columns
-    for text in texts.values():
-        assert "".join(line_chunks.chunks(text or "")) == (text or "")
+    assert line_chunks.without_repeated_chunks(docs.limit(0)).count() == 0
+
+
+def test_passages_repeated_within_a_text_and_repeated_rows(spark):
+    source = random.Random(8)
+    passage, end = words(source, 70), words(source, 5)
+    rows = [(1, f"{passage}\n{end}\n{passage}"), (2, passage + "\nx"), (2, passage + "\nx"), (None, passage), (3, "a b\n" * 200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(r.text for r in line_chunks.without_repeated_chunks(docs).collect())
+    assert got == sorted([f"{passage}\n{end}", "x", "x", passage, "a b\n" * 26])
+
+
+def test_different_chunks_with_one_key_stay(spark, monkeypatch):
+    passage = words(random.Random(9), 60)
+    docs = spark.createDataFrame([(1, f"{passage}\nx"), (2, f"{passage}\ny")], "doc_id long, text string")
+    (key,) = line_chunks.chunks([passage], 50)[2].tolist()
+
+    def other_bytes(batches):  # as if the two documents' chunks had only their key in common
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([key] * batch.num_rows), batch.column(0)], ["key", "chunk"])
+
+    assert {r.text for r in line_chunks.without_repeated_chunks(docs).collect()} == {f"{passage}\nx", "y"}
+    monkeypatch.setattr(line_chunks, "_texts", lambda min_words: other_bytes)
+    assert {r.text for r in line_chunks.without_repeated_chunks(docs).collect()} == {f"{passage}\nx", f"{passage}\ny"}
 
 
 def test_quality_on_held_out_documents(spark):
