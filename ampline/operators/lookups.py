@@ -143,9 +143,12 @@ def lookup_as_of(
     fact_time: str,
     out_col: str,
     max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    keep_unmapped: bool = False,
 ) -> DataFrame:
     """Join each fact to the mapping in force at its time; drop it when none is, or a delete is.
 
+    With ``keep_unmapped``, such a fact stays, with a null in ``out_col``.
+
     The change at or before the fact's time holds for it (a change at the
     same instant counts as earlier). Later changes never revise a fact. This
     is an equi-join on the id with a range condition on time: each fact
@@ -167,7 +170,10 @@ def lookup_as_of(
         & (side["_iv_from"] <= t)
         & (side["_iv_to"].isNull() | (t < side["_iv_to"]))
     )
-    joined = facts.join(side, cond, "inner").where(~F.col("_iv_delete"))
+    if keep_unmapped:
+        joined = facts.join(side, cond, "left")  # a delete has no value
+    else:
+        joined = facts.join(side, cond, "inner").where(~F.col("_iv_delete"))
     return joined.drop("_iv_id", "_iv_from", "_iv_to", "_iv_delete").withColumnRenamed("_iv_value", out_col)
 
 

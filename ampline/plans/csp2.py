@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ampline.functions.units import utc_day_of_timestamp
+from ampline.functions.units import utc_day_of_timestamp, wh_to_kwh
 from ampline.operators import decode, lookups
 from ampline.operators.normalize import canonical_from_enriched, enrich_csp2
 from ampline.plans.mappings import current_mapping, mapping_changes
-from ampline.sources.archive import read_archive
+from ampline.sources.archive import read_archive, table_path
 from ampline.sources.sinks import canonical_records, write_decoded, write_topic
 
 CSP2_FEED = "csp2_feed"
@@ -109,6 +109,46 @@ def enrich_csp2_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return canonical_from_enriched(step, F.unix_millis(F.col("record_time")))
 
 
+def recover_late_mapped_csp2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CSP2 transactions that had no mapping at their record time, but have one now.
+
+    They complete :func:`enrich_csp2_as_of`: no record is in both, and together
+    they hold every record that the current mappings can enrich. The two flags tell
+    which id was missing.
+    """
+    facts = decode.accepted(decoded_csp2(spark, data_dir))
+    ids = (("customer", "customer_id"), ("station", "charging_station_id"))
+    for mapping, fact_id in ids:
+        intervals = lookups.validity_intervals(mapping_changes(spark, data_dir, mapping, distinct=False))
+        facts = lookups.lookup_as_of(facts, intervals, fact_id, "record_time", f"_{mapping}_then", keep_unmapped=True)
+    facts = facts.where(F.col("_customer_then").isNull() | F.col("_station_then").isNull())
+    for mapping, fact_id in ids:
+        facts = lookups.lookup(facts, current_mapping(spark, data_dir, mapping), fact_id, f"_{mapping}")
+    return facts.select(
+        F.col("partition").alias("source_partition"),
+        F.col("offset").alias("source_offset"),
+        F.col("_customer").alias("key"),
+        F.col("_customer").alias("customer_id"),
+        F.col("_station").alias("charging_station_id"),
+        wh_to_kwh(F.col("wh_charged")).alias("kwh_charged"),
+        F.unix_millis("record_time").alias("timestamp"),
+        F.col("_customer_then").isNull().alias("customer_was_missing"),
+        F.col("_station_then").isNull().alias("station_was_missing"),
+    )
+
+
+def run_csp2_recovery(spark: SparkSession, data_dir: str, topic_dir: str) -> None:
+    """Add the recovered transactions to the canonical topic in ``topic_dir``, each once.
+
+    A record's offset follows from its source position, so records that an
+    earlier run added are known by it, even if their mapping has changed since.
+    """
+    records = canonical_records(recover_late_mapped_csp2(spark, data_dir), source_topic="csp2_transactions")
+    known = read_archive(spark, topic_dir, "transactions_feed", spread=False).select("offset")
+    new = records.join(known, "offset", "left_anti").select(records.columns)
+    write_topic(new, table_path(topic_dir, "transactions_feed"))
+
+
 def run_decode_csp2(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write decoded CSP2 records to a typed table and rejects to a quarantine."""
     write_decoded(decoded_csp2(spark, data_dir, with_raw=True), out_dir, decode.CSP2_COLUMNS)

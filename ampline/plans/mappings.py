@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ampline.functions import wire
 from ampline.operators import lookups
 from ampline.session import materialize, scratch_path
 from ampline.sources.archive import read_archive, table_path
 from ampline.sources.mapping_tables import incremental_rows, load_marks, next_mark, read_mapping_table, store_marks
+from ampline.sources.sinks import write_topic
 
 # Mapping name, changelog archive, SQL table name.
 MAPPINGS = [
@@ -171,6 +173,25 @@ def publish_mapping_tables(
     return parts[0].unionByName(parts[1])
 
 
+def write_mapping_topics(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write both SQL mapping tables to ``out_dir`` as changelog archives that lookups can read.
+
+    A record's offset follows from its id, so a repeated run replaces the mapping by itself.
+    """
+    for _, log, table in MAPPINGS:
+        rows = lookups.mapping_records(read_mapping_table(spark, data_dir, table), TOPIC_PREFIX + table)
+        records = rows.select(
+            "key",
+            "value",
+            "topic",
+            F.lit(0).alias("partition"),
+            (F.col("csp2_id").cast("long") - F.lit(wire.INT32_MIN)).alias("offset"),
+            F.timestamp_millis(F.lit(0)).alias("timestamp"),
+            F.lit(0).alias("timestampType"),
+        )
+        write_topic(records, table_path(out_dir, log), "overwrite")
+
+
 def run_mapping_publisher(spark: SparkSession, data_dir: str, out_dir: str, marks_path: str) -> dict[str, int]:
     """Publish rows above the stored marks to ``out_dir/<topic>``, then store the new marks.
 

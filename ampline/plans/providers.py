@@ -15,8 +15,8 @@ from ampline.operators import decode, totals
 from ampline.operators.normalize import enrich_csp2, normalize_csp1
 from ampline.plans.csp1 import CSP1_FEED, decoded_csp1
 from ampline.plans.csp2 import CSP2_FEED, decoded_csp2, flag_mapped
-from ampline.plans.mappings import current_mapping
-from ampline.plans.usage import TRANSACTIONS
+from ampline.plans.mappings import current_mapping, write_mapping_topics
+from ampline.plans.usage import TRANSACTIONS, publish_dashboard
 from ampline.session import scratch_path
 from ampline.sources.archive import read_archive, table_path
 from ampline.sources.sinks import canonical_records, write_topic
@@ -25,13 +25,18 @@ CSP1_TOPIC = "csp1_transactions"
 CSP2_TOPIC = "csp2_transactions"
 
 
-def canonical_transactions(spark: SparkSession, data_dir: str, clock: Column | None = None) -> DataFrame:
-    """UNION ALL of both normalisers' rows, tagged with the source topic; no payload deduplication."""
+def canonical_transactions(
+    spark: SparkSession, data_dir: str, clock: Column | None = None, mappings_dir: str | None = None
+) -> DataFrame:
+    """UNION ALL of both normalisers' rows, tagged with the source topic; no payload deduplication.
+
+    The mapping changelogs are those in ``mappings_dir``, by default ``data_dir``.
+    """
     csp1 = normalize_csp1(decode.accepted(decoded_csp1(spark, data_dir)))
     csp2 = enrich_csp2(
         decode.accepted(decoded_csp2(spark, data_dir)),
-        current_mapping(spark, data_dir, "customer"),
-        current_mapping(spark, data_dir, "station"),
+        current_mapping(spark, mappings_dir or data_dir, "customer"),
+        current_mapping(spark, mappings_dir or data_dir, "station"),
         clock,
     )
     return csp1.select(F.lit(CSP1_TOPIC).alias("source_topic"), "*").unionByName(
@@ -114,6 +119,10 @@ def write_canonical_topic(spark: SparkSession, data_dir: str, out_dir: str) -> N
     Jobs over the canonical topic can take ``out_dir`` as their data folder.
     """
     write_topic(canonical_records(canonical_transactions(spark, data_dir)), table_path(out_dir, "transactions_feed"), "overwrite")
+    _write_rejects(spark, data_dir, out_dir)
+
+
+def _write_rejects(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     rejects = decode.quarantine_rows(decoded_csp1(spark, data_dir, with_raw=True)).unionByName(
         decode.quarantine_rows(decoded_csp2(spark, data_dir, with_raw=True))
     )
@@ -125,3 +134,25 @@ def publish_canonical_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     out_dir = scratch_path(spark, "canonical-topic")
     write_canonical_topic(spark, data_dir, out_dir)
     return spark.read.parquet(table_path(out_dir, "transactions_feed"))
+
+
+def run_sources_to_dashboard(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Run all steps from the sources to the dashboard, below ``out_dir``.
+
+    The SQL mapping tables go to their changelog topics, both feeds to the
+    canonical topic and ``quarantine``, and that topic's totals and metrics text to
+    ``dashboard``. CSP2 transactions take their record time, so a repeated run adds
+    only copies, which count once.
+    """
+    write_mapping_topics(spark, data_dir, out_dir)
+    rows = canonical_transactions(spark, data_dir, F.unix_millis("record_time"), mappings_dir=out_dir)
+    write_topic(canonical_records(rows), table_path(out_dir, TRANSACTIONS))
+    _write_rejects(spark, data_dir, out_dir)
+    publish_dashboard(spark, out_dir, f"{out_dir}/dashboard")
+
+
+def sources_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals per customer and station after a run of all steps from the sources to the dashboard."""
+    out_dir = scratch_path(spark, "sources-to-dashboard")
+    run_sources_to_dashboard(spark, data_dir, out_dir)
+    return spark.read.parquet(f"{out_dir}/dashboard/usage_totals")

@@ -13,13 +13,16 @@ totals; the shuffle partition count is fixed by the checkpoint's first run.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ampline.operators import decode, totals
+from ampline.operators.metrics import metrics_text
 from ampline.schemas import RECORD_ID
 from ampline.session import scratch_path
 from ampline.sources.archive import read_archive_stream
+from ampline.sources.sinks import write_text
 
 UPDATES_SCHEMA = "dimension string, entity_id string, transaction_count bigint, kwh_total double, batch_id bigint"
 
@@ -48,6 +51,8 @@ def _write_updates(out_dir: str):
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
             f"{out_dir}/batch={batch_id}"
         )
+        complete = batch.sparkSession.range(batch_id, batch_id + 1)
+        complete.write.mode("overwrite").parquet(f"{out_dir}/_complete/batch={batch_id}")
 
     return write
 
@@ -82,6 +87,24 @@ def latest_totals(updates: DataFrame) -> DataFrame:
     return last.select("dimension", "entity_id", "t.transaction_count", "t.kwh_total")
 
 
+def complete_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current totals as of the last batch that is wholly written; empty before the first.
+
+    Customers and stations then cover the same records, even while a batch is written.
+    """
+    try:
+        complete = spark.read.schema("id long").option("recursiveFileLookup", "true").parquet(f"{out_dir}/_complete")
+    except AnalysisException:
+        return latest_totals(spark.createDataFrame([], UPDATES_SCHEMA))
+    last = complete.select(F.max("id")).scalar()
+    return latest_totals(read_updates(spark, out_dir).where(F.col("batch_id") <= last))
+
+
+def write_live_metrics(spark: SparkSession, out_dir: str, path: str) -> None:
+    """Write the metrics text of the stream's current totals to ``path``, in a folder of text files."""
+    write_text(metrics_text(complete_totals(spark, out_dir)).orderBy("line_no"), path)
+
+
 def _run_on_archive(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None) -> tuple[str, str]:
     out_dir = scratch_path(spark, "usage-updates")
     checkpoint = scratch_path(spark, "usage-totals-checkpoint")
@@ -102,6 +125,12 @@ def streaming_running_totals(spark: SparkSession, data_dir: str, max_files_per_t
     return latest_totals(read_updates(spark, out_dir))
 
 
+def live_dashboard_metrics(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Metrics text, line by line, of the totals that the stream over the transactions archive keeps."""
+    out_dir, _ = _run_on_archive(spark, data_dir, max_files_per_trigger)
+    return metrics_text(complete_totals(spark, out_dir))
+
+
 def totals_from_state(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Scan the totals held in a totals stream's checkpoint, without the published table.
 
