@@ -70,13 +70,17 @@ def archive_duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payload bytes delivered at more than one offset of a feed (producer retries)."""
-    records = _union(
-        [
-            distinct_records(read_archive(spark, data_dir, n, spread=False).select("topic", "partition", "offset", "value"))
-            for n in FEEDS
-        ]
-    ).where(F.col("value").isNotNull())
+    """Payload bytes delivered at more than one offset of a feed (producer retries).
+
+    Hashes tell which payloads may be repeated; only those are compared by their bytes.
+    """
+    position = ["topic", "partition", "offset"]
+    stored = _union([read_archive(spark, data_dir, n, spread=False).select(*position, "value") for n in FEEDS])
+    stored = stored.where(F.col("value").isNotNull()).withColumn("_hash", F.xxhash64("value"))
+    hashes = distinct_records(stored.select(*position, "_hash")).groupBy("topic", "_hash").agg(F.count("*").alias("n"))
+    # As a table of known size, the repeated hashes are broadcast while they are few.
+    repeated = materialize(hashes.where("n > 1").select("topic", "_hash"), "repeated-payload-hashes")
+    records = distinct_records(stored.join(repeated, ["topic", "_hash"], "left_semi").select(*position, "value"))
     grouped = records.groupBy("topic", "value").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("partition", "offset")).alias("_first")
     )
