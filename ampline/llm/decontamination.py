@@ -5,6 +5,10 @@ consecutive words of such templates are matched by hash between documents and
 benchmark items. What stands in the placeholders is then compared: in a
 re-parameterised copy, each value of the item is replaced by one value
 throughout. Matches of unrelated texts don't agree in that way.
+
+Names show only by their capitals, so each text is read a second time without
+regard to case, with names as plain words. That finds items written in capitals,
+in lower case or in title case.
 """
 
 from __future__ import annotations
@@ -39,24 +43,27 @@ def _signed_hash(text: str) -> int:
 
 
 class _Words(dict):
-    """Template hash of each word met so far; placeholders have hashes of their own."""
+    """Hash of each word met so far, whatever its case; placeholders have hashes of their own."""
 
     SLOTS = {kind: _signed_hash(f"<{kind}>") for kind in ("number", "name", "unit")}
 
+    def __init__(self, names: bool):
+        self.names = names  # whether capitalised words are placeholders
+
     def __missing__(self, word: str) -> int:
         if len(self) > 500_000:
             self.clear()
         kind = (
             "number" if any(map(str.isdigit, word))
             else "unit" if word.lower() in UNITS
-            else "name" if word[0].isupper() and not word[1:].isupper()
+            else "name" if self.names and word[0].isupper() and not word[1:].isupper()
             else None
         )
-        self[word] = value = self.SLOTS[kind] if kind else _signed_hash(word.lower())
+        self[word] = value = self.SLOTS[kind] if kind else _signed_hash(word.casefold())
         return value
 
 
-_WORDS = _Words()
+_WORDS, _CASELESS_WORDS = _Words(names=True), _Words(names=False)
 _SLOT_HASHES = np.array(sorted(_Words.SLOTS.values()), np.int64)
 
 
@@ -66,6 +73,14 @@ def template(text: str) -> tuple[list[str], np.ndarray]:
     return words, np.fromiter(map(_WORDS.__getitem__, words), np.int64, len(words))
 
 
+def caseless(words: list[str], hashes: np.ndarray) -> np.ndarray:
+    """The template hashes of a text if names are plain words."""
+    hashes = hashes.copy()
+    names = np.flatnonzero(hashes == _Words.SLOTS["name"])
+    hashes[names] = [_CASELESS_WORDS[words[i]] for i in names.tolist()]
+    return hashes
+
+
 def windows(hashes: np.ndarray, size: int) -> np.ndarray:
     """The hash of each window of ``size`` words."""
     count = max(0, len(hashes) - size + 1)
@@ -81,7 +96,7 @@ def _bit(hashes: np.ndarray) -> np.ndarray:
 
 
 def _window_rows(sizes: list[int] | None, wanted: np.ndarray | None):
-    """Rows ``(id, size, at, window, fillers)`` for batches of ``(id, text)``.
+    """Rows ``(id, size, caseless, at, window, fillers)`` for batches of ``(id, text)``.
 
     Without ``sizes``, each text has the one window size that suits its length.
     ``wanted`` is a bitmap of the window hashes worth a row.
@@ -89,26 +104,32 @@ def _window_rows(sizes: list[int] | None, wanted: np.ndarray | None):
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, kinds, places, hashes, fillers = [], [], [], [], []
+            ids, sizes_found, readings, places, hashes, fillers = [], [], [], [], [], []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words, template_hashes = template(text or "")
-                for size in sizes or [min(WINDOW, max(SHORTEST, len(words)))]:
-                    found = windows(template_hashes, size)
-                    at = np.arange(len(found)) if wanted is None else np.flatnonzero(_unpack(wanted, _bit(found)))
-                    slots = np.isin(template_hashes, _SLOT_HASHES) if len(at) else None
-                    for i in at.tolist():
-                        filled = [_signed_hash(w) if s else 0 for w, s in zip(words[i : i + size], slots[i : i + size])]
-                        fillers.append(filled if any(filled) else [])
-                    ids += [key] * len(at)
-                    kinds += [size] * len(at)
-                    places += at.tolist()
-                    hashes += found[at].tolist()
+                words, with_names = template(text or "")
+                own_sizes = sizes or [min(WINDOW, max(SHORTEST, len(words)))]
+                for reading, word_hashes in enumerate((with_names, caseless(words, with_names))):
+                    for size in own_sizes:
+                        found = windows(word_hashes, size)
+                        at = np.arange(len(found)) if wanted is None else np.flatnonzero(_unpack(wanted, _bit(found)))
+                        slots = np.isin(word_hashes, _SLOT_HASHES) if len(at) else None
+                        for i in at.tolist():
+                            filled = [
+                                _signed_hash(w.casefold()) if s else 0
+                                for w, s in zip(words[i : i + size], slots[i : i + size])
+                            ]
+                            fillers.append(filled if any(filled) else [])
+                        ids += [key] * len(at)
+                        sizes_found += [size] * len(at)
+                        readings += [reading == 1] * len(at)
+                        places += at.tolist()
+                        hashes += found[at].tolist()
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(ids, pa.int64()), pa.array(kinds, pa.int32()), pa.array(places, pa.int32()),
-                    pa.array(hashes, pa.int64()), pa.array(fillers, pa.list_(pa.int64())),
+                    pa.array(ids, pa.int64()), pa.array(sizes_found, pa.int32()), pa.array(readings, pa.bool_()),
+                    pa.array(places, pa.int32()), pa.array(hashes, pa.int64()), pa.array(fillers, pa.list_(pa.int64())),
                 ],
-                ["id", "size", "at", "window", "fillers"],
+                ["id", "size", "caseless", "at", "window", "fillers"],
             )
 
     return rows
@@ -118,15 +139,15 @@ def _unpack(bitmap: np.ndarray, at: np.ndarray) -> np.ndarray:
     return bitmap[at >> 3] >> (at & 7).astype(np.uint8) & 1
 
 
-ROWS = "id long, size int, at int, window long, fillers array<long>"
+ROWS = "id long, size int, caseless boolean, at int, window long, fillers array<long>"
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> DataFrame:
     """``(doc_id, item_id, matched)`` for each benchmark item that a document holds.
 
     ``matched`` is the share of the item's windows that stand in the document in
-    the same order and at the same distances, with consistent placeholders; it
-    is at least ``share``. Null texts, texts or items of fewer than five words,
+    the same order and at the same distances, with consistent placeholders, read
+    with or without regard to case, whichever gives more; it is at least ``share``. Null texts, texts or items of fewer than five words,
     and rows without an id match nothing.
     """
     spark = docs.sparkSession
@@ -135,7 +156,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = 0.5)
         .select(F.col("item_id").cast("long"), "text")
         .distinct()
         .mapInArrow(_window_rows(None, None), ROWS)
-        .toDF("item_id", "size", "item_at", "window", "item_fillers")
+        .toDF("item_id", "size", "caseless", "item_at", "window", "item_fillers")
     )
     # The driver gets one bit for each window hash: at most 2 MB, whatever the benchmark's size.
     bitmap = np.zeros(1 << FILTER_BITS - 3, np.uint8)
@@ -158,8 +179,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = 0.5)
     )
     pairs = F.arrays_zip(F.col("item_fillers").alias("item"), F.col("fillers").alias("doc"))
     aligned = (
-        found.join(items, ["size", "window"])
-        .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
+        found.join(items, ["size", "caseless", "window"])
+        .groupBy("doc_id", "item_id", "caseless", (F.col("at") - F.col("item_at")).alias("shift"))
         .agg(
             F.countDistinct("item_at").alias("windows"),
             F.array_distinct(F.flatten(F.collect_set(pairs))).alias("slots"),
@@ -167,10 +188,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = 0.5)
     )
     values = F.array_distinct(F.transform("slots", lambda s: s["item"]))
     total = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("total"))
+    windows_by = lambda reading: F.coalesce(F.sum(F.when(reading, F.col("windows"))), F.lit(0))
     return (
         aligned.where(F.size("slots") == F.size(values))
         .groupBy("doc_id", "item_id")
-        .agg(F.sum("windows").alias("windows"))
+        .agg(F.greatest(windows_by(F.col("caseless")), windows_by(~F.col("caseless"))).alias("windows"))
         .join(total, "item_id")
         .select("doc_id", "item_id", F.least(F.lit(1.0), F.col("windows") / F.col("total")).alias("matched"))
         .where(F.col("matched") >= share)

@@ -161,6 +161,15 @@ def test_benchmark_items_are_found_also_with_other_numbers(spark):
     assert decontamination.benchmark_matches(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_items_are_found_in_any_letter_case(spark):
+    item = "In March, Anna met Boris. They bought 12 pears. Then Clara came. She ate 7. Who had the rest? Why?"
+    forms = [item.upper(), item.lower(), item.title(), item.swapcase(), item.upper().replace("12", "15")]
+    docs = table(spark, dict(enumerate(forms)))
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    got = {r.doc_id: r.matched for r in decontamination.benchmark_matches(docs, benchmark).collect()}
+    assert got == dict.fromkeys(range(5), 1.0)
+
+
 def brute_spans(text: str) -> list[tuple[int, int, int]]:
     def luhn(d):
         return sum(int(c) if i % 2 == 0 else sum(map(int, str(2 * int(c)))) for i, c in enumerate(reversed(d))) % 10 == 0
