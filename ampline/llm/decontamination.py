@@ -32,7 +32,8 @@ UNITS = set(
 )
 WORD = regex.compile(r"[\p{L}\p{N}]+(?:[.,]\p{N}+)*")
 
-WINDOW = 8  # words; shorter items are matched whole
+WINDOW = 5  # words; one changed word breaks no more windows than this
+WHOLE = 8  # items of up to so many words are matched whole
 SHORTEST = 5  # items of fewer words are not searched for
 FILTER_BITS = 24  # of the broadcast filter, whose size does not depend on the benchmark
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -107,7 +108,7 @@ def _window_rows(sizes: list[int] | None, wanted: np.ndarray | None):
             ids, sizes_found, readings, places, hashes, fillers = [], [], [], [], [], []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 words, with_names = template(text or "")
-                own_sizes = sizes or [min(WINDOW, max(SHORTEST, len(words)))]
+                own_sizes = sizes or [len(words) if SHORTEST <= len(words) <= WHOLE else WINDOW]
                 for reading, word_hashes in enumerate((with_names, caseless(words, with_names))):
                     for size in own_sizes:
                         found = windows(word_hashes, size)
@@ -182,13 +183,14 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = 0.5)
         found.join(items, ["size", "caseless", "window"])
         .groupBy("doc_id", "item_id", "caseless", (F.col("at") - F.col("item_at")).alias("shift"))
         .agg(
-            F.countDistinct("item_at").alias("windows"),
+            F.collect_set("item_at").alias("windows"),
             F.array_distinct(F.flatten(F.collect_set(pairs))).alias("slots"),
         )
     )
     values = F.array_distinct(F.transform("slots", lambda s: s["item"]))
     total = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("total"))
-    windows_by = lambda reading: F.coalesce(F.sum(F.when(reading, F.col("windows"))), F.lit(0))
+    # A window that the document holds several times counts once.
+    windows_by = lambda reading: F.size(F.array_distinct(F.flatten(F.collect_list(F.when(reading, F.col("windows"))))))
     return (
         aligned.where(F.size("slots") == F.size(values))
         .groupBy("doc_id", "item_id")

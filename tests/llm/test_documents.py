@@ -170,6 +170,15 @@ def test_benchmark_items_are_found_in_any_letter_case(spark):
     assert got == dict.fromkeys(range(5), 1.0)
 
 
+def test_benchmark_items_are_found_after_small_edits(spark):
+    item = "a baker sells bread to Anna and then gives the rest of it away for free at noon"
+    one_word, two_words = item.replace("rest", "remains"), item.replace("Anna", "Mary Ann")
+    often = " ".join(["a baker sells bread to Anna"] * 9)  # a small part of the item
+    docs = table(spark, {1: one_word, 2: two_words, 3: often})
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert {r.doc_id for r in decontamination.benchmark_matches(docs, benchmark).collect()} == {1, 2}
+
+
 def brute_spans(text: str) -> list[tuple[int, int, int]]:
     def luhn(d):
         return sum(int(c) if i % 2 == 0 else sum(map(int, str(2 * int(c)))) for i, c in enumerate(reversed(d))) % 10 == 0
