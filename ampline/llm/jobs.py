@@ -9,15 +9,18 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ampline.llm import (
     byte_bpe,
     curve_search,
     decontamination,
+    exact_copies,
     line_chunks,
     personal_data,
     quality,
     simhash,
+    source_divergence,
     token_counts,
     url_filter,
     web_archive,
@@ -95,3 +98,16 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     vectors = _table(spark, data_dir, "embeddings").select("vec_id", "embedding")
     return curve_search.nearest(vectors, vectors.where("vec_id % 20 = 0"), top=20)
+
+
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact copies among all documents, where the newer half of the ids comes as a new batch to the older half."""
+    docs = _table(spark, data_dir, "documents")
+    first, last = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
+    middle = ((first or 0) + (last or 0)) // 2
+    return exact_copies.copy_report(docs, is_new=F.col("doc_id") > middle)
+
+
+def document_source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which terms set each source apart."""
+    return source_divergence.divergence(_table(spark, data_dir, "documents"))
