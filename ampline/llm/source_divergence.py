@@ -17,22 +17,21 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ampline.llm.perfect_hash import PerfectHash
 from ampline.llm.words import LETTERS, in_parts, split_words
 from ampline.session import materialize
 
-#: Bytes of terms in a shard, and shards that are sent to the tasks at once. More shards take more passes.
-SHARD_BYTES = 1 << 20
-SHARDS_AT_ONCE = 48
-#: Counters that a task holds before it passes them on.
-COUNTERS = 4 << 20
-#: Counters of the blocks in which sources are compared; blocks grow with the number of sources.
-MIN_BLOCK, MAX_BLOCK = 1 << 16, 1 << 24
+#: Terms in a shard, on average, and shards that are sent to the tasks at once. More shards take more passes.
+SHARD_TERMS = 2048
+SHARDS_AT_ONCE = 1000
+#: Counters that a task holds, and rows of single terms that it sums up, before it passes them on.
+COUNTERS = 16 << 20
+TERM_ROWS = 1 << 19
 
-SCALE = 1_000_000_000
+SCALE = 1000  # shares are in billionths, found in three steps of a thousand
 SMOOTHING = 5
 GROUP = ["lang", "source"]
 
@@ -43,7 +42,15 @@ def _coded(values: pa.Array) -> tuple[np.ndarray, pa.Array]:
 
 
 def _terms_of_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many documents of a language each term occurs, part by part."""
+    """In how many documents of a language each term occurs, summed up over many documents."""
+    waiting: list[pa.RecordBatch] = []
+
+    def passed_on() -> Iterator[pa.RecordBatch]:
+        if waiting:
+            found = pa.Table.from_batches(waiting).group_by(["lang", "term"]).aggregate([("n", "sum")])
+            yield from found.rename_columns(["lang", "term", "n"]).to_batches()
+            waiting.clear()
+
     for batch in in_parts(batches, "text"):
         words, ends = split_words(batch.column("text"), LETTERS, lower=True)
         if not len(words):
@@ -53,8 +60,11 @@ def _terms_of_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         document = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
         once = np.unique(document * len(terms) + term)
         found, n = np.unique(lang[once // len(terms)] * len(terms) + once % len(terms), return_counts=True)
-        columns = [langs.take(pa.array(found // len(terms))), terms.take(pa.array(found % len(terms))), pa.array(n)]
-        yield pa.RecordBatch.from_arrays([columns[0], columns[1].cast(pa.string()), columns[2]], ["lang", "term", "n"])
+        names = langs.take(pa.array(found // len(terms))), terms.take(pa.array(found % len(terms))).cast(pa.string())
+        waiting.append(pa.RecordBatch.from_arrays([*names, pa.array(n)], ["lang", "term", "n"]))
+        if sum(map(len, waiting)) > TERM_ROWS:
+            yield from passed_on()
+    yield from passed_on()
 
 
 def frequent_terms(docs: DataFrame, min_documents: int) -> DataFrame:
@@ -65,103 +75,146 @@ def frequent_terms(docs: DataFrame, min_documents: int) -> DataFrame:
 
 def _hash_of_shard(shard: pa.Table) -> pa.Table:
     found = PerfectHash.of(shard["term"].combine_chunks())
-    row = {"shard": shard["shard"][:1], "sizes": [found.sizes], "bits": [np.packbits(found.bits).tobytes()]}
-    row["keys"] = pa.array([found.keys.to_pylist()], pa.list_(pa.string()))
+    row = {"lang": shard["lang"][:1], "shard": shard["shard"][:1], "shards": shard["shards"][:1], "sizes": [found.sizes]}
+    row |= {"bits": [np.packbits(found.bits).tobytes()], "terms": pa.array([found.keys.to_pylist()], pa.list_(pa.string()))}
     return pa.table(row)
 
 
-def _loaded(row: Row) -> PerfectHash:
-    bits = np.unpackbits(np.frombuffer(row["bits"], np.uint8), count=sum(row["sizes"])).astype(bool)
-    return PerfectHash(row["sizes"], bits, pa.array(row["keys"], pa.string()))
+def hashed_terms(terms: DataFrame) -> DataFrame:
+    """Perfect hashes of each language's terms, in shards: ``lang, shard, shards, sizes, bits, terms`` (by slot)."""
+    shards = terms.groupBy("lang").agg(F.floor(F.count("*") / SHARD_TERMS + 1).alias("shards"))
+    dealt = terms.join(shards, "lang").withColumn("shard", F.pmod(F.xxhash64("term"), F.col("shards")))
+    schema = "lang string, shard long, shards long, sizes array<long>, bits binary, terms array<string>"
+    return dealt.groupBy("lang", "shard").applyInArrow(_hash_of_shard, schema)
+
+
+def _sent(rows: list[Row]) -> dict[str, tuple[int, dict[int, PerfectHash]]]:
+    """By language, the number of all its shards and the hashes of those given."""
+    found = {}
+    for row in rows:
+        bits = np.unpackbits(np.frombuffer(row["bits"], np.uint8), count=sum(row["sizes"])).astype(bool)
+        shards = found.setdefault(row["lang"], (row["shards"], {}))[1]
+        shards[row["shard"]] = PerfectHash(row["sizes"], bits, pa.array(row["terms"], pa.string()))
+    return found
 
 
-def _shard_of(terms: pa.Array, shards: int) -> np.ndarray:
-    """The shard of each term, as :func:`term_counts` deals them out."""
+def _slots(terms: pa.Array, shards: int, hashes: dict[int, PerfectHash], starts: dict[int, int]) -> np.ndarray:
+    """The place of each term in its language's row of counters, or -1."""
     codes = map(xxhash.xxh64_intdigest, terms.cast(pa.large_binary()).to_pylist(), repeat(42))
-    return np.fromiter(codes, np.uint64, len(terms)).view(np.int64) % shards
+    shard = np.fromiter(codes, np.uint64, len(terms)).view(np.int64) % shards
+    slots, order = np.full(len(terms), -1), np.argsort(shard, kind="stable")
+    borders = np.searchsorted(shard[order], np.arange(shards + 1))
+    for number, one in hashes.items():
+        here = order[borders[number] : borders[number + 1]]
+        found = one.slots(terms.take(pa.array(here)))
+        slots[here] = np.where(found >= 0, found + starts[number], -1)
+    return slots
 
 
-def _slot_counter(sent: Broadcast, shards: int) -> Callable:
+def _slot_counter(sent: Broadcast) -> Callable:
     """Counts the terms of the hashes sent: a dense row of slots for every source that a task meets."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes: dict[int, PerfectHash] = sent.value
-        terms = pa.concat_arrays([h.keys for h in hashes.values()])
-        starts = dict(zip(hashes, np.cumsum([0, *(len(h.keys) for h in hashes.values())]).tolist()))
+        hashes = sent.value
+        sizes = {lang: [len(h.keys) for h in some.values()] for lang, (_, some) in hashes.items()}
+        starts = {lang: dict(zip(some, np.cumsum([0, *sizes[lang]]).tolist())) for lang, (_, some) in hashes.items()}
         counters: dict[tuple, np.ndarray] = {}
 
         def passed_on() -> Iterator[pa.RecordBatch]:
-            for group, row in counters.items():
-                used = np.flatnonzero(row)
-                names = [pa.array([name] * len(used), pa.string()) for name in group]
-                columns = [*names, terms.take(pa.array(used)), pa.array(row[used])]
-                yield pa.RecordBatch.from_arrays(columns, [*GROUP, "term", "n"])
+            for (lang, source), row in counters.items():
+                parts = np.split(row, np.cumsum(sizes[lang])[:-1])
+                used = [(shard, part.tobytes(), int(part.sum())) for shard, part in zip(starts[lang], parts) if part.any()]
+                for shard, part, n in used:
+                    yield pa.RecordBatch.from_pydict(
+                        {"lang": [lang], "source": [source], "shard": [shard], "counts": [part], "n": [n]}
+                    )
             counters.clear()
 
         for batch in in_parts(batches, "text"):
             words, ends = split_words(batch.column("text"), LETTERS, lower=True)
-            term, distinct = _coded(words)
-            shard, slots = _shard_of(distinct, shards), np.full(len(distinct), -1)
-            for number, one in hashes.items():
-                here = np.flatnonzero(shard == number)
-                found = one.slots(distinct.take(pa.array(here)))
-                slots[here] = np.where(found >= 0, found + starts[number], -1)
-            slots = slots[term]
-            members = defaultdict(list)
-            for *group, begin, end in zip(*(batch.column(c).to_pylist() for c in GROUP), [0, *ends[:-1]], ends):
-                members[tuple(group)].append(slots[begin:end])
-            for group, parts in members.items():
-                if group not in counters:
-                    if counters and (len(counters) + 1) * len(terms) > COUNTERS:
-                        yield from passed_on()
-                    counters[group] = np.zeros(len(terms), np.int64)
-                used = np.concatenate(parts)
-                np.add.at(counters[group], used[used >= 0], 1)
+            term, terms = _coded(words)
+            members = defaultdict(lambda: defaultdict(list))
+            for lang, source, begin, end in zip(*(batch.column(c).to_pylist() for c in GROUP), [0, *ends[:-1]], ends):
+                if lang in hashes and begin < end:
+                    members[lang][source].append(term[begin:end])
+            for lang, sources in members.items():
+                used = np.zeros(len(terms), bool)
+                for parts in sources.values():
+                    for part in parts:
+                        used[part] = True
+                slots = np.full(len(terms), -1)
+                slots[used] = _slots(terms.filter(pa.array(used)), *hashes[lang], starts[lang])
+                for source, parts in sources.items():
+                    if (lang, source) not in counters:
+                        if sum(map(len, counters.values())) + sum(sizes[lang]) > COUNTERS:
+                            yield from passed_on()
+                        counters[lang, source] = np.zeros(sum(sizes[lang]), np.int32)
+                    found = slots[np.concatenate(parts)]
+                    np.add.at(counters[lang, source], found[found >= 0], 1)
         yield from passed_on()
 
     return count
 
 
-def term_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """``(lang, source, term, n)``: how often each source uses each of its language's ``terms``, where it does."""
-    spark, schema = docs.sparkSession, "lang string, source string, term string, n long"
-    distinct = terms.select("term").distinct()
-    size = distinct.agg(F.sum(F.octet_length("term") + F.lit(16)).alias("size")).first()["size"] or 0
-    shards = size // SHARD_BYTES + 1
-    hashed = materialize(
-        distinct.withColumn("shard", F.pmod(F.xxhash64("term"), F.lit(shards)))
-        .groupBy("shard")
-        .applyInArrow(_hash_of_shard, "shard long, sizes array<long>, bits binary, keys array<string>"),
-        "term-hashes",
-    )
+def slot_counts(docs: DataFrame, hashed: DataFrame) -> DataFrame:
+    """``lang, source, shard, counts, n``: parts of what each source counts in the slots of each shard (int32), and their sum."""
+    spark, schema = docs.sparkSession, "lang string, source string, shard long, counts binary, n long"
     counted = spark.createDataFrame([], schema)
-    for first in range(0, shards, SHARDS_AT_ONCE):
-        some = hashed.where(F.col("shard").between(first, first + SHARDS_AT_ONCE - 1)).collect()
-        if some:
-            sent = spark.sparkContext.broadcast({row["shard"]: _loaded(row) for row in some})
-            counted = counted.union(docs.select(*GROUP, "text").mapInArrow(_slot_counter(sent, shards), schema))
-    return counted.groupBy(*GROUP, "term").agg(F.sum("n").alias("n")).join(terms, ["lang", "term"], "left_semi")
-
-
-def share(count: str, total: str) -> Column:
-    """A smoothed count as a share of the smoothed total, in billionths, at least 1; exact also for very large counts."""
-    counted = f"cast({SCALE} as decimal(10)) * cast({count} + {SMOOTHING} as decimal(20))"
-    return F.expr(f"if({total} = 0, 1, 1 + ({counted}) div cast({total} as decimal(20)))").cast("long")
-
-
-def _distances(block: pa.Table) -> pa.Table:
-    """The distance of every two sources over the terms of one block."""
-    source, sources = _coded(block["source"].combine_chunks())
-    term, terms = _coded(block["term"].combine_chunks().drop_null())
-    known = block["term"].combine_chunks().is_valid().to_numpy(zero_copy_only=False)
-    value = block["share"].to_numpy()
-    shares = np.zeros((len(sources), len(terms)), np.int64)
-    shares[source[~known]] = value[~known, None]
-    shares[source[known], term] = value[known]
-    first, second = np.triu_indices(len(sources), 1)
-    apart = [np.abs(shares[i + 1 :] - row).sum(1) for i, row in enumerate(shares)]
-    columns = [sources.take(pa.array(first)), sources.take(pa.array(second)), pa.array(np.concatenate(apart))]
-    return pa.table([pa.array([block["lang"][0].as_py()] * len(first), pa.string()), *columns], ["lang", "a", "b", "value"])
+    languages, shards = hashed.agg(F.count_distinct("lang"), F.max("shards")).first()
+    step = max(1, SHARDS_AT_ONCE // max(1, languages))
+    for first in range(0, shards or 0, step):
+        some = hashed.where(F.col("shard").between(first, first + step - 1)).collect()
+        sent = spark.sparkContext.broadcast(_sent(some))
+        counted = counted.union(docs.select(*GROUP, "text").mapInArrow(_slot_counter(sent), schema))
+    return counted
+
+
+def shares(counts: np.ndarray, total: int) -> np.ndarray:
+    """Smoothed counts as shares of the smoothed total, in billionths, at least 1; exact for totals up to 9 * 10^15."""
+    quotient, rest = np.divmod(counts + SMOOTHING, total)
+    for _ in range(3):
+        more, rest = np.divmod(rest * SCALE, total)
+        quotient = quotient * SCALE + more
+    return 1 + quotient
+
+
+def _compared(top: int) -> Callable:
+    """What one shard of terms adds to the distances of sources, and its terms that may be among a source's ``top``."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[str, np.ndarray] = {}
+        totals: dict[str, int] = {}
+        for batch in batches:
+            for row in batch.to_pylist():
+                lang, shard, source, lang_total = (row[c] for c in ("lang", "shard", "source", "lang_total"))
+                totals[source] = row["total"]
+                held = counts.setdefault(source, np.zeros(row["slots"], np.int64))
+                if row["counts"]:
+                    held += np.frombuffer(row["counts"], np.int32)
+        names, matrix = list(counts), np.stack(list(counts.values()))
+        if matrix.size:
+            whole = shares(matrix.sum(0), lang_total)
+            share = np.stack([shares(row, totals[name]) for name, row in zip(names, matrix)])
+        else:
+            whole, share = matrix[0], matrix
+        for i, name in enumerate(names):
+            apart = np.abs(share - share[i]).sum(1)
+            excess = np.where(matrix[i] > 0, share[i] - whole, 0)
+            least = np.partition(excess, -top)[-top] if len(excess) > top else 0
+            slots = np.flatnonzero((excess > 0) & (excess >= least))
+            n = len(names) + len(slots)
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "lang": [lang] * n,
+                    "shard": pa.array([shard] * n, pa.int64()),
+                    "source": [name] * n,
+                    "item": pa.array([*names, *[None] * len(slots)], pa.string()),
+                    "slot": pa.array([*[None] * len(names), *slots.tolist()], pa.int64()),
+                    "value": np.concatenate([apart, excess[slots]]),
+                }
+            )
+
+    return compare
 
 
 def divergence(docs: DataFrame, min_documents: int = 30, top: int = 50) -> DataFrame:
@@ -170,7 +223,7 @@ def divergence(docs: DataFrame, min_documents: int = 30, top: int = 50) -> DataF
     A term is a stretch of letters, where every non-ASCII character counts as a
     letter and A-Z are lower-cased. A language keeps the terms that at least
     ``min_documents`` of its documents hold. A source's share of a term is
-    smoothed and in billionths (:func:`share`). Part ``pair`` has the summed
+    smoothed and in billionths (:func:`shares`). Part ``pair`` has the summed
     differences of these shares to each other source of the language; part
     ``term`` the ``top`` terms whose share exceeds that of the whole language.
     The greatest value has rank 1; ties go by item.
@@ -180,42 +233,27 @@ def divergence(docs: DataFrame, min_documents: int = 30, top: int = 50) -> DataF
     no rows. Other columns are not read.
     """
     docs = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in (*GROUP, "text")])
-    terms = materialize(frequent_terms(docs, min_documents), "frequent-terms")
-    counts = materialize(term_counts(docs, terms), "term-counts")
+    hashed = materialize(hashed_terms(frequent_terms(docs, min_documents)), "term-hashes")
+    counts = materialize(slot_counts(docs, hashed), "slot-counts")
+
     sources = docs.select(*GROUP).distinct().join(counts.groupBy(*GROUP).agg(F.sum("n").alias("n")), GROUP, "left")
-    languages = (
-        sources.groupBy("lang")
-        .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("lang_n"), F.count("*").alias("sources"))
-        .join(terms.groupBy("lang").agg(F.count("*").alias("terms")), "lang", "left")
-        .withColumn("terms", F.coalesce("terms", F.lit(0)))
-    )
-    per_block = F.least(F.lit(MAX_BLOCK), F.greatest(F.lit(MIN_BLOCK), 16 * F.col("sources") * F.col("sources")))
-    sources = materialize(
-        sources.join(languages, "lang").select(
-            *GROUP,
-            (F.coalesce("n", F.lit(0)) + SMOOTHING * F.col("terms")).alias("total"),
-            (F.col("lang_n") + SMOOTHING * F.col("terms")).alias("lang_total"),
-            F.floor(F.col("terms") * F.col("sources") / per_block + 1).alias("blocks"),
-        ),
-        "sources",
-    )
-    shares = counts.join(sources, GROUP).withColumn("share", share("n", "total"))
-
-    # Sources are compared block by block; the rows without a term say what a term is worth that a source lacks.
-    block = F.pmod(F.xxhash64("term"), F.col("blocks")).alias("block")
-    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")
-    absent = sources.select(*GROUP, F.lit(None).cast("string").alias("term"), share("0", "total").alias("share"), every_block)
-    blocks = shares.select(*GROUP, "term", "share", block).unionByName(absent).groupBy("lang", "block")
-    pairs = blocks.applyInArrow(_distances, "lang string, a string, b string, value long")
-    pairs = pairs.groupBy("lang", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.sum("value").alias("value"))
-    pairs = pairs.select("lang", "a", "b", "value").union(pairs.select("lang", "b", "a", "value"))
-    pairs = pairs.toDF(*GROUP, "item", "value").withColumn("part", F.lit("pair"))
-
-    whole = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"))
-    excess = F.col("share") - share("lang_n", "lang_total")
-    marks = shares.join(whole, ["lang", "term"]).select(
-        *GROUP, F.col("term").alias("item"), F.lit("term").alias("part"), excess.alias("value")
+    shards = hashed.select("lang", "shard", F.size("terms").alias("slots"))
+    smoothing = shards.groupBy("lang").agg((F.sum("slots") * SMOOTHING).alias("smoothing"))
+    languages = sources.groupBy("lang").agg(F.sum("n").alias("lang_n")).join(smoothing, "lang", "left")
+    added = F.coalesce("smoothing", F.lit(0))
+    totals = sources.join(languages, "lang").select(
+        *GROUP, (F.coalesce("n", F.lit(0)) + added).alias("total"), (F.coalesce("lang_n", F.lit(0)) + added).alias("lang_total")
     )
-    order = Window.partitionBy(*GROUP, "part").orderBy(F.desc("value"), "item")
-    ranked = [rows.withColumn("rank", F.row_number().over(order)) for rows in (pairs, marks.where("value > 0"))]
-    return ranked[0].unionByName(ranked[1].where(F.col("rank") <= top)).select(*GROUP, "part", "item", "value", "rank")
+    # Every source is in every shard of its language, with or without counts.
+    rows = totals.join(shards, "lang", "left").withColumn("slots", F.coalesce("slots", F.lit(0)))
+    rows = rows.join(counts.drop("n"), [*GROUP, "shard"], "left")
+    schema = "lang string, shard long, source string, item string, slot long, value long"
+    rows = rows.repartition("lang", "shard")  # else the joins' partitioning by language alone is kept
+    compared = materialize(rows.groupBy("lang", "shard").applyInArrow(_compared(top), schema), "compared-sources")
+
+    pairs = compared.where("slot is null and source != item").groupBy(*GROUP, "item").agg(F.sum("value").alias("value"))
+    names = hashed.select("lang", "shard", F.posexplode("terms").alias("slot", "term"))
+    marks = compared.where("slot is not null").join(names, ["lang", "shard", "slot"]).select(*GROUP, F.col("term").alias("item"), "value")
+    rank = F.row_number().over(Window.partitionBy(*GROUP).orderBy(F.desc("value"), "item")).alias("rank")
+    pairs = pairs.select(*GROUP, F.lit("pair").alias("part"), "item", "value", rank)
+    return pairs.unionByName(marks.select(*GROUP, F.lit("term").alias("part"), "item", "value", rank).where(F.col("rank") <= top))

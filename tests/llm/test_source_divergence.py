@@ -53,8 +53,8 @@ def test_divergence_equals_a_plain_count(spark, monkeypatch):
     docs = spark.createDataFrame(rows, SCHEMA).repartition(4)
     want = brute_divergence(rows, 8, 10)
     assert set(map(tuple, source_divergence.divergence(docs, 8, 10).collect())) == want
-    # Many small shards, passes, flushes and blocks give the same.
-    for name, value in {"SHARD_BYTES": 900, "SHARDS_AT_ONCE": 3, "COUNTERS": 50, "MIN_BLOCK": 64, "MAX_BLOCK": 64}.items():
+    # Many small shards, several passes and early sums give the same.
+    for name, value in {"SHARD_TERMS": 20, "SHARDS_AT_ONCE": 9, "COUNTERS": 50, "TERM_ROWS": 10}.items():
         monkeypatch.setattr(source_divergence, name, value)
     assert set(map(tuple, source_divergence.divergence(docs, 8, 10).collect())) == want
 
