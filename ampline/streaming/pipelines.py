@@ -7,8 +7,8 @@
   keep the mapping as it was when the query started.) Canonical rows and
   rejects go to folders named after the batch id, which makes a replayed
   batch rewrite rather than add.
-* The CSP1 tail writes one text line per accepted record with Spark's text
-  sink, which commits files per batch and resumes from its checkpoint.
+* The CSP1 tail writes one text line per accepted record, in a folder of text
+  files per batch.
 * The live mapping tables are a streaming aggregation over the changelogs
   (highest offset per id), published whole after every batch.
 """
@@ -30,6 +30,7 @@ from ampline.schemas import CANONICAL, RECORD_ID
 from ampline.session import scratch_path
 from ampline.sources.archive import read_archive_stream
 from ampline.sources.sinks import canonical_records
+from ampline.streaming.folded import SeenRecords, once_per_record
 
 
 VERSIONS = "batch_id bigint, folder string"
@@ -84,7 +85,7 @@ def run_csp2_enrichment(
     columns) and ``quarantine/batch=<id>``.
     """
     load = mappings_from_changelogs(mappings) if isinstance(mappings, str) else mappings
-    decoded = decode.decode_payloads(stream, decode.CSP2_PAYLOAD).dropDuplicates(RECORD_ID)
+    decoded = decode.decode_payloads(stream, decode.CSP2_PAYLOAD)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -98,20 +99,22 @@ def run_csp2_enrichment(
         finally:
             batch.unpersist()
 
-    writer = decoded.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    once = once_per_record(SeenRecords(stream.sparkSession, f"{out_dir}/seen"), write)
+    writer = decoded.writeStream.foreachBatch(once).option("checkpointLocation", checkpoint)
     return _finish(writer, available_now)
 
 
 def run_csp1_tail(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
     """Write ``<key>: Customer … charged … kWh at …`` lines for accepted CSP1 records as text files."""
-    decoded = decode.decode_payloads(stream, decode.CSP1_PAYLOAD).dropDuplicates(RECORD_ID)
-    lines = decode.accepted(decoded).select(
-        tail_line(utf8_text(F.col("key")), F.col("customer_id"), F.col("kwh_charged"), F.col("charging_station_id")).alias(
-            "value"
-        )
-    )
-    writer = lines.writeStream.format("text").option("path", out_dir).option("checkpointLocation", checkpoint)
-    return _finish(writer, available_now)
+    columns = "key", "customer_id", "kwh_charged", "charging_station_id"
+
+    def write(records: DataFrame, batch_id: int) -> None:
+        key, *fields = (F.col(c) for c in columns)
+        records.select(tail_line(utf8_text(key), *fields)).write.mode("overwrite").text(f"{out_dir}/batch={batch_id}")
+
+    accepted = decode.accepted(decode.decode_payloads(stream, decode.CSP1_PAYLOAD)).select(*RECORD_ID, *columns)
+    once = once_per_record(SeenRecords(stream.sparkSession, f"{out_dir}/_seen"), write)
+    return _finish(accepted.writeStream.foreachBatch(once).option("checkpointLocation", checkpoint), available_now)
 
 
 def run_live_mapping(stream: DataFrame, mapping: str, out_dir: str, checkpoint: str, available_now: bool = True):

@@ -4,8 +4,8 @@ Streaming: each micro-batch writes its canonical rows and its rejects into
 folders named after the batch id, overwriting them; Spark commits the batch
 to the checkpoint only after that. A batch replayed after a failure covers
 the same input positions and rewrites the same folders, so every input
-record appears once in the output. Archive copies are dropped by record id
-in the stream's state.
+record appears once in the output. Archive copies are dropped by the positions
+seen so far, which take one bit each.
 
 Batch: a run reads only records at or after the positions the previous run
 stored, appends its output, and stores the new positions after the write.
@@ -19,19 +19,15 @@ from pyspark.sql import functions as F
 
 from ampline.operators import decode
 from ampline.operators.normalize import normalize_csp1
-from ampline.schemas import CANONICAL_ROWS, QUARANTINE, RECORD_ID
+from ampline.schemas import CANONICAL_ROWS, QUARANTINE
 from ampline.session import scratch_path
 from ampline.sources.archive import after_positions, next_positions, read_archive, read_archive_stream
 from ampline.sources.sinks import canonical_records
+from ampline.streaming.folded import SeenRecords, once_per_record
 
 POSITIONS_SCHEMA = "topic string, partition int, next_offset bigint"
 
 
-def _csp1_decoded_stream(stream: DataFrame, deduplicate: bool) -> DataFrame:
-    decoded = decode.decode_payloads(stream, decode.CSP1_PAYLOAD)
-    return decoded.dropDuplicates(RECORD_ID) if deduplicate else decoded
-
-
 def _write_batch(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -73,15 +69,15 @@ def run_csp1_relay(
     With ``as_topic``, it writes records of the canonical topic to ``topic`` and
     the input positions reached to ``positions``, instead of typed rows.
 
-    ``deduplicate`` drops archive copies by record id, keeping seen ids in
-    state; a stream read from Kafka, which delivers each offset once, can
+    ``deduplicate`` drops archive copies, keeping a bit for each position seen below
+    ``out_dir``; a stream read from Kafka, which delivers each offset once, can
     turn it off.
     """
-    writer = (
-        _csp1_decoded_stream(stream, deduplicate)
-        .writeStream.foreachBatch(_write_topic_batch(out_dir) if as_topic else _write_batch(out_dir))
-        .option("checkpointLocation", checkpoint)
-    )
+    write = _write_topic_batch(out_dir) if as_topic else _write_batch(out_dir)
+    if deduplicate:
+        write = once_per_record(SeenRecords(stream.sparkSession, f"{out_dir}/seen"), write)
+    decoded = decode.decode_payloads(stream, decode.CSP1_PAYLOAD)
+    writer = decoded.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     query = writer.start()
     if available_now:
