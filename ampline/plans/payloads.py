@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ampline.functions import wire
 from ampline.operators import decode
+from ampline.session import scratch_path
 from ampline.sources.archive import distinct_records, read_archive
 
 FEED_PAYLOADS = {
@@ -32,50 +33,77 @@ def _type_of_variant(value: Column) -> Column:
     )
 
 
-def _type_of_text(value: Column) -> Column:
-    return (
-        F.when(value.isNull(), "null")
-        .when(value.startswith("{"), "object")
-        .when(value.startswith("["), "array")
-        .when(value.isin("true", "false"), "boolean")
-        .when(value.try_cast("double").isNotNull(), "number")
-        .otherwise("text")
-    )
+# Lets a repeated name inside an object keep its last value, as the decoders do.
+REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
 
 
-def field_types(text: Column) -> Column:
-    """``(field, value_type)`` of each top-level field of a JSON object; a repeated field has its last value's type.
+def payload_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``topic, partition, offset, record_time, value`` of every payload that reads as an object.
 
-    Spark reads no object with repeated names inside a field as a variant. The types
-    of such a payload are told from its values' text, where quoted numbers look
-    like numbers.
+    A payload counts also if a field's value gets it rejected. Copies in the archive count once.
     """
-    options = {k: v for k, v in wire.JSON_OPTIONS.items() if k != "columnNameOfCorruptRecord"}
+    feeds = []
+    for name, payload in FEED_PAYLOADS.items():
+        decoded = decode.decode_payloads(read_archive(spark, data_dir, name), payload)
+        objects = decoded.where(F.col("reject_reason").isNull() | F.col("reject_reason").isin(*FIELD_REASONS))
+        feeds.append(distinct_records(objects.select("topic", "partition", "offset", "record_time", "value")))
+    return reduce(DataFrame.unionByName, feeds)
 
-    def types(value: str, type_of) -> Column:
-        entries = F.map_entries(F.from_json(text, f"map<string, {value}>", options))
-        last_first = F.reverse(F.transform(entries, lambda e: e["key"]))
-        last = F.filter(entries, lambda e, i: F.array_position(last_first, e["key"]) == F.size(entries) - i)
-        return F.transform(last, lambda e: F.struct(e["key"].alias("field"), type_of(e["value"]).alias("value_type")))
 
-    return F.coalesce(types("variant", _type_of_variant), types("string", _type_of_text))
+def store_payloads(objects: DataFrame, path: str) -> None:
+    """Parse each ``value`` once, with all its fields, and store it as the variant ``payload``.
 
+    Later jobs read any field from it by its path, such as
+    ``variant_get(payload, '$.kwh_charged', 'double')``, also fields that no schema knows.
+    """
+    options = {k: v for k, v in wire.JSON_OPTIONS.items() if k != "columnNameOfCorruptRecord"}
+    parsed = F.from_json(wire.utf8_text(F.col("value")), "variant", options)
+    spark = objects.sparkSession
+    before = spark.conf.get(REPEATED_NAMES)
+    spark.conf.set(REPEATED_NAMES, "true")
+    try:
+        objects.withColumn("payload", parsed).drop("value").write.mode("overwrite").parquet(path)
+    finally:
+        spark.conf.set(REPEATED_NAMES, before)
 
-def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per topic, field name and value type: how many records carry it, and when first and last.
 
-    Every payload that reads as an object counts, also if a field's value gets it
-    rejected. Copies in the archive count once.
+def payload_fields(payloads: DataFrame) -> DataFrame:
+    """One row per record and top-level field of stored payloads, with its value in the column of its type.
+
+    Texts and booleans are in ``text_value``, numbers in ``number_value``, objects and arrays in ``json_value``.
     """
-    feeds = []
-    for name, payload in FEED_PAYLOADS.items():
-        decoded = decode.decode_payloads(read_archive(spark, data_dir, name), payload)
-        objects = decoded.where(F.col("reject_reason").isNull() | F.col("reject_reason").isin(*FIELD_REASONS))
-        fields = field_types(wire.utf8_text(F.col("value"))).alias("fields")
-        feeds.append(distinct_records(objects.select("topic", "partition", "offset", "record_time", fields)))
+    fields = payloads.select(
+        "topic", "partition", "offset", "record_time", F.explode(F.col("payload").cast("map<string,variant>")).alias("field", "value")
+    )
+    typed = fields.withColumn("value_type", _type_of_variant(F.col("value")))
+
+    def value(kind: str, *types: str) -> Column:
+        return F.when(F.col("value_type").isin(*types), F.try_variant_get("value", "$", kind))
+
+    return typed.select(
+        *fields.columns[:5],
+        "value_type",
+        value("string", "text", "boolean").alias("text_value"),
+        value("double", "number").alias("number_value"),
+        F.when(F.col("value_type").isin("object", "array"), F.to_json("value")).alias("json_value"),
+    )
+
+
+def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = scratch_path(spark, "payloads")
+    store_payloads(payload_objects(spark, data_dir), path)
+    return spark.read.parquet(path)
+
+
+def queryable_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of every payload in typed form, read from the stored payloads."""
+    return payload_fields(_stored(spark, data_dir)).drop("record_time")
+
+
+def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic, field name and value type: how many records carry it, and when first and last."""
     return (
-        reduce(DataFrame.unionByName, feeds)
-        .select("topic", "record_time", F.inline("fields"))
+        payload_fields(_stored(spark, data_dir))
         .groupBy("topic", "field", "value_type")
         .agg(F.count("*").alias("records"), F.min("record_time").alias("first_time"), F.max("record_time").alias("last_time"))
     )

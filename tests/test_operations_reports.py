@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import math
 
 import pyarrow.parquet as pq
 import pytest
@@ -87,15 +88,29 @@ def test_payload_fields(spark, scale):
     assert not same_rows(got, [(*k, len(v), min(v), max(v)) for k, v in want.items()])
 
 
-def test_unusual_payloads(spark):
-    texts = ["{a: 1, a: 'x', \"b\": NaN, 'c': null} tail", '{"A": {"x": 1, "x": 2}, "a": [1], "t": true, "n": "one"}', '{"n": "1"}', "{}"]
-    df = spark.createDataFrame([(t,) for t in texts], "t string").select(payloads.field_types("t"))
-    assert [sorted(map(tuple, r[0])) for r in df.collect()] == [
+def test_unusual_payloads(spark, scratch):
+    texts = [
+        "{a: 1, a: 'x', \"b\": NaN, 'c': null} tail",
+        '{"A": {"x": 1, "x": 2}, "a": [1], "t": true, "n": "one"}',
+        '{"n": "1"}',
+        "{}",
+        '{"A": {"x": 1, "x": 2}, "n": "1", "t": "true", "s": " {hi\\n"}',
+    ]
+    records = [("t", 0, i, None, text.encode()) for i, text in enumerate(texts)]
+    objects = spark.createDataFrame(records, "topic string, partition int, offset long, record_time timestamp, value binary")
+    payloads.store_payloads(objects, scratch)
+    fields = payloads.payload_fields(spark.read.parquet(scratch)).collect()
+    assert [sorted((r.field, r.value_type) for r in fields if r.offset == i) for i in range(len(texts))] == [
         [("a", "text"), ("b", "number"), ("c", "null")],
         [("A", "object"), ("a", "array"), ("n", "text"), ("t", "boolean")],
         [("n", "text")],
         [],
+        [("A", "object"), ("n", "text"), ("s", "text"), ("t", "text")],
     ]
+    values = {(r.offset, r.field): (r.text_value, r.number_value, r.json_value) for r in fields}
+    assert values[0, "a"] == ("x", None, None) and math.isnan(values[0, "b"][1]) and values[0, "c"] == (None, None, None)
+    assert values[1, "A"] == (None, None, '{"x":2}') and values[1, "t"] == ("true", None, None)
+    assert values[4, "s"] == (" {hi\n", None, None)
 
 
 def test_live_metrics_equal_the_batch(spark, sf0001, scratch):
