@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ampline.functions import wire
 from ampline.operators import lookups
+from ampline.schemas import ENVELOPE
 from ampline.session import materialize, scratch_path
 from ampline.sources.archive import read_archive, table_path
 from ampline.sources.mapping_tables import incremental_rows, load_marks, next_mark, read_mapping_table, store_marks
@@ -173,47 +174,60 @@ def publish_mapping_tables(
     return parts[0].unionByName(parts[1])
 
 
-def write_mapping_topics(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write both SQL mapping tables to ``out_dir`` as changelog archives that lookups can read.
+def _topic_records(rows: DataFrame, table: str) -> DataFrame:
+    """Mapping-table rows as records of their topic, in envelope form.
 
-    A record's offset follows from its id, so a repeated run replaces the mapping by itself.
+    A record's offset follows from its id, so a repeated run writes copies, which readers count once.
     """
+    return lookups.mapping_records(rows, TOPIC_PREFIX + table).select(
+        "key",
+        "value",
+        "topic",
+        F.lit(0).alias("partition"),
+        (F.col("csp2_id").cast("long") - F.lit(wire.INT32_MIN)).alias("offset"),
+        F.timestamp_millis(F.lit(0)).alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+
+
+def write_mapping_topics(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write both SQL mapping tables to ``out_dir`` as changelog archives that lookups can read."""
     for _, log, table in MAPPINGS:
-        rows = lookups.mapping_records(read_mapping_table(spark, data_dir, table), TOPIC_PREFIX + table)
-        records = rows.select(
-            "key",
-            "value",
-            "topic",
-            F.lit(0).alias("partition"),
-            (F.col("csp2_id").cast("long") - F.lit(wire.INT32_MIN)).alias("offset"),
-            F.timestamp_millis(F.lit(0)).alias("timestamp"),
-            F.lit(0).alias("timestampType"),
-        )
-        write_topic(records, table_path(out_dir, log), "overwrite")
+        write_topic(_topic_records(read_mapping_table(spark, data_dir, table), table), table_path(out_dir, log), "overwrite")
 
 
 def run_mapping_publisher(spark: SparkSession, data_dir: str, out_dir: str, marks_path: str) -> dict[str, int]:
     """Publish rows above the stored marks to ``out_dir/<topic>``, then store the new marks.
 
-    Marks are written only after both topics' records are written, so a
-    failed run repeats from the old marks. Returns the marks now stored.
+    Marks are written only after both topics' records are written, so a failed run
+    repeats from the old marks, and its records become copies. Rows whose id doesn't
+    fit a 32-bit key go to ``out_dir/quarantine``. :func:`published_mapping` reads
+    what all runs have published. Returns the marks now stored.
     """
     marks = load_marks(spark, marks_path)
     rows = incremental_mapping_ingest(spark, data_dir, marks).persist()
+    new_marks = {}
     try:
         for _, _, table in MAPPINGS:
             one = rows.where(F.col("table_name") == table)
-            topic = TOPIC_PREFIX + table
-            lookups.mapping_records(one, topic).select("topic", "key", "value").write.mode("append").parquet(
-                f"{out_dir}/{topic}"
-            )
-        new_marks = {table: next_mark(rows.where(F.col("table_name") == table), marks.get(table)) for _, _, table in MAPPINGS}
+            write_topic(_topic_records(one, table), f"{out_dir}/{TOPIC_PREFIX}{table}")
+            write_topic(lookups.out_of_range_ids(one), f"{out_dir}/quarantine/{table}")
+            new_marks[table] = next_mark(one, marks.get(table))
     finally:
         rows.unpersist()
     store_marks(spark, marks_path, new_marks)
     return {k: v for k, v in new_marks.items() if v is not None}
 
 
+def published_mapping(spark: SparkSession, topics_dir: str) -> DataFrame:
+    """Both mapping tables as the topics that :func:`run_mapping_publisher` fills leave them."""
+    logs = []
+    for mapping, _, table in MAPPINGS:
+        log = spark.read.schema(ENVELOPE).parquet(f"{topics_dir}/{TOPIC_PREFIX}{table}")
+        logs.append(lookups.decode_mapping_log(log, mapping, distinct=False))
+    return lookups.latest_by_key(logs[0].unionByName(logs[1]))
+
+
 # The same results stated in SQL (DuckDB, tables registered as views under their names) for
 # the jobs above; the tests compare each job with it.
 

@@ -16,8 +16,10 @@ from ampline.functions.wire import json_bytes, utf8_bytes
 CANONICAL_TOPIC = "transactions"
 TOPIC_PARTITIONS = 12
 # Source partitions and feeds that positions in the canonical topic leave room for.
-MAX_SOURCE_PARTITIONS = 1024
+MAX_SOURCE_PARTITIONS = 1 << 16
 FEEDS = ("csp1_transactions", "csp2_transactions")
+# Sequences of close offsets that the canonical topic's offsets consist of, one per source partition and feed.
+TOPIC_LANES = MAX_SOURCE_PARTITIONS * len(FEEDS)
 
 
 def canonical_records(rows: DataFrame, source_topic: str | None = None) -> DataFrame:
@@ -27,12 +29,16 @@ def canonical_records(rows: DataFrame, source_topic: str | None = None) -> DataF
     follows from its input record's: the offset combines the source offset, the
     source partition and the feed, and the partition is a hash of the key. So a
     repeated run writes copies, which readers count once, and never new records.
-    ``source_topic`` names the feed of rows without a column of that name.
+    ``source_topic`` names the feed of rows without a column of that name. Source
+    partitions that positions have no room for stop the job.
     """
     if source_topic is not None:
         rows = rows.withColumn("source_topic", F.lit(source_topic))
     feed = F.when(F.col("source_topic") == FEEDS[0], 0).otherwise(1)
-    position = (F.col("source_offset") * MAX_SOURCE_PARTITIONS + F.col("source_partition")) * len(FEEDS) + feed
+    known = F.col("source_partition").between(0, MAX_SOURCE_PARTITIONS - 1)
+    refused = F.raise_error(F.concat(F.lit("no position for source partition "), F.col("source_partition"))).cast("int")
+    partition = F.when(known, F.col("source_partition")).otherwise(refused)
+    position = (F.col("source_offset") * MAX_SOURCE_PARTITIONS + partition) * len(FEEDS) + feed
     return rows.select(
         "source_topic",
         "source_partition",

@@ -17,6 +17,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ampline.session import remove_own
+
 #: Micro-batches between two snapshots.
 FOLD_EVERY = 20
 
@@ -69,8 +71,7 @@ class FoldedLog:
         rows.write.mode("overwrite").parquet(f"{self.root}/span-{span}/part-{batch_id}")
         # Readers may still be at the span before; those before it go, if this object wrote them from the start.
         for old in [n for n in self._made if n < span - 1]:
-            path, files = self._path(f"{self.root}/span-{old}")
-            files.delete(path, True)
+            remove_own(self.spark, f"{self.root}/span-{old}")
             self._made.remove(old)
 
 

@@ -27,13 +27,15 @@ from ampline.operators import decode, lookups
 from ampline.operators.normalize import enrich_csp2
 from ampline.plans.mappings import current_mapping
 from ampline.schemas import CANONICAL, RECORD_ID
-from ampline.session import scratch_path
+from ampline.session import remove_own, scratch_path
 from ampline.sources.archive import read_archive_stream
 from ampline.sources.sinks import canonical_records
 from ampline.streaming.folded import SeenRecords, once_per_record
 
 
 VERSIONS = "batch_id bigint, folder string"
+# Versions of a live table that stay for readers that have just looked up the last one.
+KEPT_VERSIONS = 3
 
 
 def _finish(writer, available_now: bool):
@@ -122,7 +124,9 @@ def run_live_mapping(stream: DataFrame, mapping: str, out_dir: str, checkpoint:
 
     Every batch writes the whole table to a new folder below ``out_dir`` and
     records it only when it is complete, so readers always find a whole table.
+    Of the versions written by this query, the last few stay.
     """
+    spark, written = stream.sparkSession, []
     changes = lookups.decode_mapping_log(stream, mapping, distinct=False)
     latest = (
         changes.where(F.col("csp2_id").isNotNull())
@@ -136,6 +140,9 @@ def run_live_mapping(stream: DataFrame, mapping: str, out_dir: str, checkpoint:
         live.write.parquet(f"{out_dir}/{version}")
         done = batch.sparkSession.createDataFrame([(batch_id, version)], VERSIONS)
         done.write.mode("append").parquet(f"{out_dir}/_versions")
+        written.append(f"{out_dir}/{version}")
+        while len(written) > KEPT_VERSIONS:
+            remove_own(spark, written.pop(0))
 
     writer = latest.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _finish(writer, available_now)

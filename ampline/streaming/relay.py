@@ -26,6 +26,7 @@ from ampline.sources.sinks import canonical_records
 from ampline.streaming.folded import SeenRecords, once_per_record
 
 POSITIONS_SCHEMA = "topic string, partition int, next_offset bigint"
+RUNS_SCHEMA = f"{POSITIONS_SCHEMA}, run_id string, step int"
 
 
 def _write_batch(out_dir: str):
@@ -120,22 +121,31 @@ def stored_positions(spark: SparkSession, out_dir: str) -> DataFrame | None:
     return runs.groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset"))
 
 
+def _completed_runs(spark: SparkSession, out_dir: str) -> int:
+    try:
+        runs = spark.read.schema(RUNS_SCHEMA).parquet(f"{out_dir}/positions")
+    except AnalysisException:
+        return 0
+    return (runs.agg(F.max("step")).first()[0] or 0) + 1 if not runs.isEmpty() else 0
+
+
 def run_incremental_csp1(spark: SparkSession, data_dir: str, out_dir: str, run_id: str) -> DataFrame:
     """One incremental batch run: normalise records after the stored positions, write, then store positions.
 
-    Output and quarantine go to folders named after ``run_id``; the run's
-    positions are written last. A run that fails before that stores no
-    positions: retrying it under the same ``run_id`` rewrites its folders,
-    so no record is output twice. Returns the rows this run wrote.
+    Output and quarantine go to folders numbered by the completed runs before this
+    one; the run's positions, with its ``run_id``, are written last. A run that
+    fails before that leaves its number to the next one, which starts from the same
+    positions and replaces its folders. So no record is output twice, whatever id
+    the repeated run has. Returns the rows this run wrote.
     """
-    previous = stored_positions(spark, out_dir)
+    previous, step = stored_positions(spark, out_dir), _completed_runs(spark, out_dir)
     env = after_positions(read_archive(spark, data_dir, "csp1_feed"), previous)
     decoded = decode.decode_csp1(env, with_raw=True).persist()
     try:
-        normalize_csp1(decode.accepted(decoded)).write.mode("overwrite").parquet(f"{out_dir}/canonical/run={run_id}")
-        decode.quarantine_rows(decoded).write.mode("overwrite").parquet(f"{out_dir}/quarantine/run={run_id}")
-        positions = next_positions(decoded.select("topic", "partition", "offset"))
-        positions.write.mode("overwrite").parquet(f"{out_dir}/positions/run={run_id}")
+        normalize_csp1(decode.accepted(decoded)).write.mode("overwrite").parquet(f"{out_dir}/canonical/step={step}")
+        decode.quarantine_rows(decoded).write.mode("overwrite").parquet(f"{out_dir}/quarantine/step={step}")
+        positions = next_positions(decoded.select("topic", "partition", "offset")).withColumn("run_id", F.lit(run_id))
+        positions.write.mode("overwrite").parquet(f"{out_dir}/positions/step={step}")
     finally:
         decoded.unpersist()
-    return spark.read.schema(CANONICAL_ROWS).parquet(f"{out_dir}/canonical/run={run_id}")
+    return spark.read.schema(CANONICAL_ROWS).parquet(f"{out_dir}/canonical/step={step}")
