@@ -66,7 +66,8 @@ def spans_by_form(text: str) -> list[tuple[int, int, int]]:
             found.append((0, start, end))
         at = text.find("@", max(at + 1, end))
     for match in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match.groups()):
+        parts = [part.lstrip("0") for part in match.groups()]  # of any length
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
             found.append((1, *match.span()))
     for match in CARD.finditer(text):
         digits = _digits(match[0])
