@@ -108,14 +108,16 @@ def nearest(
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``top`` nearest vectors found for each query.
 
-    Both tables hold ``(vec_id, embedding)`` with vectors of one length. ``score``
-    is the inner product; ties go to the smaller id, and a query never finds its
-    own id. Each of the ``curves`` orders is cut into ``ranges`` ranges, and a
-    query looks ``reach`` ranges to either side. Vectors that are null, zero, or
+    Both tables hold ``(vec_id, embedding)``; vectors of another length than the most
+    frequent one are left out. ``score`` is the inner product; ties go to the smaller
+    id, and a query never finds its own id. Each of the ``curves`` orders is cut into
+    ``ranges`` ranges, or fewer where a range would hold less than twice the vectors
+    that are wanted, and a query looks ``reach`` ranges to either side. Vectors that are null, zero, or
     hold null or non-finite components take no part. Ids should be unique.
     """
-    sizes = vectors.select(F.size("embedding").alias("n")).where("n > 0").agg(F.max("n"), F.count("*")).first()
-    length, rows = sizes[0] or 1, sizes[1]
+    lengths = vectors.select(F.size("embedding").alias("n")).where("n > 0").groupBy("n").count()
+    usual = lengths.orderBy(F.desc("count"), "n").first()
+    length = usual["n"] if usual else 1
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,14 +139,16 @@ def nearest(
         )
 
     base = materialize(placed(vectors), "curve-places")
+    rows = base.count()
+    ranges = max(1, min(ranges, rows // (2 * top + 2)))
     columns = [F.col("keys")[c].cast("double").alias(f"k{c}") for c in range(curves)]
-    cuts = base.select(*columns).approxQuantile(
-        [f"k{c}" for c in range(curves)], [i / ranges for i in range(1, ranges)], 0.2 / ranges
-    )
+    shares = [i / ranges for i in range(1, ranges)]
+    names = [f"k{c}" for c in range(curves)]
+    cuts = base.select(*columns).approxQuantile(names, shares, 0.2 / ranges) if shares else [[]] * curves
     bounds = F.array(*[F.array(*[F.lit(x) for x in sorted(set(own))]).cast("array<double>") for own in cuts])
     own_range = F.size(F.filter(bounds[F.col("curve")], lambda cut: cut < F.col("key").cast("double")))
-    slices = -(-rows // (ranges * GROUP))
-    query_slices = -(-rows * (2 * reach + 1) // (ranges * GROUP * 20))
+    slices = max(1, -(-rows // (ranges * GROUP)))
+    query_slices = max(1, -(-rows * (2 * reach + 1) // (ranges * GROUP * 20)))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
     def spread(df: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import hashlib
 import re
 
 import numpy as np
+import pytest
 
 from ampline.llm import curve_search, url_filter, web_archive
 
@@ -93,3 +94,14 @@ def test_search_recall_ties_and_odd_vectors(spark):
     few = curve_search.nearest(table.where("vec_id < 3"), table.where("vec_id = 0"))
     assert few.count() == 2
     assert curve_search.nearest(table.limit(0), table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("n", [1, 5, 12, 25, 60])
+def test_small_tables_are_searched_whole(spark, n):
+    vectors = np.random.default_rng(n).normal(size=(n, 8))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, [1.0] * 9)] * (n > 1)
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = curve_search.nearest(table, table, top=20).collect()
+    products = vectors @ vectors.T
+    want = {(q, r, int(v)) for q in range(n) for r, v in enumerate([v for v in np.argsort(-products[q]) if v != q][:20], 1)}
+    assert {(r.query_id, r.rank, r.vec_id) for r in found} == want
