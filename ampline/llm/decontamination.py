@@ -148,8 +148,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = 0.5)
 
     ``matched`` is the share of the item's windows that stand in the document in
     the same order and at the same distances, with consistent placeholders, read
-    with or without regard to case, whichever gives more; it is at least ``share``. Null texts, texts or items of fewer than five words,
-    and rows without an id match nothing.
+    with or without regard to case, whichever gives more; it is at least ``share``.
+    Null texts, texts or items of fewer than five words, and rows without an id match
+    nothing.
     """
     spark = docs.sparkSession
     items = (
@@ -179,8 +180,14 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = 0.5)
         .withColumnRenamed("id", "doc_id")
     )
     pairs = F.arrays_zip(F.col("item_fillers").alias("item"), F.col("fillers").alias("doc"))
+    total = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("total"))
+    # In an item of a single window, a capital at the beginning makes no name: that word has to agree.
+    items = items.join(total, "item_id")
+    first, there = F.get("item_fillers", F.lit(0)), F.get("fillers", F.lit(0))
+    agrees = (F.col("total") > 1) | F.col("caseless") | F.coalesce((first == 0) | (first == there), F.lit(True))
     aligned = (
         found.join(items, ["size", "caseless", "window"])
+        .where(agrees)
         .groupBy("doc_id", "item_id", "caseless", (F.col("at") - F.col("item_at")).alias("shift"))
         .agg(
             F.collect_set("item_at").alias("windows"),
@@ -188,7 +195,6 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = 0.5)
         )
     )
     values = F.array_distinct(F.transform("slots", lambda s: s["item"]))
-    total = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("total"))
     # A window that the document holds several times counts once.
     windows_by = lambda reading: F.size(F.array_distinct(F.flatten(F.collect_list(F.when(reading, F.col("windows"))))))
     return (
