@@ -28,6 +28,7 @@ from ampline.session import materialize
 GOLAY_GENERATOR = 0xC75  # x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1
 BLOCK = 23
 BLOCK_MASK = (1 << BLOCK) - 1
+PLACE = "_place_in_collection"
 
 
 def _fingerprint(text: str, shingle: int) -> int:
@@ -187,8 +188,15 @@ def fingerprint_report(docs: DataFrame) -> DataFrame:
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest ``doc_id``.
 
-    Documents without an id stay.
+    Documents without an id stay. If rows share an id, all rows are told apart by
+    their place instead, and the first of each group stays.
     """
-    groups = near_duplicate_groups(docs.where("doc_id is not null"), shingle, max_bits)
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    known = docs.where("doc_id is not null")
+    if known.groupBy("doc_id").count().where("count > 1").isEmpty():
+        groups = near_duplicate_groups(known, shingle, max_bits)
+        others = groups.where("doc_id != component_id").select("doc_id")
+        return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    placed = materialize(docs.withColumn(PLACE, F.monotonically_increasing_id()), "placed-documents")
+    known = placed.where("doc_id is not null").select(F.col(PLACE).alias("doc_id"), "text")
+    others = near_duplicate_groups(known, shingle, max_bits).where("doc_id != component_id").select(F.col("doc_id").alias(PLACE))
+    return placed.join(others, PLACE, "left_anti").select(docs.columns)

@@ -210,3 +210,22 @@ def test_context_finds_identifiers_of_another_form(spark):
     assert all(got[i].n_phone == 1 and got[i].n_discovered == 0 for i in range(10, 20))
     assert got[50].spans == "phone:19:27" and got[50].n_phone == 0
     assert got[51].spans == got[52].spans == got[53].spans == ""
+
+
+def test_numbers_of_any_length_are_read():
+    long = "1." + "0" * 6000 + ".0.1"
+    assert personal_data.spans_by_form(f"{long} {'9' * 6000}.0.0.1") == [(1, 0, len(long))]
+
+
+def test_one_row_of_each_group_stays_where_ids_repeat(spark):
+    source = random.Random(6)
+    t, u, v = (words(source, 60) for _ in range(3))
+    rows = [(1, t, "k", "s"), (1, t, "k", "s"), (2, t, "k", "s"), (2, u, "k", "s"), (3, v, "k", "s"), (None, v, "k", "s")]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.text for r in kept), key=[t, u, v].index) == [t, u, v, v]
+
+
+def test_short_items_need_their_first_word(spark):
+    docs = table(spark, {1: "Berlin is the capital of Germany", 2: "So what is the capital of France", 3: "What is the capital of Peru?"})
+    benchmark = spark.createDataFrame([(1, "What is the capital of France?")], "item_id long, text string")
+    assert {r.doc_id for r in decontamination.benchmark_matches(docs, benchmark).collect()} == {2, 3}
