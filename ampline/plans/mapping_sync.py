@@ -24,7 +24,7 @@ from ampline.sources.sinks import TOPIC_PARTITIONS, write_topic
 #: Ids in a range of each level.
 RANGE_SIZES = (1 << 16, 1 << 8)
 #: Differing ranges up to which they become a filter that reaches the scan.
-MAX_FILTERED_RANGES = 200
+MAX_FILTERED_RANGES = 16
 
 
 def differing_ranges(left: DataFrame, right: DataFrame, size: int) -> DataFrame:
@@ -102,7 +102,8 @@ def run_mapping_sync(spark: SparkSession, data_dir: str, topics_dir: str, out_di
         lookups.out_of_range_ids(table).write.mode("overwrite").parquet(f"{out_dir}/quarantine/{table_name}")
         fits = F.col("csp2_id").between(wire.INT32_MIN, wire.INT32_MAX)
         log = mapping_changes(spark, topics_dir, mapping, distinct=False)
-        changes = changed_ids(table.where(fits & F.col("our_id").isNotNull()), lookups.latest_by_key(log))
+        current = materialize(lookups.latest_by_key(log), "current-mapping")  # each level reads it again
+        changes = changed_ids(table.where(fits & F.col("our_id").isNotNull()), current)
         records = materialize(sync_records(changes, log, TOPIC_PREFIX + table_name), "mapping-sync")
         write_topic(records.drop("change"), table_path(out_dir, log_name))
         written.append(records)
