@@ -1,17 +1,17 @@
 """Removing passages of whole lines that other documents hold as well.
 
-Texts are cut into chunks of consecutive lines. A chunk is bounded by its own
-content alone: from any line on it takes in lines until it has more than a given
-number of words, and likewise backwards from any line. So a passage of that many
-words is cut alike wherever it stands, and chunks overlap until they cover it to
-its first and last line. A rolling hash over the hashes of the lines gives each chunk
-its key. Keys are counted over all documents, chunks of repeated keys are compared
-by their bytes, and each stays only where it occurs first.
+A passage is any run of lines that has more than a given number of words. Where two
+neighbouring lines of it have the least rolling hash, there is its boundary. That
+depends on the passage alone, so its copies have the same boundary wherever they
+stand. Boundaries are counted over all documents first. Only at repeated ones are
+passages compared: from the boundary outwards, line by line, by hashes and then by
+their bytes. A repeated passage stays only where it occurs first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,28 +23,47 @@ from ampline.session import materialize
 
 FACTOR = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 INVERSE = pow(FACTOR, -1, 1 << 64)
+BEFORE, AFTER = 0x5851F42D4C957F2D, 0x14057B7EF767814F  # tell the keys of lines before and after a boundary apart
 
 
-def chunks(lines: list[str], min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(begin, end, key)`` of all chunks, by their beginnings; ``end`` is exclusive.
+class Chunks(NamedTuple):
+    """Shortest passages of a text, by their beginnings: lines ``begin`` to ``end``, which is exclusive."""
 
-    A chunk has more than ``min_words`` words and is the shortest such from its
-    first line on or up to its last line.
+    begin: np.ndarray
+    end: np.ndarray
+    key: np.ndarray
+    cut: np.ndarray  # the line after the boundary; the only line, if there is just one
+    rolled: Callable[[np.ndarray, np.ndarray], np.ndarray]  # hash of the lines from one place to another
+
+
+def chunks(lines: list[str], min_words: int) -> Chunks:
+    """The passages that are the shortest of over ``min_words`` words from their first line on, or up to their last.
+
+    Every longer passage is made of such ones.
     """
     n = len(lines)
     words = np.cumsum([0, *(len(line.split()) for line in lines)])
     if words[-1] <= min_words:
-        return (np.zeros(0, np.int64),) * 3
+        return Chunks(*(np.zeros(0, np.int64),) * 4, lambda begin, end: begin)
     ends = np.searchsorted(words, words[:-1] + min_words, side="right")
     begins = np.searchsorted(words, words[1:] - min_words, side="left") - 1
     forwards, backwards = np.flatnonzero(ends <= n), np.flatnonzero(begins >= 0)
     runs = np.concatenate([forwards * (n + 1) + ends[forwards], begins[backwards] * (n + 1) + backwards + 1])
     begin, end = np.divmod(np.unique(runs), n + 1)
-    # The hash of a chunk is the difference of two sums, shifted to the chunk's first line.
+    # The hash of some lines is the difference of two sums, shifted to the first of them.
     hashes = np.fromiter((xxhash.xxh64_intdigest(line) for line in lines), np.uint64, n)
-    sums = np.zeros(n + 1, np.uint64)
+    sums, shifts = np.zeros(n + 1, np.uint64), _powers(INVERSE, n + 1)
     np.cumsum(hashes * _powers(FACTOR, n), out=sums[1:])
-    return begin, end, ((sums[end] - sums[begin]) * _powers(INVERSE, n)[begin]).view(np.int64)
+
+    def rolled(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return ((sums[end] - sums[begin]) * shifts[begin]).view(np.int64)
+
+    cut = begin.copy()
+    several = np.flatnonzero(end - begin > 1)
+    if len(several):
+        pairs = rolled(np.arange(n - 1), np.arange(2, n + 1))
+        cut[several] = _least(pairs, begin[several], end[several] - 1) + 1
+    return Chunks(begin, end, rolled(begin, end), cut, rolled)
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -53,42 +72,109 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(factors)
 
 
-def _keys(min_words: int):
-    """Each document's keys, with how often it holds them."""
+def _least(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The place of the least value from ``first`` to before ``last``, for many ranges; the first of equal ones."""
+    better = lambda a, b: np.where(values[b] < values[a], b, a)
+    found, best = np.zeros(len(first), np.int64), np.arange(len(values))
+    levels = np.frexp((last - first).astype(float))[1] - 1
+    for level in range(levels.max() + 1):  # ``best`` is for ranges of 2^level values
+        if level:
+            best = better(best[: -(1 << level - 1)], best[1 << level - 1 :])
+        here = np.flatnonzero(levels == level)
+        found[here] = better(best[first[here]], best[last[here] - (1 << level)])
+    return found
+
+
+def _boundaries(min_words: int):
+    """Each document's boundaries, with the keys of the passages around them; repeated keys stand there twice."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1)):
-                keys, copies = np.unique(chunks((text.as_py() or "").split("\n"), min_words)[2], return_counts=True)
-                if len(keys):
-                    docs = pa.repeat(doc_id, len(keys))
-                    yield pa.RecordBatch.from_arrays([docs, pa.array(keys), pa.array(copies)], ["chunk_doc", "key", "copies"])
+                begin, _, key, cut, rolled = chunks((text.as_py() or "").split("\n"), min_words)
+                if not len(key):
+                    continue
+                boundary = rolled(np.maximum(cut - 1, begin), cut + 1)
+                order = np.lexsort((key, boundary))
+                key, boundary = key[order], boundary[order]
+                other = np.diff(boundary, prepend=~boundary[0]) != 0
+                new = other | (np.diff(key, prepend=~key[0]) != 0)
+                kept = np.flatnonzero(new | np.concatenate([[False], new[:-1]]))
+                starts = np.flatnonzero(other[kept])
+                runs = pa.ListArray.from_arrays(pa.array([*starts, len(kept)], pa.int32()), pa.array(key[kept]))
+                again = np.logical_or.reduceat(~new[kept], starts)
+                columns = [pa.repeat(doc_id, len(starts)), pa.array(boundary[kept[starts]]), pa.array(again), runs]
+                yield pa.RecordBatch.from_arrays(columns, ["chunk_doc", "boundary", "again", "keys"])
 
     return rows
 
 
+def _spread(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers from ``first`` to before ``last`` of many ranges, and the range of each."""
+    sizes = last - first
+    of = np.repeat(np.arange(len(first)), sizes)
+    return np.arange(len(of)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + first[of], of
+
+
+def contents(lines: list[str], found: Chunks, which: np.ndarray) -> Iterator[tuple[np.ndarray, Callable[[int], str]]]:
+    """Keys, and what each stands for, of the passages ``which`` and of all steps from their boundaries to their ends.
+
+    A step stands for the step before it and one more line. So if no key stands for two
+    things, passages of equal keys have equal bytes, although each line is compared alone.
+    """
+    begin, end, key, cut = (column[which] for column in found[:4])
+    before = lambda a, b: found.rolled(a, b) ^ np.int64(BEFORE)
+    after = lambda a, b: found.rolled(a, b) ^ np.int64(AFTER)
+    left, right = before(begin, cut), after(cut, end)
+    yield key, lambda i: f"{cut[i] - begin[i]} {end[i] - cut[i]} {left[i]} {right[i]}"
+    cuts, groups = np.unique(cut, return_index=True)  # passages are in order, and so are their boundaries
+    if len(cuts):
+        at, of = _spread(np.minimum.reduceat(begin, groups), cuts)
+        nearer = before(at + 1, cuts[of])
+        yield before(at, cuts[of]), lambda i: f"{cuts[of[i]] - at[i]} {nearer[i]} {lines[at[i]]}"
+        to, by = _spread(cuts, np.maximum.reduceat(end, groups))
+        shorter = after(cuts[by], to)
+        yield after(cuts[by], to + 1), lambda i: f"{to[i] - cuts[by[i]]} {shorter[i]} {lines[to[i]]}"
+
+
 def _texts(min_words: int):
-    """The bytes of those chunks of a document that are marked as repeated."""
+    """What the keys of a document's repeated passages stand for."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, elsewhere, here in zip(*(column.to_pylist() for column in batch.columns)):
-                lines, marked = text.split("\n"), {*elsewhere, *here}
-                found = {key: (a, b) for a, b, key in zip(*map(np.ndarray.tolist, chunks(lines, min_words))) if key in marked}
-                spans = list(found.items())
-                for i in range(0, len(spans), 1000):
-                    part = spans[i : i + 1000]
-                    texts = pa.array(["\n".join(lines[a:b]) for _, (a, b) in part], pa.string())
-                    yield pa.RecordBatch.from_arrays([pa.array([key for key, _ in part], pa.int64()), texts], ["key", "chunk"])
+                lines = text.split("\n")
+                found = chunks(lines, min_words)
+                for keys, content in contents(lines, found, np.isin(found.key, [*elsewhere, *here])):
+                    for i in range(0, len(keys), 1000):
+                        part = keys[i : i + 1000]
+                        texts = pa.array([content(j) for j in range(i, i + len(part))], pa.string())
+                        yield pa.RecordBatch.from_arrays([pa.array(part), texts], ["key", "chunk"])
+
+    return rows
+
+
+def _keys_of_passages(min_words: int):
+    """``(chunk_doc, passage, key)``: all keys that a document's repeated passages rest on."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text, elsewhere, here in zip(batch.column(0), *(c.to_pylist() for c in batch.columns[1:])):
+                lines = text.split("\n")
+                found = chunks(lines, min_words)
+                for i in np.flatnonzero(np.isin(found.key, [*elsewhere, *here])):
+                    keys = np.concatenate([keys for keys, _ in contents(lines, found, np.array([i]))])
+                    columns = [pa.repeat(doc_id, len(keys)), pa.array(np.full(len(keys), found.key[i])), pa.array(keys)]
+                    yield pa.RecordBatch.from_arrays(columns, ["chunk_doc", "passage", "key"])
 
     return rows
 
 
 def _without(text: str, elsewhere: set[int], here: set[int], min_words: int) -> tuple[str, int]:
-    """The text without chunks that stay elsewhere and without later copies of those that stay here."""
+    """The text without passages that stay elsewhere and without later copies of those that stay here."""
     lines = text.split("\n")
     gone, removed, first_end = np.zeros(len(lines), bool), 0, {}
-    for begin, end, key in zip(*map(np.ndarray.tolist, chunks(lines, min_words))):
+    for begin, end, key in zip(*map(np.ndarray.tolist, chunks(lines, min_words)[:3])):
         if key in elsewhere or (key in here and begin >= first_end.setdefault(key, end)):
             gone[begin:end] = True
             removed += 1
@@ -104,19 +190,26 @@ def without_repeated_chunks(
     ``doc_id`` that holds it, and there only once. Rows that share a ``doc_id`` count
     as one document. All other lines stay as they are, and so do null and empty
     texts, and texts without a ``doc_id``. No row is dropped: a document made of
-    repeated passages ends up empty. The column ``counter`` tells how many chunks
+    repeated passages ends up empty. The column ``counter`` tells how many shortest passages
     went; a column of that name is replaced. Without ``counter``, the columns are
-    those of ``docs``. Should different chunks share a key, they stay.
+    those of ``docs``. Should different passages share a key, they stay.
     """
-    keys = materialize(
+    boundaries = materialize(
         docs.select(F.col("doc_id").cast("long"), "text")
         .where("doc_id is not null")
-        .mapInArrow(_keys(min_words), "chunk_doc long, key long, copies long"),
+        .mapInArrow(_boundaries(min_words), "chunk_doc long, boundary long, again boolean, keys array<long>"),
+        "boundaries",
+    )
+    shared = boundaries.groupBy("boundary").agg(F.count("*").alias("docs"), F.max("again").alias("again"))
+    keys = materialize(
+        boundaries.join(shared.where("docs > 1 or again").select("boundary"), "boundary").select(
+            "chunk_doc", F.explode("keys").alias("key")
+        ),
         "chunk-keys",
     )
     repeated = (
         keys.groupBy("key")
-        .agg(F.min("chunk_doc").alias("first_doc"), F.sum("copies").alias("occurrences"))
+        .agg(F.min("chunk_doc").alias("first_doc"), F.count("*").alias("occurrences"))
         .where("occurrences > 1")
     )
     elsewhere = F.col("first_doc") != F.col("chunk_doc")
@@ -133,22 +226,23 @@ def without_repeated_chunks(
     marked = materialize(boxed.join(marks, F.col("doc.doc_id") == F.col("chunk_doc"), "left"), "marked-documents")
 
     with_marks = marked.where("chunk_doc is not null and doc.text is not null")
-    different = (
+    different = materialize(
         with_marks.select("doc.text", "elsewhere", "here")
         .mapInArrow(_texts(min_words), "key long, chunk string")
         .distinct()
         .groupBy("key")
         .agg(F.count("*").alias("texts"))
         .where("texts > 1")
+        .select("key"),
+        "unequal-keys",
     )
-    # Hardly ever a row. As a table of known size, it is broadcast while it is small.
-    unequal = materialize(
-        with_marks.select(F.col("chunk_doc").alias("unequal_doc"), F.explode(F.array_union("elsewhere", "here")).alias("key"))
-        .join(different, "key")
-        .groupBy("unequal_doc")
-        .agg(F.collect_set("key").alias("unequal")),
-        "unequal-chunks",
-    )
+    unequal = F.lit(None).cast("array<long>")
+    if not different.isEmpty():  # hardly ever: some hashes agree by chance
+        resting = with_marks.select("chunk_doc", "doc.text", "elsewhere", "here").mapInArrow(
+            _keys_of_passages(min_words), "chunk_doc long, passage long, key long"
+        )
+        by_doc = resting.join(different, "key").groupBy("chunk_doc").agg(F.collect_set("passage").alias("unequal"))
+        marked, unequal = marked.join(by_doc, "chunk_doc", "left"), F.col("unequal")
     cleaned_type = pa.struct([("text", pa.string()), ("removed", pa.int32())])
 
     @F.arrow_udf("struct<text: string, removed: int>")
@@ -159,9 +253,7 @@ def without_repeated_chunks(
         ]
         return pa.array([{"text": text, "removed": n} for text, n in out], cleaned_type)
 
-    cleaned = marked.join(unequal, F.col("chunk_doc") == F.col("unequal_doc"), "left").select(
-        "doc", clean("doc.text", "elsewhere", "here", "unequal").alias("cleaned")
-    )
+    cleaned = marked.select("doc", clean("doc.text", "elsewhere", "here", unequal).alias("cleaned"))
     changed = {"text": F.col("cleaned.text")} | ({counter: F.col("cleaned.removed")} if counter else {})
     kept = [changed.pop(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns]
     return cleaned.select(*kept, *[value.alias(name) for name, value in changed.items()])

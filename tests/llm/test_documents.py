@@ -130,6 +130,27 @@ def test_different_chunks_with_one_key_stay(spark, monkeypatch):
     assert {r.text for r in line_chunks.without_repeated_chunks(docs).collect()} == {f"{passage}\nx", f"{passage}\ny"}
 
 
+def test_boundaries_depend_on_the_passage_alone():
+    source = random.Random(12)
+    passage = [words(source, source.choice([0, 1, 8, 30])) for _ in range(12)]
+    cuts = []
+    for _ in range(20):
+        before, after = ([words(source, source.randint(0, 20)) for _ in range(source.randint(0, 9))] for _ in range(2))
+        found = line_chunks.chunks(before + passage + after, 50)
+        inside = (found.begin >= len(before)) & (found.end <= len(before) + len(passage))
+        cuts.append([(k, c - len(before)) for k, c in zip(found.key[inside].tolist(), found.cut[inside].tolist())])
+    assert cuts[0] and all(c == cuts[0] for c in cuts)
+
+
+def test_lines_of_repeated_passages_are_compared_few_times():
+    text = words(random.Random(13), 5000)
+    lines = text.split(" ")  # one word a line: every line is in 51 of the shortest passages
+    found = line_chunks.chunks(lines, 50)
+    rows = [(k, content(i)) for keys, content in line_chunks.contents(lines, found, np.arange(len(found.key))) for i, k in enumerate(keys.tolist())]
+    assert len(dict(rows)) == len(set(rows))  # no key stands for two things
+    assert len(rows) < 6 * len(lines)
+
+
 def test_quality_on_held_out_documents(spark):
     source = random.Random(6)
     good = {i: words(source, 60) for i in range(300)}
@@ -161,6 +182,17 @@ def test_benchmark_items_are_found_also_with_other_numbers(spark):
     assert decontamination.benchmark_matches(docs, benchmark.limit(0)).count() == 0
 
 
+def test_values_that_became_several_cost_only_their_windows(spark):
+    item = (
+        "A shop sold 3 apples and 3 pears before noon. In the afternoon a customer bought half of what was left and "
+        "paid with a large note. How much change did the customer get back from the owner of the shop?"
+    )
+    docs = table(spark, {1: item.replace("3 apples", "4 apples").replace("3 pears", "9 pears"), 2: item})
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    got = {r.doc_id: r.matched for r in decontamination.benchmark_matches(docs, benchmark).collect()}
+    assert got[2] == 1 and 0.5 < got[1] < 1
+
+
 def test_benchmark_items_are_found_in_any_letter_case(spark):
     item = "In March, Anna met Boris. They bought 12 pears. Then Clara came. She ate 7. Who had the rest? Why?"
     forms = [item.upper(), item.lower(), item.title(), item.swapcase(), item.upper().replace("12", "15")]
