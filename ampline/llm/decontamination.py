@@ -3,8 +3,8 @@
 Numbers, capitalised names and units become typed placeholders. Windows of
 consecutive words of such templates are matched by hash between documents and
 benchmark items. What stands in the placeholders is then compared: in a
-re-parameterised copy, each value of the item is replaced by one value
-throughout. Matches of unrelated texts don't agree in that way.
+re-parameterised copy, a value of the item is replaced by one value throughout.
+Windows with a value that became several don't count.
 
 Names show only by their capitals, so each text is read a second time without
 regard to case, with names as plain words. That finds items written in capitals,
@@ -189,17 +189,21 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = 0.5)
         found.join(items, ["size", "caseless", "window"])
         .where(agrees)
         .groupBy("doc_id", "item_id", "caseless", (F.col("at") - F.col("item_at")).alias("shift"))
-        .agg(
-            F.collect_set("item_at").alias("windows"),
-            F.array_distinct(F.flatten(F.collect_set(pairs))).alias("slots"),
-        )
+        .agg(F.collect_set(F.struct("item_at", pairs.alias("slots"))).alias("found"))
+        .withColumn("slots", F.array_distinct(F.flatten("found.slots")))
+    )
+    # A value that became two says nothing. Windows that hold it don't count; the others do.
+    of_item = lambda slots: F.transform(slots, lambda s: s["item"])
+    clashing = F.filter(
+        F.array_distinct(of_item("slots")),
+        lambda value: F.size(F.filter("slots", lambda s: s["item"] == value)) > 1,
     )
-    values = F.array_distinct(F.transform("slots", lambda s: s["item"]))
+    agreeing = F.filter("found", lambda w: ~F.arrays_overlap(of_item(w["slots"]), F.col("clashing")))
+    aligned = aligned.withColumn("clashing", clashing).withColumn("windows", F.transform(agreeing, lambda w: w["item_at"]))
     # A window that the document holds several times counts once.
     windows_by = lambda reading: F.size(F.array_distinct(F.flatten(F.collect_list(F.when(reading, F.col("windows"))))))
     return (
-        aligned.where(F.size("slots") == F.size(values))
-        .groupBy("doc_id", "item_id")
+        aligned.groupBy("doc_id", "item_id")
         .agg(F.greatest(windows_by(F.col("caseless")), windows_by(~F.col("caseless"))).alias("windows"))
         .join(total, "item_id")
         .select("doc_id", "item_id", F.least(F.lit(1.0), F.col("windows") / F.col("total")).alias("matched"))
