@@ -125,7 +125,9 @@ def judge(pages: DataFrame, rules: list[Rule], otherwise: str = "allow") -> Data
     judged = given.withColumn("mined_verdict", F.lit(None).cast("string"))
     if not labelled.isEmpty():
         open_sets = given.where("given is null").select("tokens").distinct()
-        judged = given.join(apply_mined(open_sets, mine_rules(labelled)), "tokens", "left")
+        # As a table, the verdicts are broadcast while they are few. Else, adaptive execution splits a frequent set's pages.
+        verdicts = materialize(apply_mined(open_sets, mine_rules(labelled)), "mined-verdicts")
+        judged = given.join(verdicts, "tokens", "left")
     return judged.select(
         "page_id",
         "host",
