@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ampline.llm.words import in_parts
 from ampline.session import materialize
 
 FACTOR = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
@@ -89,22 +90,26 @@ def _boundaries(min_words: int):
     """Each document's boundaries, with the keys of the passages around them; repeated keys stand there twice."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                begin, _, key, cut, rolled = chunks((text.as_py() or "").split("\n"), min_words)
-                if not len(key):
-                    continue
-                boundary = rolled(np.maximum(cut - 1, begin), cut + 1)
-                order = np.lexsort((key, boundary))
-                key, boundary = key[order], boundary[order]
-                other = np.diff(boundary, prepend=~boundary[0]) != 0
-                new = other | (np.diff(key, prepend=~key[0]) != 0)
-                kept = np.flatnonzero(new | np.concatenate([[False], new[:-1]]))
-                starts = np.flatnonzero(other[kept])
-                runs = pa.ListArray.from_arrays(pa.array([*starts, len(kept)], pa.int32()), pa.array(key[kept]))
-                again = np.logical_or.reduceat(~new[kept], starts)
-                columns = [pa.repeat(doc_id, len(starts)), pa.array(boundary[kept[starts]]), pa.array(again), runs]
-                yield pa.RecordBatch.from_arrays(columns, ["chunk_doc", "boundary", "again", "keys"])
+        for batch in in_parts(batches, "text"):
+            found = []
+            for i, text in enumerate(batch.column(1).to_pylist()):
+                begin, _, key, cut, rolled = chunks((text or "").split("\n"), min_words)
+                if len(key):
+                    found.append((np.full(len(key), i), rolled(np.maximum(cut - 1, begin), cut + 1), key))
+            if not found:
+                continue
+            doc, boundary, key = map(np.concatenate, zip(*found))
+            order = np.lexsort((key, boundary, doc))
+            doc, boundary, key = doc[order], boundary[order], key[order]
+            other = np.concatenate([[True], (doc[1:] != doc[:-1]) | (boundary[1:] != boundary[:-1])])
+            new = other | np.concatenate([[True], key[1:] != key[:-1]])
+            kept = np.flatnonzero(new | np.concatenate([[False], new[:-1]]))
+            starts = np.flatnonzero(other[kept])
+            keys = pa.ListArray.from_arrays(pa.array([*starts, len(kept)], pa.int32()), pa.array(key[kept]))
+            again = np.logical_or.reduceat(~new[kept], starts)
+            first = kept[starts]
+            columns = [batch.column(0).take(pa.array(doc[first])), pa.array(boundary[first]), pa.array(again), keys]
+            yield pa.RecordBatch.from_arrays(columns, ["chunk_doc", "boundary", "again", "keys"])
 
     return rows
 
