@@ -25,6 +25,7 @@ JOB_MODULES = [
     "ampline.plans.mappings",
     "ampline.plans.archive",
     "ampline.plans.stations",
+    "ampline.plans.statements",
     "ampline.plans.payloads",
     "ampline.streaming.totals",
     "ampline.streaming.relay",

@@ -20,8 +20,9 @@ from ampline.functions import wire
 from ampline.operators import records
 from ampline.sources.archive import distinct_records
 
-# Row bound under which a mapping side is broadcast to every task.
+# Bounds under which a mapping side is broadcast to every task.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_TEXT_BYTES = 256 << 20
 
 
 def decode_mapping_log(log: DataFrame, mapping: str, distinct: bool = True) -> DataFrame:
@@ -62,13 +63,15 @@ def latest_by_key(changes: DataFrame) -> DataFrame:
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint if it holds at most ``max_rows`` rows, else unchanged.
+    """``df`` with a broadcast hint if its rows and the bytes of its texts are within bounds, else unchanged.
 
-    The count is exact, so the bound is proven before anything is shipped to
+    Both are counted exactly, so the bounds are proven before anything is shipped to
     executors; a larger side falls back to a shuffle join.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema if f.dataType.typeName() == "string"]
+    text_bytes = F.coalesce(F.sum(sum(texts, F.lit(0)).cast("long")), F.lit(0))
+    n, size = df.agg(F.count("*"), text_bytes).first()
+    return F.broadcast(df) if n <= max_rows and size <= BROADCAST_MAX_TEXT_BYTES else df
 
 
 def lookup(

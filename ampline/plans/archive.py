@@ -56,17 +56,15 @@ def resume_positions(spark: SparkSession, data_dir: str, names: list[str] | None
 
 def archive_duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record ids stored in more than one row, and whether those rows differ in any other column."""
-    envs = [read_archive(spark, data_dir, n, spread=False) for n in ARCHIVES]
-    # Rows are compared by two hashes of their content, so no payload is shuffled.
-    # Hashes skip nulls; the flags tell a null key from a null value.
-    content = ["key", "value", "timestamp", "timestampType", F.col("key").isNull(), F.col("value").isNull()]
-    hashes = [F.xxhash64(*content), F.hash(*content)]
-    grouped = _union(envs).groupBy("topic", "partition", "offset").agg(
-        F.count(F.lit(1)).alias("rows"), *[(F.min(h) != F.max(h)).alias(f"_differs{i}") for i, h in enumerate(hashes)]
-    )
-    return grouped.where(F.col("rows") > 1).select(
-        "topic", "partition", "offset", "rows", (F.col("_differs0") | F.col("_differs1")).alias("conflicting")
-    )
+    position = ["topic", "partition", "offset"]
+    stored = _union([read_archive(spark, data_dir, n, spread=False) for n in ARCHIVES])
+    # Only positions are shuffled to find the repeated ones. As a table of known size, those are
+    # broadcast while they are few, and only their rows are compared by all their bytes.
+    twice = stored.groupBy(*position).agg(F.count("*").alias("rows")).where("rows > 1").select(*position)
+    repeated = materialize(twice, "repeated-positions")
+    same = [stored[c].eqNullSafe(repeated[c]) for c in position]
+    variants = stored.join(repeated, same, "left_semi").groupBy(*position, "key", "value", "timestamp", "timestampType").count()
+    return variants.groupBy(*position).agg(F.sum("count").alias("rows"), (F.count("*") > 1).alias("conflicting"))
 
 
 def duplicate_payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,10 +52,10 @@ def merged_usage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def energy_outlier_records(spark: SparkSession, data_dir: str, max_kwh: float = 1000.0) -> DataFrame:
     """Accepted provider records with negative kWh or kWh above ``max_kwh``."""
-    csp1 = decode.accepted(decoded_csp1(spark, data_dir)).select("topic", "partition", "offset", F.col("kwh_charged").alias("kwh"))
-    csp2 = decode.accepted(decoded_csp2(spark, data_dir)).select(
-        "topic", "partition", "offset", wh_to_kwh(F.col("wh_charged")).alias("kwh")
-    )
+    csp1 = decode.decode_csp1(read_archive(spark, data_dir, CSP1_FEED), columns=["kwh_charged"])
+    csp2 = decode.decode_csp2(read_archive(spark, data_dir, CSP2_FEED), columns=["wh_charged"])
+    csp1 = decode.accepted(csp1).select("topic", "partition", "offset", F.col("kwh_charged").alias("kwh"))
+    csp2 = decode.accepted(csp2).select("topic", "partition", "offset", wh_to_kwh(F.col("wh_charged")).alias("kwh"))
     both = csp1.unionByName(csp2)
     kind = F.when(F.col("kwh") < 0, F.lit("negative")).when(F.col("kwh") > F.lit(max_kwh), F.lit("too_large"))
     return both.select("topic", "partition", "offset", "kwh", kind.alias("kind")).where(F.col("kind").isNotNull())

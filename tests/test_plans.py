@@ -121,3 +121,14 @@ def test_scans_are_spread_only_when_they_have_fewer_splits_than_cores(spark):
     wide = spark.range(0, 1000, numPartitions=4 * cores)
     assert spread_scan(narrow).rdd.getNumPartitions() == 2 * cores
     assert spread_scan(wide) is wide
+
+
+def test_mappings_with_long_texts_are_not_broadcast(spark, monkeypatch):
+    from ampline.operators import lookups
+
+    mapping = spark.createDataFrame([(1, "é" * 50), (2, None)], "csp2_id int, our_id string")
+    is_broadcast = lambda: "broadcast" in lookups.bounded_broadcast(mapping)._jdf.queryExecution().logical().toString()
+    monkeypatch.setattr(lookups, "BROADCAST_MAX_TEXT_BYTES", 100)
+    assert is_broadcast()
+    monkeypatch.setattr(lookups, "BROADCAST_MAX_TEXT_BYTES", 99)
+    assert not is_broadcast()
