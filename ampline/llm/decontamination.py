@@ -199,7 +199,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = 0.5)
         lambda value: F.size(F.filter("slots", lambda s: s["item"] == value)) > 1,
     )
     agreeing = F.filter("found", lambda w: ~F.arrays_overlap(of_item(w["slots"]), F.col("clashing")))
-    aligned = aligned.withColumn("clashing", clashing).withColumn("windows", F.transform(agreeing, lambda w: w["item_at"]))
+    no_clash = F.size("slots") == F.size(F.array_distinct(of_item("slots")))
+    # The explode of one value keeps the plan from finding the clashing values again for each window.
+    aligned = aligned.select("*", F.explode(F.array(F.when(~no_clash, clashing))).alias("clashing")).withColumn(
+        "windows", F.transform(F.when(F.col("clashing").isNull(), F.col("found")).otherwise(agreeing), lambda w: w["item_at"])
+    )
     # A window that the document holds several times counts once.
     windows_by = lambda reading: F.size(F.array_distinct(F.flatten(F.collect_list(F.when(reading, F.col("windows"))))))
     return (
