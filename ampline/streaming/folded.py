exactly_once_csp1_relay: keep one copy of each micro-batch, not two

Symptom: The relay cached every micro-batch as it came, and once more without copies, and its outputs scanned both caches.
Evidence: For 604,301 records the plan had 5 scans of cached tables and took 1,148 CPU seconds a GB; input files were read once already.
Fix: Only new records are cached, and outputs and seen positions both come from them. Copies meet by short runs of positions, so the bitmaps of seen positions need next to no shuffle. All streams that count records once share this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 444 -> 387 s, shuffle 0.39 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 1.01 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 201 -> 235 MB; at 6 GB of input CPU 1285 -> 865 s, shuffle 2.19 -> 1.27 GB, spill 0.94 -> 0.00 GB, read 21.13 -> 6.22 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 503 -> 151 MB; with hot keys, at 1 GB of input CPU 441 -> 372 s, shuffle 0.39 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 1.01 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 201 -> 235 MB.

@@ -76,6 +76,8 @@ class FoldedLog:
 
 
 POSITION = ["topic", "partition", "lane", "bucket"]
+#: Neighbouring positions that one task looks up together, a part of a bitmap's 32,768.
+RUN = 4096
 
 
 class SeenRecords:
@@ -111,9 +113,15 @@ class SeenRecords:
         return F.getbit(byte, (bit % 8).cast("int"))
 
     def unseen(self, records: DataFrame, batch_id: int) -> DataFrame:
-        """The records that no earlier batch had, each once; copies within the batch must be exact."""
+        """The records that no earlier batch had, each once; copies within the batch must be exact.
+
+        Neighbouring positions stay together, so :meth:`remember` finds whole parts of
+        bitmaps in each task, not single bits of all bitmaps.
+        """
         known = self.log.read(before=batch_id)
-        placed = self._positioned(records.distinct()).join(known, POSITION, "left")
+        run = F.floor(F.col("offset") / (self.lanes * RUN)) * self.lanes + F.pmod("offset", F.lit(self.lanes))
+        once = records.withColumn("run", run).repartition("topic", "partition", "run").distinct()
+        placed = self._positioned(once).join(known, POSITION, "left")
         new = F.col("bits").isNull() | (self._is_set(F.col("bits"), F.col("bit")) == 0)
         return placed.where(new).select(records.columns)
 
@@ -127,15 +135,26 @@ def once_per_record(seen: SeenRecords, write: Callable[[DataFrame, int], None])
     """A micro-batch writer that gets only the records that no earlier batch had.
 
     A batch that fails is repeated with the same records: its positions are
-    remembered last, and only for later batches.
+    remembered last, and only for later batches. ``write`` may read its records
+    several times, see :func:`kept`.
     """
 
-    def write_new(batch: DataFrame, batch_id: int) -> None:
+    def write_new(records: DataFrame, batch_id: int) -> None:
+        write(records, batch_id)
+        seen.remember(records, batch_id)
+
+    write_kept = kept(write_new)
+    return lambda batch, batch_id: write_kept(seen.unseen(batch, batch_id), batch_id)
+
+
+def kept(write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """A micro-batch writer whose batch is computed once, however often ``write`` reads it."""
+
+    def write_kept(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            write(seen.unseen(batch, batch_id), batch_id)
-            seen.remember(batch, batch_id)
+            write(batch, batch_id)
         finally:
             batch.unpersist()
 
-    return write_new
+    return write_kept

@@ -90,16 +90,11 @@ def run_csp2_enrichment(
     decoded = decode.decode_payloads(stream, decode.CSP2_PAYLOAD)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.persist()
-        try:
-            customers, stations = load(spark)
-            rows = enrich_csp2(decode.accepted(batch), customers, stations)
-            records = canonical_records(rows, source_topic="csp2_transactions")
-            records.write.mode("overwrite").parquet(f"{out_dir}/canonical/batch={batch_id}")
-            decode.quarantine_rows(batch).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
-        finally:
-            batch.unpersist()
+        customers, stations = load(batch.sparkSession)
+        rows = enrich_csp2(decode.accepted(batch), customers, stations)
+        records = canonical_records(rows, source_topic="csp2_transactions")
+        records.write.mode("overwrite").parquet(f"{out_dir}/canonical/batch={batch_id}")
+        decode.quarantine_rows(batch).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
 
     once = once_per_record(SeenRecords(stream.sparkSession, f"{out_dir}/seen"), write)
     writer = decoded.writeStream.foreachBatch(once).option("checkpointLocation", checkpoint)

@@ -23,7 +23,7 @@ from ampline.schemas import CANONICAL_ROWS, QUARANTINE
 from ampline.session import scratch_path
 from ampline.sources.archive import after_positions, next_positions, read_archive, read_archive_stream
 from ampline.sources.sinks import canonical_records
-from ampline.streaming.folded import SeenRecords, once_per_record
+from ampline.streaming.folded import SeenRecords, kept, once_per_record
 
 POSITIONS_SCHEMA = "topic string, partition int, next_offset bigint"
 RUNS_SCHEMA = f"{POSITIONS_SCHEMA}, run_id string, step int"
@@ -31,12 +31,8 @@ RUNS_SCHEMA = f"{POSITIONS_SCHEMA}, run_id string, step int"
 
 def _write_batch(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            normalize_csp1(decode.accepted(batch)).write.mode("overwrite").parquet(f"{out_dir}/canonical/batch={batch_id}")
-            decode.quarantine_rows(batch).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
-        finally:
-            batch.unpersist()
+        normalize_csp1(decode.accepted(batch)).write.mode("overwrite").parquet(f"{out_dir}/canonical/batch={batch_id}")
+        decode.quarantine_rows(batch).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
 
     return write
 
@@ -45,14 +41,10 @@ def _write_topic_batch(out_dir: str):
     """Writes a batch as topic records, with the input positions that it reaches."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            records = canonical_records(normalize_csp1(decode.accepted(batch)), source_topic="csp1_transactions")
-            positions = next_positions(batch.select("topic", "partition", "offset"))
-            for name, rows in (("topic", records), ("quarantine", decode.quarantine_rows(batch)), ("positions", positions)):
-                rows.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch={batch_id}")
-        finally:
-            batch.unpersist()
+        records = canonical_records(normalize_csp1(decode.accepted(batch)), source_topic="csp1_transactions")
+        positions = next_positions(batch.select("topic", "partition", "offset"))
+        for name, rows in (("topic", records), ("quarantine", decode.quarantine_rows(batch)), ("positions", positions)):
+            rows.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch={batch_id}")
 
     return write
 
@@ -75,8 +67,7 @@ def run_csp1_relay(
     turn it off.
     """
     write = _write_topic_batch(out_dir) if as_topic else _write_batch(out_dir)
-    if deduplicate:
-        write = once_per_record(SeenRecords(stream.sparkSession, f"{out_dir}/seen"), write)
+    write = once_per_record(SeenRecords(stream.sparkSession, f"{out_dir}/seen"), write) if deduplicate else kept(write)
     decoded = decode.decode_payloads(stream, decode.CSP1_PAYLOAD)
     writer = decoded.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
