relay_csp1_to_topic: carry payloads of rejected records only

Symptom: The relay moved and kept the raw payload of every record, in every step between decoding and output.
Evidence: For 604,301 records it shuffled 40 MB and took 1,070 CPU seconds a GB; only the quarantine, of undecodable records, reads payloads.
Fix: Accepted records leave their payload behind where they are decoded; rejected ones keep it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 514 -> 434 s, shuffle 0.39 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 4.65 -> 1.45 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 201 -> 235 MB; at 6 GB of input CPU 1415 -> 1152 s, shuffle 2.35 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 27.91 -> 8.79 GB, longest task 31 -> 21 s, peak JVM execution memory of a task 503 -> 151 MB; with hot keys, at 1 GB of input CPU 517 -> 481 s, shuffle 0.39 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 4.65 -> 1.45 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 201 -> 235 MB.

@@ -68,7 +68,9 @@ def run_csp1_relay(
     """
     write = _write_topic_batch(out_dir) if as_topic else _write_batch(out_dir)
     write = once_per_record(SeenRecords(stream.sparkSession, f"{out_dir}/seen"), write) if deduplicate else kept(write)
-    decoded = decode.decode_payloads(stream, decode.CSP1_PAYLOAD)
+    # Only the quarantine needs payloads, so accepted records go on without theirs.
+    payload = F.when(F.col("reject_reason").isNotNull(), F.col("value"))
+    decoded = decode.decode_payloads(stream, decode.CSP1_PAYLOAD).withColumn("value", payload)
     writer = decoded.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     query = writer.start()

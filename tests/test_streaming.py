@@ -6,14 +6,17 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from ampline.operators import decode
 from ampline.plans import csp1, usage
 from ampline.sources.archive import read_archive_stream
 from ampline.streaming import relay
 from ampline.streaming import totals as stotals
 from ampline.streaming.store import TotalsStore
 from compare import same_rows
+from envelopes import envelope_df, envelope_rows
 
 
 def split_archive(src: str, name: str, folder: str, parts: int) -> list[str]:
@@ -73,6 +76,26 @@ def test_exactly_once_relay_with_restarts(spark, sf001, scratch):
     assert relay.relay_quarantine(spark, out).count() == rejected
 
 
+@pytest.mark.parametrize("as_topic", [False, True])
+def test_relay_carries_payloads_of_rejects_only(spark, scratch, monkeypatch, as_topic):
+    good = '{"customer_id":"c","charging_station_id":"s","kwh_charged":1.5}'
+    # Made-up payloads: a repeated one, one without fields, and three that can't be decoded.
+    made = envelope_rows([good, good, "{}", "not json", b"", None])
+    envelope_df(spark, made + made[2:5]).write.parquet(f"{scratch}/csp1_feed.parquet")
+    real, carried = decode.quarantine_rows, []
+
+    def look(batch):
+        carried.extend((r.offset, None if r.value is None else bytes(r.value)) for r in batch.collect())
+        return real(batch)
+
+    monkeypatch.setattr(decode, "quarantine_rows", look)
+    stream = read_archive_stream(spark, scratch, "csp1_feed")
+    relay.run_csp1_relay(stream, f"{scratch}/out", f"{scratch}/chk", as_topic=as_topic)
+    assert sorted(carried) == [(0, None), (1, None), (2, None), (3, b"not json"), (4, b""), (5, None)]
+    rejects = relay.relay_quarantine(spark, f"{scratch}/out").orderBy("offset").collect()
+    assert [(r.offset, r.value) for r in rejects] == [(3, b"not json"), (4, b""), (5, None)]
+
+
 def test_incremental_batch_runs_add_each_record_once(spark, sf001, scratch):
     staged = f"{scratch}/staged"
     os.makedirs(staged)
